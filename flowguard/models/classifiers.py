@@ -16,7 +16,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.errors import FlowGuardError
@@ -44,12 +44,12 @@ class TrainingSettings:
     """Sizes of the three classifiers. Depths are bounded so that models stay small however large the corpus."""
 
     forest_trees: int = 100
-    forest_depth: int = 12
+    forest_depth: int = 10
     logistic_iterations: int = 3000
     boosted_trees: int = 20
-    boosted_depth: int = 6
+    boosted_depth: int = 5
     boosting_step: float = 0.3
-    split_candidates: int = 128
+    split_candidates: int = 64
     seed: int = DEFAULT_SEED
 
     def estimators(self, rows: int) -> dict[str, Estimator]:
@@ -87,7 +87,7 @@ def fit_classifiers(train: DataFrame, key: str, settings: TrainingSettings) -> d
 
     def fit(name: str, estimator: Estimator) -> Model | None:
         try:
-            return estimator.fit(examples)
+            return _without_summary(estimator.fit(examples), train.sparkSession)
         except Exception:
             logger.exception("training %s failed", name)
             return None
@@ -120,6 +120,13 @@ def classify(matrix: DataFrame, classifiers: Mapping[str, Model]) -> DataFrame:
     return scored.drop(_VECTOR)
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """A training summary holds the session, which cannot be sent to tasks once it has observed a write."""
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 def _with_vector(matrix: DataFrame) -> DataFrame:
     vector = array_to_vector(F.expr("array_append(features, isoforest_score)"))
     width = {"ml_attr": {"num_attrs": len(FEATURE_NAMES) + 1}}

@@ -81,10 +81,7 @@ class Registry:
 
     def load_version(self, name: str, only: Iterable[str] | None = None) -> ModelVersion:
         """A saved version with all its classifiers, or ``only`` the named ones."""
-        saved = self._models(name).latest()
-        if saved is None:
-            raise MissingInputError(f"{self.root} has no models of version {name}")
-        return ModelVersion.load(self.spark, saved.path, only)
+        return ModelVersion.load(self.spark, self._models(name).require_latest().path, only)
 
     def deploy(self, version: str, model_names: Iterable[str]) -> None:
         """Put these classifiers of a version into service, all at once."""

@@ -54,42 +54,28 @@ def hash_encode(
     flows: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS, buckets: int = HASH_BUCKETS
 ) -> DataFrame:
     """Add ``buckets``: how many of the row's texts have each value of MD5 modulo the number of buckets."""
-    packed, counts = _packed_counts(flows, columns, buckets)
-    return packed.selectExpr(*flows.columns, f"array({', '.join(f'int({n})' for n in counts)}) AS buckets")
+    hashed, counts = _bucket_counts(flows, columns, buckets)
+    return hashed.selectExpr(*flows.columns, f"array({', '.join(counts)}) AS buckets")
 
 
 def add_feature_vector(flows: DataFrame) -> DataFrame:
     """Add ``features``: the bucket counts and then the numeric inputs, with 0 for null."""
-    require_columns(flows, MODEL_INPUTS, "the model input")
-    kept = flows.drop("features")
-    packed, counts = _packed_counts(kept, CATEGORICAL_INPUTS, HASH_BUCKETS)
+    kept = require_columns(flows, MODEL_INPUTS, "the model input").drop("features")
+    hashed, counts = _bucket_counts(kept, CATEGORICAL_INPUTS, HASH_BUCKETS)
     values = [*(f"double({n})" for n in counts), *(f"coalesce(double({n}), 0D)" for n in NUMERIC_INPUTS)]
-    return packed.selectExpr(*kept.columns, f"array({', '.join(values)}) AS features")
+    return hashed.selectExpr(*kept.columns, f"array({', '.join(values)}) AS features")
 
 
-def _packed_counts(flows: DataFrame, columns: Sequence[str], buckets: int) -> tuple[DataFrame, list[str]]:
-    """The flows with helper columns, and the SQL over those columns that gives each bucket's count.
+def _bucket_counts(flows: DataFrame, columns: Sequence[str], buckets: int) -> tuple[DataFrame, list[str]]:
+    """The flows with a helper column, and the SQL over that column that gives each bucket's count.
 
-    The counters are a few bits wide and lie side by side in 64-bit words. A text then costs one addition per
-    word instead of one comparison per bucket, which keeps the generated code small.
+    The helper has one character per text, whose code is the text's bucket. Counting characters takes one call
+    per bucket; comparing every text with every bucket would generate a method too large for the JIT compiler.
     """
-    if buckets.bit_count() != 1:
-        raise ValueError("the number of hash buckets must be a power of two")
-    bits = len(columns).bit_length()
-    per_word = 63 // bits
-    words = range(-(-buckets // per_word))
-
-    def bucket_of(name: str) -> str:
-        digest = f"md5(coalesce(string({name}), '{MISSING_CATEGORY}'))"
-        return f"int(bigint(conv(substring({digest}, 25), 16, 10)) % {buckets})"
-
-    def word_of(word: int) -> str:
-        return " + ".join(
-            f"IF(_{name} DIV {per_word} = {word}, shiftleft(1L, _{name} % {per_word} * {bits}), 0L)"
-            for name in columns
-        )
-
-    hashed = flows.withColumns({f"_{name}": F.expr(bucket_of(name)) for name in columns})
-    packed = hashed.withColumns({f"_word{word}": F.expr(word_of(word)) for word in words})
-    places = (divmod(bucket, per_word) for bucket in range(buckets))
-    return packed, [f"shiftright(_word{word}, {slot * bits}) & {2**bits - 1}" for word, slot in places]
+    if buckets < 1 or 128 % buckets:
+        raise ValueError("the number of hash buckets must be a power of two, up to 128")
+    last_byte = f"int(conv(substring(md5(coalesce(text, '{MISSING_CATEGORY}')), 31), 16, 10))"
+    texts = ", ".join(f"string({name})" for name in columns)
+    letters = f"array_join(transform(array({texts}), text -> chr({last_byte} % {buckets})), '')"
+    counts = [f"{len(columns)} - octet_length(replace(_letters, chr({bucket})))" for bucket in range(buckets)]
+    return flows.withColumn("_letters", F.expr(letters)), counts

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.hashing import stable_session_id
 from flowguard.functions.times import utc_minute
 from flowguard.operators.joins import Lookup
-from flowguard.operators.ordered import running_totals
+from flowguard.operators.ordered import number_rows
 
 MINUTE_FEATURES = ("flow_count_per_minute", "unique_dst_ports", "port_entropy")
 NO_MESSAGE_CODE = -1
@@ -57,21 +57,19 @@ def minute_behaviour(flows: DataFrame) -> DataFrame:
 def add_minute_features(flows: DataFrame) -> DataFrame:
     """Give every flow ``minute_start`` and its source's behaviour in that minute; null without either."""
     behaviour = Lookup(minute_behaviour(flows), ["source_ip", "minute_start"])
-    return behaviour.attach(flows.withColumn("minute_start", utc_minute("ts")))
+    return behaviour.attach(flows.drop(*MINUTE_FEATURES).withColumn("minute_start", utc_minute("ts")))
 
 
 def number_messages(flows: DataFrame) -> DataFrame:
     """The flows' distinct messages with their ``msg_code``, counted from 0 in code point order."""
-    messages = flows.where("message IS NOT NULL").select("message").distinct()
-    ranked = running_totals(messages.withColumn("one", F.lit(1)), "message", ["one"])
-    return ranked.selectExpr("message", "one_running - 1 AS msg_code")
+    return number_rows(flows.where("message IS NOT NULL").select("message").distinct(), "message", "msg_code")
 
 
 class Vocabulary:
     """Numbers for log messages, kept as a distributed table of ``message`` and ``msg_code``."""
 
-    def __init__(self, codes: DataFrame):
-        self._lookup = Lookup(codes, ["message"])
+    def __init__(self, codes: DataFrame, is_stored: bool = False):
+        self._lookup = Lookup(codes, ["message"], is_stored)
         self.codes = self._lookup.table
 
     @classmethod
@@ -81,7 +79,7 @@ class Vocabulary:
 
     def add_codes(self, flows: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add ``msg_code``, which is -1 for a null message and for one outside the vocabulary."""
-        coded = self._lookup.attach(flows, key_source=key_source)
+        coded = self._lookup.attach(flows.drop("msg_code"), key_source=key_source)
         return coded.withColumn("msg_code", F.coalesce("msg_code", F.lit(NO_MESSAGE_CODE)))
 
 

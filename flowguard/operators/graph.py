@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +18,33 @@ _BEFORE_ALL_TIME = -(2**62)
 def host_groups(flows: DataFrame) -> DataFrame:
     """Per address: the first address and the size of its connected group, and its number of direct peers.
 
-    Each pass merges every node into the neighbour with the smallest hash. That removes a steady share of the
-    nodes whatever the shape of the graph, so even a long chain takes only logarithmically many passes.
+    In each pass every partition finds the groups among the links that it happens to hold, and each node merges
+    into the node of smallest hash that any partition joined it to. Even if no two links of a partition touch,
+    that removes a steady share of the nodes, so a chain of any length takes logarithmically many passes.
     """
-    links = materialize(_both_directions(flows.selectExpr("source_ip AS node", "destination_ip AS peer")))
-    hosts = links.groupBy("node").agg(F.expr("count_if(node <> peer) AS peers"))
-
+    links = materialize(_undirected(flows.selectExpr("source_ip AS node", "destination_ip AS peer")))
     merges: list[Lookup] = []
-    edges, remaining = links.where("node <> peer"), True
-    while remaining:
-        seed = len(merges)
-        smallest = f"min(least(struct(xxhash64({seed}, node) AS hash, node AS id), struct(xxhash64({seed}, peer) AS hash, peer AS id)))"
-        merge = Lookup(edges.groupBy("node").agg(F.expr(f"{smallest}.id AS merged")), ["node"])
+    edges, edges_left = links, True
+    while edges_left:
+        offers = _groups_within_partitions(edges, seed=len(merges))
+        merge = Lookup(offers.groupBy("node").agg(F.expr("min(struct(rank, root)).root AS root")), ["node"])
         merges.append(merge)
-        half_merged = merge.attach(edges.where("node < peer")).selectExpr("peer AS node", "merged AS peer")
-        merged = merge.attach(half_merged, key_source=edges).selectExpr("merged AS node", "peer")
-        edges, measured = materialize_measured(_both_directions(merged.where("node <> peer")))
-        remaining = measured["rows"] > 0
+        half_merged = merge.attach(edges).selectExpr("peer AS node", "root AS peer")
+        merged = merge.attach(half_merged, key_source=edges.selectExpr("peer AS node"))
+        edges, measured = materialize_measured(_undirected(merged.selectExpr("root AS node", "peer")).where("node <> peer"))
+        edges_left = measured["rows"] > 0
 
     # The merges are chained from the last and smallest back to the first.
     roots = merges.pop()
     for merge in reversed(merges):
-        onward = roots.attach(merge.table.selectExpr("node AS member", "merged AS node"))
-        roots = Lookup(onward.selectExpr("member AS node", "coalesce(merged, node) AS merged"), ["node"])
+        onward = roots.attach(merge.table.selectExpr("node AS member", "root AS node"))
+        roots = Lookup(onward.selectExpr("member AS node", "coalesce(root, node) AS root"), ["node"])
 
-    members = materialize(roots.attach(hosts).selectExpr("node AS host_ip", "coalesce(merged, node) AS root", "peers"))
-    groups = members.groupBy("root").agg(F.expr("min(host_ip) AS group_ip"), F.expr("count(*) AS group_hosts"))
-    return Lookup(groups, ["root"]).attach(members).select("host_ip", "group_ip", "group_hosts", "peers")
+    groups = roots.table.groupBy("root").agg(F.expr("min(node) AS group_ip"), F.expr("count(*) AS group_hosts"))
+    ends = links.selectExpr("explode(array(node, peer)) AS node", "node <> peer AS joins_two")
+    degrees = ends.groupBy("node").agg(F.count_if("joins_two").alias("peers"))
+    members = Lookup(groups, ["root"]).attach(roots.table).join(degrees, "node")
+    return members.selectExpr("node AS host_ip", "group_ip", "group_hosts", "peers")
 
 
 def confirmed_sources(anomalies: DataFrame) -> DataFrame:
@@ -80,8 +81,34 @@ def reachable_hosts(flows: DataFrame, origins: DataFrame) -> DataFrame:
     return reached.selectExpr("host_ip", "timestamp_micros(arrival) AS reached_at", "direct AS is_direct")
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, peer, peer, node) AS (node, peer)").distinct()
+def _undirected(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("least(node, peer) AS node", "greatest(node, peer) AS peer").distinct()
+
+
+def _groups_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node of each partition, the ``root`` of least ``rank`` that the partition's links lead to."""
+
+    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (parts := list(batches)):
+            return
+        links = pd.concat(parts)
+        ends = pd.concat([links["node"], links["peer"]]).to_numpy()
+        ranks = pd.concat([links["node_rank"], links["peer_rank"]]).to_numpy()
+        by_rank = np.argsort(ranks, kind="stable")
+        numbers = np.empty(len(ends), np.intp)
+        numbers[by_rank], nodes = pd.factorize(ends[by_rank])
+        node_ranks = np.empty(len(nodes), np.int64)
+        node_ranks[numbers] = ranks
+
+        roots = np.arange(len(nodes))
+        while ((pairs := roots[numbers].reshape(2, -1))[0] != pairs[1]).any():
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": node_ranks[roots]})
+
+    ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("node", "peer")))
+    return ranked.mapInPandas(connect, "node string, root string, rank bigint")
 
 
 def _earliest_arrivals(arrivals: DataFrame) -> Lookup:

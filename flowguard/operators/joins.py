@@ -21,11 +21,16 @@ class Lookup:
 
     Up to the size in ``spark.flowguard.broadcastBytes`` it is broadcast. Beyond that, rows with hot keys stay
     where they are and get just their entries broadcast, and only the evenly spread rest is shuffled.
+    A table that ``is_stored`` already is measured where it lies instead of being copied to scratch space.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
-        self.table, measured = materialize_measured(table, bytes=_total_bytes(table))
+        if is_stored:
+            self.table = table
+            measured = table.agg(F.count("*").alias("rows"), _total_bytes(table).alias("bytes")).first()
+        else:
+            self.table, measured = materialize_measured(table, bytes=_total_bytes(table))
         self.rows: int = measured["rows"]
         self._limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
         self._fits = measured["bytes"] <= self._limit

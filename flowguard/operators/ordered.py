@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.sources.scratch import materialize
+from flowguard.sources.scratch import materialize_measured
 
 
 def running_totals(
@@ -18,21 +18,25 @@ def running_totals(
     """
     ranged = frame.repartitionByRange(*groups, order)
     # Range bounds are sampled, so the slices must be written down before they are read twice.
-    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_table": F.lit(0)}))
-
-    whole_group = Window.partitionBy(*groups, "_table")
-    through_slice = whole_group.orderBy("_slice")
-    slice_sums = sliced.groupBy(*groups, "_table", "_slice").agg(*(F.sum(a).alias(a) for a in amounts))
-    offsets = slice_sums.select(
-        *groups,
-        "_slice",
-        *((F.sum(a).over(through_slice) - F.col(a)).alias(f"{a}_running") for a in amounts),
-        *(F.sum(a).over(whole_group).alias(f"{a}_total") for a in amounts),
+    sliced, measured = materialize_measured(
+        ranged.withColumns({"_slice": F.spark_partition_id(), "_table": F.lit(0)}), last_slice=F.max("_slice")
     )
+    one_slice = Window.partitionBy(*groups, "_slice")
+    if measured["last_slice"]:
+        placed = sliced.join(_slice_offsets(sliced, amounts, groups), [*groups, "_slice"])
+    else:
+        totals = {f"{a}_total": F.sum(a).over(one_slice) for a in amounts}
+        placed = sliced.withColumns({**{f"{a}_running": F.lit(0) for a in amounts}, **totals})
+
+    so_far = one_slice.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"{a}_running": F.col(f"{a}_running") + F.sum(a).over(so_far) for a in amounts}
+    return placed.withColumns(running).drop("_slice", "_table")
+
 
-    in_slice = Window.partitionBy(*groups, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{a}_running": F.col(f"{a}_running") + F.sum(a).over(in_slice) for a in amounts}
-    return sliced.join(offsets, [*groups, "_slice"]).withColumns(running).drop("_slice", "_table")
+def number_rows(frame: DataFrame, order: Column | str, name: str) -> DataFrame:
+    """Add a column that numbers the rows from 0 by a unique ``order``."""
+    ranked = running_totals(frame.withColumn("_one", F.lit(1)), order, ["_one"])
+    return ranked.selectExpr(*frame.columns, f"_one_running - 1 AS {name}")
 
 
 def exact_quantiles(
@@ -63,3 +67,16 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def _slice_offsets(sliced: DataFrame, amounts: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Per group and slice, the sums of the earlier slices and of the whole group."""
+    whole_group = Window.partitionBy(*groups, "_table")
+    through_slice = whole_group.orderBy("_slice")
+    slice_sums = sliced.groupBy(*groups, "_table", "_slice").agg(*(F.sum(a).alias(a) for a in amounts))
+    return slice_sums.select(
+        *groups,
+        "_slice",
+        *((F.sum(a).over(through_slice) - F.col(a)).alias(f"{a}_running") for a in amounts),
+        *(F.sum(a).over(whole_group).alias(f"{a}_total") for a in amounts),
+    )

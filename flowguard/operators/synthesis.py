@@ -1,0 +1,216 @@
+"""A labelled corpus for a site that has no labels yet: normal traffic modelled on its logs, with attacks mixed in."""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flowguard.functions.addresses import ip_to_number, number_to_ip
+from flowguard.functions.draws import integer_between, log_normal, weighted_choice
+from flowguard.functions.hashing import DEFAULT_SEED, uniform
+from flowguard.operators.cleaning import has_all
+from flowguard.operators.joins import Lookup
+from flowguard.operators.ordered import number_rows, top_per_group
+from flowguard.operators.zones import zone_ranges
+from flowguard.schemas import CRITICAL_FIELDS, FLOW_TYPES
+
+NORMAL = "normal"
+ATTACK_PORTS = (1024, 1099)
+
+_CHOICE_FIELDS = (
+    "destination_port",
+    "network_transport",
+    "event_action",
+    "tcp_flags",
+    "agent_version",
+    "fleet_action_type",
+    "message",
+)
+_SIZE_FIELDS = ("session_iflow_bytes", "session_iflow_pkts", "flow_duration")
+
+
+@dataclass(frozen=True)
+class Attack:
+    """An attack comes in episodes. ``constant`` names the hosts that stay the same throughout one."""
+
+    constant: tuple[str, ...]
+    seconds_apart: float
+    byte_range: tuple[int, int]
+    packet_range: tuple[int, int]
+
+
+# The pace and the flow sizes that are typical of each kind of attack.
+ATTACKS = {
+    "vertical_scan": Attack(("source_ip", "destination_ip"), 1, (0, 200), (1, 3)),
+    "horizontal_scan": Attack(("source_ip",), 1, (0, 150), (1, 3)),
+    "destination_spike": Attack(("destination_ip",), 0.5, (50, 500), (1, 10)),
+    "denied_pair": Attack((), 1, (10, 5000), (1, 20)),
+}
+
+
+@dataclass(frozen=True)
+class SizeModel:
+    """A quantity that is often zero and otherwise log-normal, up to the largest value seen."""
+
+    zero_share: float
+    log_mean: float
+    log_std: float
+    largest: int
+
+
+@dataclass(frozen=True)
+class TrafficProfile:
+    """What the complete flows of a site look like. Times are microseconds since the epoch."""
+
+    flows: int
+    time_range: tuple[int, int]
+    hosts: Lookup
+    choices: Mapping[str, Mapping[str, int]]
+    sizes: Mapping[str, SizeModel]
+    zero_port_share: float
+    source_port_range: tuple[int, int]
+
+    @classmethod
+    def of(cls, logs: DataFrame, common_values: int = 20) -> "TrafficProfile":
+        """Measure the logs. Each categorical field is modelled by its ``common_values`` most frequent values."""
+        flows = logs.where(has_all([*CRITICAL_FIELDS, "ts"]))
+        size_models = (
+            f"""struct(coalesce(avg(int({name} <= 0)), 1D), coalesce(avg(ln({name})), 0D),
+                       coalesce(stddev_pop(ln({name})), 0D), coalesce(max({name}), 0)) AS {name}"""
+            for name in _SIZE_FIELDS
+        )
+        used_port = "IF(source_port BETWEEN 1 AND 65535, source_port, NULL)"
+        overall = flows.selectExpr(
+            "count(*) AS flows",
+            "struct(coalesce(min(unix_micros(ts)), 0), coalesce(max(unix_micros(ts)), 0)) AS times",
+            "coalesce(avg(int(source_port = 0)), 1D) AS zero_port_share",
+            f"struct(coalesce(min({used_port}), 0), coalesce(max({used_port}), 0)) AS ports",
+            *size_models,
+        ).first()
+
+        texts = flows.selectExpr(*(f"string({name}) AS {name}" for name in _CHOICE_FIELDS))
+        counts = texts.unpivot([], None, "field", "text").where("text IS NOT NULL").groupBy("field", "text").count()
+        choices: dict[str, dict[str, int]] = {name: {} for name in _CHOICE_FIELDS}
+        for field, text, count, _ in sorted(top_per_group(counts, ["field"], [F.desc("count"), "text"], common_values).collect()):
+            choices[field][text] = count
+
+        addresses = flows.selectExpr("explode(array(source_ip, destination_ip)) AS host").distinct()
+        hosts = number_rows(addresses.where(ip_to_number("host").isNotNull()), "host", "host_number")
+        # Sums of doubles vary in their last digits with the row order, which must not change the corpus.
+        sizes = {name: SizeModel(*(round(value, 6) for value in overall[name])) for name in _SIZE_FIELDS}
+        return cls(
+            overall.flows,
+            tuple(overall.times),
+            Lookup(hosts, ["host_number"]),
+            choices,
+            sizes,
+            overall.zero_port_share,
+            tuple(overall.ports),
+        )
+
+
+def synthesize_corpus(
+    profile: TrafficProfile,
+    zones: DataFrame,
+    normal_flows: int | None = None,
+    attack_share: float = 0.01,
+    episode_flows: int = 100,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Labelled flows with their ``scenario``: by default as many normal ones as the profile was measured on.
+
+    Each kind of attack adds ``attack_share`` of that number. Every value is a hash of the flow's id, so the
+    corpus is the same however it is partitioned.
+    """
+    normal_flows = profile.flows if normal_flows is None else normal_flows
+    per_attack = math.ceil(normal_flows * attack_share)
+    denied = _denied_directions(zones)
+    draws = _Draws(profile, seed)
+
+    spark = zones.sparkSession
+    corpus = draws.flows(spark.range(normal_flows).toDF("flow_id"), NORMAL, {})
+    for number, (scenario, attack) in enumerate(ATTACKS.items()):
+        first_id = normal_flows + number * per_attack
+        ids = spark.range(per_attack).selectExpr(
+            f"id + {first_id} AS flow_id", f"id % {episode_flows} AS step", "flow_id - step AS episode"
+        )
+        values = draws.attack_values(scenario, attack)
+        if scenario == "denied_pair":
+            direction = draws.between("direction", 0, denied.rows - 1, key="episode")
+            ids = denied.attach(ids.withColumn("direction", direction), "inner")
+        corpus = corpus.union(draws.flows(ids, scenario, values, attack.constant))
+    return corpus
+
+
+@dataclass(frozen=True)
+class _Draws:
+    """Random values for a frame of ids. Draws for different purposes are independent."""
+
+    profile: TrafficProfile
+    seed: int
+
+    def uniform(self, purpose: str, key: str = "flow_id") -> Column:
+        return uniform(key, seed=f"{purpose}-{self.seed}")
+
+    def between(self, purpose: str, low: Column | int, high: Column | int, key: str = "flow_id") -> Column:
+        return integer_between(self.uniform(purpose, key), low, high)
+
+    def flows(
+        self, ids: DataFrame, scenario: str, values: Mapping[str, Column], constant: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Normal flows, except for the given values and the hosts that are constant in an episode."""
+        for end in ("source_ip", "destination_ip"):
+            if end not in values:
+                host = self.between(end, 0, self.profile.hosts.rows - 1, "episode" if end in constant else "flow_id")
+                ids = self.profile.hosts.attach(ids.withColumn("host_number", host), "inner").withColumnRenamed("host", end)
+        return ids.withColumns({**self.normal_values, **values}).selectExpr(
+            "flow_id",
+            *(f"cast({name} AS {kind}) AS {name}" for name, kind in FLOW_TYPES.items()),
+            f"{int(scenario != NORMAL)} AS label",
+            f"'{scenario}' AS scenario",
+        )
+
+    @cached_property
+    def normal_values(self) -> dict[str, Column]:
+        profile = self.profile
+        values = {name: weighted_choice(self.uniform(name), weights) for name, weights in profile.choices.items()}
+        for name, model in profile.sizes.items():
+            size = log_normal(self.uniform(f"{name}-a"), self.uniform(f"{name}-b"), model.log_mean, model.log_std)
+            values[name] = self._or_zero(name, model.zero_share, F.least(F.ceil(size), F.lit(model.largest)))
+        port = self.between("source_port", *profile.source_port_range)
+        values["source_port"] = self._or_zero("source_port", profile.zero_port_share, port)
+        values["ts"] = F.timestamp_micros(self.between("ts", *profile.time_range))
+        return values
+
+    def attack_values(self, scenario: str, attack: Attack) -> dict[str, Column]:
+        start = self.between("ts", *self.profile.time_range, key="episode")
+        elapsed = F.floor((F.col("step") + self.uniform("jitter")) * (attack.seconds_apart * 1_000_000))
+        values = {
+            "ts": F.timestamp_micros(start + elapsed),
+            "session_iflow_bytes": self.between("bytes", *attack.byte_range),
+            "session_iflow_pkts": self.between("packets", *attack.packet_range),
+        }
+        if scenario == "vertical_scan":
+            values["destination_port"] = (self.between("port", *ATTACK_PORTS, key="episode") + F.col("step")) % 65536
+        elif scenario == "horizontal_scan":
+            values["destination_port"] = self.between("port", *ATTACK_PORTS, key="episode")
+        elif scenario == "denied_pair":
+            values["destination_port"] = self.between("port", *ATTACK_PORTS)
+            for end in ("source", "destination"):
+                values[f"{end}_ip"] = number_to_ip(self.between(end, F.col(f"{end}.low"), F.col(f"{end}.high")))
+        return values
+
+    def _or_zero(self, purpose: str, zero_share: float, value: Column) -> Column:
+        return F.when(self.uniform(f"{purpose}-zero") < zero_share, 0).otherwise(value)
+
+
+def _denied_directions(zones: DataFrame) -> Lookup:
+    """The address ranges at both ends of each denied ``direction``, numbered from 0."""
+    ranges = zone_ranges(zones)
+    senders = ranges.selectExpr("struct(low, high) AS source", "explode(denied_zones) AS zone_name")
+    receivers = ranges.selectExpr("struct(low, high) AS destination", "zone_name")
+    pairs = senders.join(receivers, "zone_name").select("source", "destination").distinct()
+    return Lookup(number_rows(pairs, F.struct("source", "destination"), "direction"), ["direction"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.operators import encoding, features, sampling, traffic
+from flowguard.operators import encoding, features, sampling, synthesis, traffic
 from flowguard.operators.cleaning import documents
 from flowguard.plans import corpus, preparation
 from flowguard.queries.common import SQL_COMPLETE, SQL_DOCUMENTS, SQL_JUDGED, sql_minute_behaviour
@@ -79,7 +79,7 @@ def saved_vocabulary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = Table(spark, new_folder(spark, "vocabulary"))
     saved.replace(features.number_messages(read_table(spark, data_dir, "labelled_flows")))
     logs = read_table(spark, data_dir, "flow_logs").select("doc_id", "message")
-    coded = features.Vocabulary(saved.read()).add_codes(logs)
+    coded = features.Vocabulary(saved.read(), is_stored=True).add_codes(logs)
     is_unseen = f"message IS NOT NULL AND msg_code = {features.NO_MESSAGE_CODE} AS is_unseen"
     return coded.selectExpr("doc_id", "int(msg_code) AS msg_code", is_unseen)
 
@@ -166,6 +166,12 @@ TRAINING_SET_WITH_FEEDBACK_SQL = f"""
     WHERE {" AND ".join(f"{name} IS NOT NULL" for name in FLOW_FIELDS[1:])}"""
 
 
+def synthesize_labelled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A labelled corpus as large as the logs: normal flows modelled on them, and four kinds of attack."""
+    profile = synthesis.TrafficProfile.of(read_table(spark, data_dir, "flow_logs"))
+    return synthesis.synthesize_corpus(profile, read_table(spark, data_dir, "net_zones"))
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows split 80/20, in a way that holds across reruns and as the corpus grows."""
     subsets = Table(spark, new_folder(spark, "split"), partition_by=["subset"])

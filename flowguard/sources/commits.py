@@ -13,6 +13,7 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from flowguard.errors import MissingInputError
 from flowguard.sources import files
 
 FOLDER_COLUMN = "commit"
@@ -33,23 +34,25 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers = f"{self.root}/_commits"
-        self._known: list[Commit] = []
+        self._known: dict[str, Commit] = {}
 
     def commits(self) -> list[Commit]:
-        """All commits. Markers never change, so only those not seen before are opened."""
-        for marker in files.list_names(self.spark, self._markers)[len(self._known) :]:
-            entry = files.read_json(self.spark, f"{self._markers}/{marker}")
-            self._known.append(Commit(entry["name"], f"{self.root}/{entry['folder']}", entry["info"]))
-        return list(self._known)
+        """All commits."""
+        return list(self._catch_up().values())
 
     def latest(self) -> Commit | None:
         """The newest commit, if there is one."""
-        return next(reversed(self.commits()), None)
+        return next(reversed(self._catch_up().values()), None)
+
+    def require_latest(self) -> Commit:
+        """The newest commit; it is an error if there is none."""
+        if latest := self.latest():
+            return latest
+        raise MissingInputError(f"input not found: {self.root}")
 
     def find(self, name: str) -> Commit | None:
         """The commit of this name, if there is one."""
-        return next((commit for commit in self.commits() if commit.name == name), None)
+        return self._catch_up().get(name)
 
     def commit(self, name: str | None, write: Callable[[str], dict[str, Any]]) -> Commit:
         """Call ``write`` with a new folder and record what it returns.
@@ -58,13 +61,23 @@ class CommitLog:
         """
         if name is not None and (earlier := self.find(name)):
             return earlier
-        number = f"{len(self.commits()) + 1:010d}"
+        number = len(self._catch_up()) + 1
         attempt = uuid.uuid4().hex[:12]
-        folder = f"{FOLDER_COLUMN}={number}-{quote(name or 'write', safe='')}-{attempt}"
+        folder = f"{FOLDER_COLUMN}={number:010d}-{quote(name or 'write', safe='')}-{attempt}"
         entry = {"name": name or attempt, "folder": folder, "info": write(f"{self.root}/{folder}")}
-        files.write_json(self.spark, f"{self._markers}/{number}.json", entry)
-        return self.commits()[-1]
+        files.write_json(self.spark, self._marker(number), entry)
+        return self._catch_up()[entry["name"]]
 
     def note(self, name: str, **info: Any) -> Commit:
         """Record a fact that has no data of its own, once."""
         return self.commit(name, lambda _: info)
+
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:010d}.json"
+
+    def _catch_up(self) -> dict[str, Commit]:
+        """Markers are numbered without gaps and never change, so only those not seen before are opened."""
+        while files.exists(self.spark, marker := self._marker(len(self._known) + 1)):
+            entry = files.read_json(self.spark, marker)
+            self._known[entry["name"]] = Commit(entry["name"], f"{self.root}/{entry['folder']}", entry["info"])
+        return self._known

@@ -18,8 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def open_input(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A table that one of the jobs committed, or else plain Parquet, read with ``schema`` if it is given."""
+    """Whatever table is at the path, with the columns that it has there.
+
+    That is a table that one of the jobs committed, a ``.json`` file with one array of records, ``.jsonl`` with
+    a record per line, or else plain Parquet, which is read with ``schema`` if one is given.
+    """
     files.require_inputs(spark, path)
+    if path.endswith((".json", ".jsonl")):
+        return spark.read.json(path, multiLine=path.endswith(".json"), mode="FAILFAST")
     table = Table(spark, path)
     if table.exists():
         return table.read()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flowguard.clock import to_micros
-from flowguard.errors import MissingInputError
 from flowguard.sources import files
 from flowguard.sources.commits import FOLDER_COLUMN, Commit, CommitLog
 from flowguard.sources.frames import as_struct, local_frame, write_measured
@@ -45,6 +44,13 @@ class Table:
         """The table as it is now; later writes do not change the returned frame."""
         return self._scan(self.live_folders()).drop(FOLDER_COLUMN)
 
+    def row_count(self) -> int:
+        """The number of stored rows; read from the commits unless some of their partitions were replaced."""
+        live = self._live()
+        if all(folder == commit.path for commit, folder in live):
+            return sum(commit.info["rows"] for commit, _ in live)
+        return self.read().count()
+
     def rows_of(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         return self._scan([commit.path] if commit.info["rows"] else []).drop(FOLDER_COLUMN)
@@ -86,6 +92,10 @@ class Table:
             rows = self._without_stored(rows, keys, time_column, *bounds)
         return self._write(rows, name, _APPEND, extremes)
 
+    def compact(self) -> Commit:
+        """Rewrite the table as one commit, which spares readers the many small ones."""
+        return self.replace(self.read().hint("rebalance", *self._partition_by))
+
     def live_folders(self) -> list[str]:
         """The folders that ``read`` uses. Retention may drop any other data folder under the root."""
         return [folder for _, folder in self._live()]
@@ -122,11 +132,9 @@ class Table:
         return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
     def _schema(self) -> StructType:
-        if latest := self.log.latest():
-            return StructType.fromJson(latest.info["schema"])
-        if self._initial_schema is None:
-            raise MissingInputError(f"input not found: {self.root}")
-        return as_struct(self._initial_schema)
+        if self._initial_schema is not None and not self.exists():
+            return as_struct(self._initial_schema)
+        return StructType.fromJson(self.log.require_latest().info["schema"])
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType([*self._schema(), StructField(FOLDER_COLUMN, StringType())])
@@ -176,7 +184,3 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, name: str | None = None) -> Commit:
         """Insert or replace rows by key; keys must be unique among the rows."""
         return self.append(rows, name)
-
-    def compact(self) -> Commit:
-        """Rewrite the current rows as one copy, which can be read without a shuffle."""
-        return self.replace(self.read())
