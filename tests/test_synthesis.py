@@ -1,0 +1,75 @@
+"""The synthetic corpus resembles the logs, and the detection rules find the attacks that it plants."""
+
+import math
+from collections import Counter
+
+import pytest
+
+from flowguard.operators import detections, zones
+from flowguard.operators.allow_list import AllowList
+from flowguard.operators.synthesis import ATTACKS, NORMAL, TrafficProfile, synthesize_corpus
+from flowguard.queries.features import synthesize_labelled_corpus
+from flowguard.sources.inputs import read_table
+from flowguard.sources.scratch import materialize
+from tests.brute_force import is_complete
+from tests.comparison import assert_same_rows
+from tests.rows import dicts, frame, stored_rows, values
+
+
+@pytest.fixture(scope="module")
+def modelled(odd_dir):
+    return [row for row in stored_rows(odd_dir, "flow_logs") if is_complete(row) and row["ts"]]
+
+
+@pytest.fixture(scope="module")
+def profile(spark, odd_dir):
+    return TrafficProfile.of(read_table(spark, odd_dir, "flow_logs").repartition(5))
+
+
+@pytest.fixture(scope="module")
+def corpus(spark, odd_dir, profile):
+    return materialize(synthesize_corpus(profile, read_table(spark, odd_dir, "net_zones"), normal_flows=20_000))
+
+
+def test_the_corpus_is_as_large_as_the_logs_whatever_their_layout(spark, odd_dir, modelled, profile):
+    result = synthesize_labelled_corpus(spark, odd_dir).toArrow()
+    per_attack = math.ceil(len(modelled) / 100)
+    expected = {(NORMAL, 0): len(modelled), **{(name, 1): per_attack for name in ATTACKS}}
+    assert Counter((row["scenario"], row["label"]) for row in result.to_pylist()) == expected
+    assert len(set(result["flow_id"].to_pylist())) == result.drop_null().num_rows == result.num_rows
+    assert_same_rows(synthesize_corpus(profile, read_table(spark, odd_dir, "net_zones")).toArrow(), result)
+
+
+def test_normal_traffic_has_the_shares_of_the_logs(corpus, modelled):
+    def shares(rows, trait):
+        return {value: count / len(rows) for value, count in Counter(map(trait, rows)).items()}
+
+    normal = dicts(corpus.where("label = 0").drop("message"))
+    for trait in (
+        lambda row: row["destination_port"],
+        lambda row: row["network_transport"],
+        lambda row: row["session_iflow_bytes"] == 0,
+        lambda row: row["source_port"] == 0,
+    ):
+        assert shares(normal, trait) == pytest.approx(shares(modelled, trait), abs=0.02)
+    assert max(row["session_iflow_bytes"] for row in normal) <= max(row["session_iflow_bytes"] for row in modelled)
+
+
+def test_the_rules_find_the_planted_attacks(spark, odd_dir, corpus):
+    nothing_listed = AllowList(frame(spark, "allow_list", []))
+
+    def planted(scenario):
+        return corpus.where(corpus.scenario == scenario).withColumnRenamed("flow_id", "doc_id")
+
+    assert sum(values(detections.vertical_scans(planted("vertical_scan"), nothing_listed), "ports")) > 160
+    assert values(detections.horizontal_scans(planted("horizontal_scan"), nothing_listed), "flows") == [100, 100]
+    assert detections.destination_spikes(planted("destination_spike")).count() >= 2
+    assert zones.denied_flows(planted("denied_pair"), read_table(spark, odd_dir, "net_zones")).count() > 100
+    for name, attack in ATTACKS.items():
+        sizes = values(planted(name), "session_iflow_bytes")
+        assert attack.byte_range[0] <= sizes[0] and sizes[-1] <= attack.byte_range[1]
+
+
+def test_without_logs_there_is_nothing_to_model(spark):
+    profile = TrafficProfile.of(frame(spark, "flow_logs", []))
+    assert synthesize_corpus(profile, frame(spark, "net_zones", [])).count() == 0
