@@ -114,7 +114,8 @@ def prepare_corpus(site: Site) -> None:
 
 def compare_corpus(site: Site) -> object:
     """Write the report that compares the corpus with the live logs."""
-    report = realism.write_realism_report(site.labelled(), site.table("flow_logs"), site.allow_list(), site.folder("realism"))
+    logs = site.table("flow_logs")
+    report = realism.write_realism_report(site.labelled(), logs, site.allow_list(), site.folder("realism"))
     return sorted(table.root for table in report.values())
 
 
@@ -124,10 +125,14 @@ def train(site: Site) -> object:
 
 
 def scan(site: Site) -> object:
-    """Score the hit files at --input, else those under --data."""
+    """Score the hit files at --input or under --data, or with --source what an import command saved last."""
+    target = site.folder("registry"), site.folder("scans"), site.allow_list(), site.options.clock
+    if site.options.source == "logs":
+        return scanning.scan_flows(importing.latest_batch(site.spark, site.folder("hits")).read(site.spark), *target)
+    if site.options.source == "blocks":
+        return scanning.scan_time_blocks(site.spark, site.folder("blocks"), *target)
     path = site.options.input or table_path(site.options.data, "hit_files")
-    folders = site.folder("registry"), site.folder("scans")
-    return scanning.scan_hit_files(site.spark, path, *folders, site.allow_list(), site.options.clock)
+    return scanning.scan_hit_files(site.spark, path, *target)
 
 
 def publish(site: Site) -> object:
@@ -161,8 +166,11 @@ def detect(site: Site) -> object:
 
 def watch(site: Site) -> None:
     """Scan the Parquet log files that arrive in --input as a stream."""
-    folders = StreamFolders(site.options.input or site.folder("feed"), site.folder("live"), site.folder("live-checkpoint"))
-    ScanStream(site.spark, folders, site.folder("registry"), site.allow_list(), site.links()).run(site.options.every)
+    feed = site.options.input or site.folder("feed")
+    files.require_inputs(site.spark, feed)
+    folders = StreamFolders(feed, site.folder("live"), site.folder("live-checkpoint"))
+    stream = ScanStream(site.spark, folders, site.folder("registry"), site.allow_list(), site.links())
+    stream.run(site.options.every, site.options.files_per_batch)
 
 
 def apply_verdicts(site: Site) -> int:
@@ -174,8 +182,9 @@ def apply_verdicts(site: Site) -> int:
 
 def export_feedback(site: Site) -> object:
     """Export the verdicts since the last export from the index at --input, else from the anomaly index."""
-    output_dir = site.folder("registry/feedback")
-    return feedback_loop.export_feedback(site.spark, *_judged_index(site), site.tracking(), output_dir, site.options.clock)
+    return feedback_loop.export_feedback(
+        site.spark, *_judged_index(site), site.tracking(), site.folder("registry/feedback"), site.options.clock
+    )
 
 
 def retrain(site: Site) -> object:
@@ -247,7 +256,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in COMMANDS:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, parents=[shared])
         options.set_defaults(command=command)
+        if command is scan:
+            options.add_argument("--source", choices=["files", "logs", "blocks"], default="files")
         if command is watch:
+            options.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this size")
             options.add_argument("--every", help="keep running, with this trigger interval, as '30 seconds'")
         if command is query:
             options.add_argument("--name", choices=ready_made_queries(), metavar="NAME")

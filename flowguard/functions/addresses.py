@@ -10,15 +10,20 @@ _IPV4 = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
 _OCTET_SHIFTS = (24, 16, 8, 0)
 
 
+def is_ipv4(address: Column | str) -> Column:
+    """Whether the text is a dotted quad, without leading zeros or white space."""
+    return F.regexp_like(address, F.lit(_IPV4))
+
+
 def ip_to_number(address: Column | str) -> Column:
-    """The 32-bit value of a dotted quad; null for IPv6, leading zeros, white space and other junk."""
-    dot = F.lit(".")
+    """The 32-bit value of a dotted quad; null for IPv6 and all other text."""
+    # Unlike split_part, substring_index compiles no pattern for each row.
     octets = (
-        F.shiftleft(F.split_part(address, dot, F.lit(part)).try_cast("bigint"), shift)
+        F.shiftleft(F.substring_index(F.substring_index(address, ".", part), ".", -1).try_cast("bigint"), shift)
         for part, shift in enumerate(_OCTET_SHIFTS, start=1)
     )
     number = reduce(lambda left, right: left.bitwiseOR(right), octets)
-    return F.when(F.regexp_like(address, F.lit(_IPV4)), number)
+    return F.when(is_ipv4(address), number)
 
 
 def number_to_ip(number: Column | str) -> Column:

@@ -1,9 +1,6 @@
 """Turning uniform numbers from ``hashing.uniform`` into draws from other distributions."""
 
 import math
-from collections.abc import Mapping
-from itertools import accumulate
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,13 +11,6 @@ def integer_between(uniform: Column, low: Column | int, high: Column | int) -> C
     return F.floor(uniform * (high - low + 1)) + low
 
 
-def weighted_choice(uniform: Column, weights: Mapping[Any, float]) -> Column:
-    """One of the keys, each in proportion to its weight; null if there are none."""
-    total = sum(weights.values())
-    limits = F.lit([weight / total for weight in accumulate(weights.values())]).cast("array<double>")
-    return F.get(F.lit(list(weights)), F.size(F.filter(limits, lambda limit: limit <= uniform)))
-
-
 def log_normal(first_uniform: Column, second_uniform: Column, log_mean: float, log_std: float) -> Column:
     """A log-normal number, from two independent uniforms by the Box-Muller transform."""
     normal = F.sqrt(-2 * F.log1p(-first_uniform)) * F.cos(second_uniform * math.tau)

@@ -23,6 +23,7 @@ from flowguard.errors import FlowGuardError
 from flowguard.functions.hashing import DEFAULT_SEED
 from flowguard.operators.encoding import FEATURE_NAMES
 from flowguard.parallel import side_by_side
+from flowguard.sources.scratch import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +37,12 @@ MODEL_TYPES = {
 
 _VECTOR = "model_vector"
 _PROBABILITY = "model_probability"
-_ROWS_PER_TRAINING_TASK = 250_000
+
+# A pass of the forest puts each row through all of its trees, while the other two make many light passes. So the
+# forest is worth splitting sooner. Beyond a few tasks, each is filled up before another is added.
+_LEAST_ROWS_PER_TASK = {"random_forest": 4_000, "logistic_regression": 100_000, "boosted_trees": 30_000}
+_MOST_ROWS_PER_TASK = 250_000
+_FEW_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,7 @@ class TrainingSettings:
         trees = {"featuresCol": _VECTOR, "maxBins": self.split_candidates, "seed": self.seed}
         return {
             "random_forest": RandomForestClassifier(
-                numTrees=self.forest_trees, maxDepth=self.forest_depth, **trees
+                numTrees=self.forest_trees, maxDepth=self.forest_depth, cacheNodeIds=True, **trees
             ),
             # Spark averages the loss, so 1 / rows is a unit L2 penalty on the summed loss.
             "logistic_regression": LogisticRegression(
@@ -78,14 +84,13 @@ def fit_classifiers(train: DataFrame, key: str, settings: TrainingSettings) -> d
     rows = train.count()
     if not rows:
         raise FlowGuardError("there are no rows to train on")
-    # Bagging depends on the layout, so it is fixed by the data alone: the same rows give the same models.
-    tasks = max(min(math.ceil(rows / 6_000), 8), math.ceil(rows / _ROWS_PER_TRAINING_TASK))
-    laid_out = train.repartition(tasks, key).sortWithinPartitions(key)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=two_classes)
-    examples = _with_vector(laid_out).select(_VECTOR, label).persist()
 
     def fit(name: str, estimator: Estimator) -> Model | None:
+        # Bagging depends on the layout, so it is fixed by the data alone: the same rows give the same models.
+        laid_out = train.repartition(_training_tasks(name, rows), key).sortWithinPartitions(key)
+        examples = checkpoint(_with_vector(laid_out).select(_VECTOR, label))
         try:
             return _without_summary(estimator.fit(examples), train.sparkSession)
         except Exception:
@@ -93,11 +98,7 @@ def fit_classifiers(train: DataFrame, key: str, settings: TrainingSettings) -> d
             return None
 
     estimators = settings.estimators(rows)
-    try:
-        examples.count()
-        fitted = side_by_side(train.sparkSession, *(partial(fit, *entry) for entry in estimators.items()))
-    finally:
-        examples.unpersist()
+    fitted = side_by_side(train.sparkSession, *(partial(fit, *entry) for entry in estimators.items()))
     models = {name: model for name, model in zip(estimators, fitted, strict=True) if model is not None}
     if not models:
         raise FlowGuardError("none of the classifiers could be trained")
@@ -120,6 +121,11 @@ def classify(matrix: DataFrame, classifiers: Mapping[str, Model]) -> DataFrame:
     return scored.drop(_VECTOR)
 
 
+def _training_tasks(model_name: str, rows: int) -> int:
+    worthwhile = min(math.ceil(rows / _LEAST_ROWS_PER_TASK[model_name]), _FEW_TASKS)
+    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+
+
 def _without_summary(model: Model, spark: SparkSession) -> Model:
     """A training summary holds the session, which cannot be sent to tasks once it has observed a write."""
     if getattr(model, "hasSummary", False):

@@ -1,5 +1,6 @@
 """Rules for the known attack patterns. They take logs as delivered and count each document once."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,9 @@ from flowguard.operators.ordered import exact_quantiles
 from flowguard.operators.sessions import assign_bursts
 from flowguard.sources.scratch import materialize
 
+# The well-known ports of FTP, SSH, Telnet, SMB, SQL Server, MySQL, RDP, PostgreSQL and VNC.
+LOGIN_PORTS = (21, 22, 23, 445, 1433, 3306, 3389, 5432, 5900)
+
 
 def vertical_scans(logs: DataFrame, allow_list: AllowList, min_ports: int = 10) -> DataFrame:
     """Minutes in which a source tries at least ``min_ports`` ports of one destination."""
@@ -48,6 +52,57 @@ def horizontal_scans(
     )
 
 
+def repeated_logins(
+    logs: DataFrame,
+    allow_list: AllowList,
+    ports: Collection[int] = LOGIN_PORTS,
+    gap: timedelta = timedelta(minutes=10),
+    min_attempts: int = 5,
+) -> DataFrame:
+    """Runs of at least ``min_attempts`` connections from a source to one login service, as in password guessing.
+
+    ``largest_bytes`` tells whether one of the attempts went on to move data.
+    """
+    keys = ["source_ip", "destination_ip", "destination_port"]
+    to_services = logs.where(F.col("destination_port").isin(*ports))
+    attempts = materialize(_untrusted_connections(to_services, allow_list, "session_iflow_bytes").drop("doc_id"))
+    return (
+        assign_bursts(attempts, keys, gap, min_events=min_attempts)
+        .groupBy(*keys, F.col("burst_start").alias("first_ts"))
+        .agg(
+            F.expr("max(ts) AS last_ts"),
+            F.expr("count(*) AS attempts"),
+            F.expr("max(session_iflow_bytes) AS largest_bytes"),
+        )
+    )
+
+
+def connection_rhythms(
+    logs: DataFrame, allow_list: AllowList, min_minutes: int = 10, max_jitter: float = 0.2
+) -> DataFrame:
+    """How regularly each recurring connection comes back; malware that calls home keeps a steadier beat than people.
+
+    ``jitter`` is the deviation of the pauses between active minutes, as a share of their mean. A connection that
+    is active in nearly every minute is busy and not ``is_periodic``.
+    """
+    keys = ["source_ip", "destination_ip", "destination_port"]
+    untrusted = allow_list.suppress(logs.where(has_all(["ts", *keys])))
+    # A connection has at most one row per minute here, however many flows it had.
+    active = untrusted.selectExpr(*keys, "floor(unix_seconds(ts) / 60) AS minute").distinct()
+    pause = F.col("minute") - F.lag("minute").over(Window.partitionBy(*keys).orderBy("minute"))
+    return (
+        active.withColumn("pause", pause)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(*) AS active_minutes"),
+            F.expr("avg(pause) AS period_minutes"),
+            F.expr("stddev_pop(pause) / avg(pause) AS jitter"),
+        )
+        .where(F.col("active_minutes") >= min_minutes)
+        .withColumn("is_periodic", (F.col("jitter") <= max_jitter) & (F.col("period_minutes") >= 2))
+    )
+
+
 def destination_spikes(
     logs: DataFrame, min_flows: int = 20, rate_factor: int = 5, prior_minutes: int = 10
 ) -> DataFrame:

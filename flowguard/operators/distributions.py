@@ -1,13 +1,16 @@
-"""Comparing the structure and the numeric distributions of two data sets, on all of their rows."""
+"""Comparing the structure and the distributions of two data sets, on all of their rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from flowguard.functions.times import utc_day
+from flowguard.operators.joins import Lookup
 from flowguard.operators.ordered import exact_quantiles, running_totals
+from flowguard.parallel import side_by_side
 from flowguard.sources.frames import local_frame
 from flowguard.sources.scratch import materialize
 
@@ -97,12 +100,15 @@ def daily_distance(corpus: DataFrame, logs: DataFrame, columns: Sequence[str]) -
     points = weights.unionByName(daily.select(*point, F.lit(0).alias("corpus")))
     corpus_counts = points.groupBy(*point).agg(F.sum("corpus").alias("corpus"))
 
-    corpus_curve = running_totals(corpus_counts, "value", ["corpus"], ["column_name"]).where("corpus_total > 0")
-    log_curves = running_totals(daily, "value", ["log"], ["log_day", "column_name"])
+    corpus_curve, log_curves = side_by_side(
+        logs.sparkSession,
+        partial(running_totals, corpus_counts, "value", ["corpus"], ["column_name"]),
+        partial(running_totals, daily, "value", ["log"], ["log_day", "column_name"]),
+    )
     at_value = "abs(corpus_running / corpus_total - log_running / log_total)"
     before_value = "abs((corpus_running - corpus) / corpus_total - (log_running - log) / log_total)"
     return (
-        log_curves.join(corpus_curve, point)
+        log_curves.join(corpus_curve.where("corpus_total > 0"), point)
         .groupBy("log_day", "column_name")
         .agg(
             F.expr("max(corpus_total) AS corpus_values"),
@@ -110,3 +116,34 @@ def daily_distance(corpus: DataFrame, logs: DataFrame, columns: Sequence[str]) -
             F.expr(f"max(greatest({at_value}, {before_value})) AS ks_distance"),
         )
     )
+
+
+def daily_category_shift(corpus: DataFrame, logs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The total variation distance between the corpus and each UTC day of the logs, per text column.
+
+    It is one minus the overlap of the two sides' shares, to which only the day's own values can add.
+    ``unseen_share`` is the part of the day's values that the corpus never has.
+    """
+    dated = logs.where("ts IS NOT NULL").withColumn("log_day", utc_day("ts"))
+    trained, daily = side_by_side(
+        logs.sparkSession, partial(_value_shares, corpus, columns), partial(_value_shares, dated, columns, ["log_day"])
+    )
+    trained = trained.selectExpr("column_name", "value", "share AS corpus_share")
+    return (
+        daily.join(trained, ["column_name", "value"], "left")
+        .groupBy("log_day", "column_name")
+        .agg(
+            F.expr("sum(count) AS log_values"),
+            F.expr("count(*) AS distinct_values"),
+            F.expr("sum(IF(corpus_share IS NULL, count, 0)) / sum(count) AS unseen_share"),
+            F.expr("sum(greatest(share - coalesce(corpus_share, 0), 0)) AS distance"),
+        )
+    )
+
+
+def _value_shares(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each value, and its ``share`` of the column within the group."""
+    keys = [*groups, "column_name"]
+    counts = materialize(column_values(frame, columns, groups).groupBy(*keys, "value").count())
+    totals = Lookup(counts.groupBy(*keys).agg(F.sum("count").alias("total")), keys)
+    return totals.attach(counts).withColumn("share", F.expr("count / total"))

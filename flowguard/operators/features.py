@@ -1,5 +1,7 @@
 """The engineered features of a flow. Logged values are never changed."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from flowguard.functions.hashing import stable_session_id
 from flowguard.functions.times import utc_minute
 from flowguard.operators.joins import Lookup
 from flowguard.operators.ordered import number_rows
+from flowguard.parallel import side_by_side
 
 MINUTE_FEATURES = ("flow_count_per_minute", "unique_dst_ports", "port_entropy")
 NO_MESSAGE_CODE = -1
@@ -14,6 +17,8 @@ NO_MESSAGE_CODE = -1
 # Bytes per packet outside this range suggest probing or bulk transfer.
 USUAL_BYTES_PER_PACKET = (2, 1000)
 
+_SOURCE_MINUTE = ("source_ip", "minute_start")
+
 
 def add_session_ids(flows: DataFrame) -> DataFrame:
     """Set ``session_id`` from the connection, for flows whose sensor did not number its sessions."""
@@ -56,8 +61,7 @@ def minute_behaviour(flows: DataFrame) -> DataFrame:
 
 def add_minute_features(flows: DataFrame) -> DataFrame:
     """Give every flow ``minute_start`` and its source's behaviour in that minute; null without either."""
-    behaviour = Lookup(minute_behaviour(flows), ["source_ip", "minute_start"])
-    return behaviour.attach(flows.drop(*MINUTE_FEATURES).withColumn("minute_start", utc_minute("ts")))
+    return Lookup(minute_behaviour(flows), _SOURCE_MINUTE).attach(_with_minute(flows))
 
 
 def number_messages(flows: DataFrame) -> DataFrame:
@@ -88,6 +92,31 @@ def engineer_features(flows: DataFrame, vocabulary: Vocabulary | None = None) ->
 
     ``flows`` holds each flow once and is read several times, so it should be a stored table.
     """
-    vocabulary = vocabulary or Vocabulary.of(flows)
-    with_behaviour = add_minute_features(flows).drop("minute_start")
-    return add_row_features(vocabulary.add_codes(with_behaviour, key_source=flows))
+    return FeatureTables.of(flows, vocabulary).add_to(flows)
+
+
+@dataclass(frozen=True)
+class FeatureTables:
+    """What a flow's features need to know about the rest of its batch."""
+
+    behaviour: Lookup
+    vocabulary: Vocabulary
+
+    @classmethod
+    def of(cls, flows: DataFrame, vocabulary: Vocabulary | None = None) -> "FeatureTables":
+        """Summarize a batch, and number its messages unless a saved vocabulary is given."""
+        parts = side_by_side(
+            flows.sparkSession,
+            lambda: Lookup(minute_behaviour(flows), _SOURCE_MINUTE),
+            lambda: vocabulary or Vocabulary.of(flows),
+        )
+        return cls(*parts)
+
+    def add_to(self, flows: DataFrame) -> DataFrame:
+        """Add all nine features to some or all flows of the batch."""
+        with_behaviour = self.behaviour.attach(_with_minute(flows)).drop("minute_start")
+        return add_row_features(self.vocabulary.add_codes(with_behaviour, key_source=flows))
+
+
+def _with_minute(flows: DataFrame) -> DataFrame:
+    return flows.drop(*MINUTE_FEATURES).withColumn("minute_start", utc_minute("ts"))

@@ -1,20 +1,10 @@
 """Analysts' verdict events: which count, which is the newest, and how they become labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flowguard.functions.verdicts import is_judged, verdict_label
 
-_STATE_COLUMNS = (
-    "doc_id",
-    "feedback_id",
-    "user_feedback",
-    "feedback_timestamp",
-    "first_verdict_at",
-    "label",
-    "was_disputed",
-)
-
 
 def invalid_reason() -> Column:
     """Why an event is not a verdict; null if it is one."""
@@ -22,8 +12,8 @@ def invalid_reason() -> Column:
 
 
 def invalid_events(events: DataFrame) -> DataFrame:
-    """The events that are not verdicts, each once, with the ``reason``."""
-    return events.withColumn("reason", invalid_reason()).where("reason IS NOT NULL").distinct()
+    """The events that are not verdicts, with the ``reason``."""
+    return events.withColumn("reason", invalid_reason()).where("reason IS NOT NULL")
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -31,27 +21,16 @@ def valid_events(events: DataFrame) -> DataFrame:
     return events.where(is_judged() & F.isnotnull("feedback_timestamp"))
 
 
-def newest_verdicts(events: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each document's verdict with the latest time, then the greatest id, and further aggregates if given."""
+def newest_events(groups: GroupedData, *aggregates: Column) -> DataFrame:
+    """Each group's event with the latest time, then the greatest id, its ``label``, and the given aggregates."""
     newest = F.expr("max(struct(feedback_timestamp, feedback_id, user_feedback)) AS newest")
-    per_document = valid_events(events).groupBy("doc_id").agg(newest, *aggregates)
-    return per_document.selectExpr("* EXCEPT (newest)", "newest.*").withColumn("label", verdict_label())
-
+    summarized = groups.agg(newest, *aggregates)
+    return summarized.selectExpr("* EXCEPT (newest)", "newest.*").withColumn("label", verdict_label())
 
-def verdict_states(events: DataFrame) -> DataFrame:
-    """Each verdict as the state that its document would have if it were the only one."""
-    history = {"first_verdict_at": F.col("feedback_timestamp"), "was_disputed": F.lit(False)}
-    return valid_events(events).withColumns({"label": verdict_label(), **history}).select(*_STATE_COLUMNS)
 
-
-def merge_verdict_states(states: DataFrame) -> DataFrame:
-    """One state per document: its newest verdict, the time of its first, and whether analysts disagreed."""
-    merged = newest_verdicts(
-        states,
-        F.expr("min(first_verdict_at) AS first_verdict_at"),
-        F.expr("bool_or(was_disputed) OR min(label) <> max(label) AS was_disputed"),
-    )
-    return merged.select(*_STATE_COLUMNS)
+def newest_verdicts(events: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each document's newest verdict, and the given aggregates of all its verdicts."""
+    return newest_events(valid_events(events).groupBy("doc_id"), *aggregates)
 
 
 def attach_feedback(logs: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Following flows from host to host. Every pass ends in a stored table, so lost executors cost one pass."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -14,24 +15,28 @@ from flowguard.sources.scratch import materialize, materialize_measured
 
 _BEFORE_ALL_TIME = -(2**62)
 
+# How many Arrow batches of links a task holds at once: a million links at the default batch size.
+_BATCHES_PER_CHUNK = 100
+
 
 def host_groups(flows: DataFrame) -> DataFrame:
     """Per address: the first address and the size of its connected group, and its number of direct peers.
 
-    In each pass every partition finds the groups among the links that it happens to hold, and each node merges
-    into the node of smallest hash that any partition joined it to. Even if no two links of a partition touch,
+    In each pass the tasks find the groups within each chunk of links that they happen to read, and each node
+    merges into the node of smallest hash that any chunk joined it to. Even if no two links of a chunk touch,
     that removes a steady share of the nodes, so a chain of any length takes logarithmically many passes.
     """
     links = materialize(_undirected(flows.selectExpr("source_ip AS node", "destination_ip AS peer")))
     merges: list[Lookup] = []
     edges, edges_left = links, True
     while edges_left:
-        offers = _groups_within_partitions(edges, seed=len(merges))
+        offers = _groups_within_chunks(edges, seed=len(merges))
         merge = Lookup(offers.groupBy("node").agg(F.expr("min(struct(rank, root)).root AS root")), ["node"])
         merges.append(merge)
         half_merged = merge.attach(edges).selectExpr("peer AS node", "root AS peer")
         merged = merge.attach(half_merged, key_source=edges.selectExpr("peer AS node"))
-        edges, measured = materialize_measured(_undirected(merged.selectExpr("root AS node", "peer")).where("node <> peer"))
+        between_groups = _undirected(merged.selectExpr("root AS node", "peer")).where("node <> peer")
+        edges, measured = materialize_measured(between_groups)
         edges_left = measured["rows"] > 0
 
     # The merges are chained from the last and smallest back to the first.
@@ -85,13 +90,13 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("least(node, peer) AS node", "greatest(node, peer) AS peer").distinct()
 
 
-def _groups_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node of each partition, the ``root`` of least ``rank`` that the partition's links lead to."""
+def _groups_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node of each chunk, the ``root`` of least ``rank`` that the chunk's links lead to."""
+
+    def connect_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (connect(pd.concat(chunk)) for chunk in batched(batches, _BATCHES_PER_CHUNK))
 
-    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (parts := list(batches)):
-            return
-        links = pd.concat(parts)
+    def connect(links: pd.DataFrame) -> pd.DataFrame:
         ends = pd.concat([links["node"], links["peer"]]).to_numpy()
         ranks = pd.concat([links["node_rank"], links["peer_rank"]]).to_numpy()
         by_rank = np.argsort(ranks, kind="stable")
@@ -105,10 +110,10 @@ def _groups_within_partitions(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-        yield pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": node_ranks[roots]})
+        return pd.DataFrame({"node": nodes, "root": nodes[roots], "rank": node_ranks[roots]})
 
     ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("node", "peer")))
-    return ranked.mapInPandas(connect, "node string, root string, rank bigint")
+    return ranked.mapInPandas(connect_chunks, "node string, root string, rank bigint")
 
 
 def _earliest_arrivals(arrivals: DataFrame) -> Lookup:

@@ -14,24 +14,21 @@ from flowguard.functions.times import format_iso_time
 from flowguard.schemas import DOTTED_NAMES, NUMERIC_FIELDS
 from flowguard.sources import hits
 from flowguard.sources.frames import local_frame
-from flowguard.sources.scratch import materialize, materialize_measured
+from flowguard.sources.scratch import materialize_measured
 
 
-def audit_files(hit_files: DataFrame) -> DataFrame:
-    """Per file, its status and how many entries lack content, have a bad time or type, or were seen before."""
+def inspect_entries(hit_files: DataFrame) -> DataFrame:
+    """The findings on every entry, and a row for each file without entries; unreadable files keep their ``body``."""
     entries = hits.file_entries(hit_files).withColumn("has_source", F.isnotnull("source"))
-    mistyped = reduce(or_, (~json_values.is_integer(name) for name in NUMERIC_FIELDS))
-    findings = materialize(
-        hits.with_raw_fields(entries, ["ts", *NUMERIC_FIELDS]).select(
-            "file_id",
-            "file_status",
-            "hit_position",
-            "doc_id",
-            "has_source",
-            F.isnull(hits.typed_field("ts")).alias("untimed"),
-            mistyped.alias("mistyped"),
-        )
-    )
+    flaws = {
+        "untimed": F.isnull(hits.typed_field("ts")),
+        "mistyped": reduce(or_, (~json_values.is_integer(name) for name in NUMERIC_FIELDS)),
+    }
+    return hits.with_raw_fields(entries, ["ts", *NUMERIC_FIELDS]).withColumns(flaws).drop("ts", *NUMERIC_FIELDS)
+
+
+def total_findings(findings: DataFrame) -> DataFrame:
+    """Per file, its status and how many entries lack content, have a bad time or type, or were seen before."""
     per_file = findings.groupBy("file_id").agg(
         F.expr("max(file_status) AS file_status"),
         F.expr("count(hit_position) AS entries"),

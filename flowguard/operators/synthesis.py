@@ -3,19 +3,21 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.functions.addresses import ip_to_number, number_to_ip
-from flowguard.functions.draws import integer_between, log_normal, weighted_choice
+from flowguard.functions.addresses import is_ipv4, number_to_ip
+from flowguard.functions.draws import integer_between, log_normal
 from flowguard.functions.hashing import DEFAULT_SEED, uniform
-from flowguard.operators.cleaning import has_all
+from flowguard.operators.cleaning import documents, has_all
 from flowguard.operators.joins import Lookup
-from flowguard.operators.ordered import number_rows, top_per_group
+from flowguard.operators.ordered import number_rows
 from flowguard.operators.zones import zone_ranges
-from flowguard.schemas import CRITICAL_FIELDS, FLOW_TYPES
+from flowguard.parallel import side_by_side
+from flowguard.schemas import FLOW_FIELDS, FLOW_TYPES
+from flowguard.sources.scratch import materialize
 
 NORMAL = "normal"
 ATTACK_PORTS = (1024, 1099)
@@ -63,53 +65,42 @@ class SizeModel:
 
 @dataclass(frozen=True)
 class TrafficProfile:
-    """What the complete flows of a site look like. Times are microseconds since the epoch."""
+    """What the complete flows of a site look like. Times are microseconds since the epoch.
+
+    ``examples`` numbers the categorical fields of every flow. Drawing them together keeps rare values, and keeps
+    each port with the transport and the messages that go with it.
+    """
 
-    flows: int
     time_range: tuple[int, int]
     hosts: Lookup
-    choices: Mapping[str, Mapping[str, int]]
+    examples: Lookup
     sizes: Mapping[str, SizeModel]
     zero_port_share: float
     source_port_range: tuple[int, int]
 
     @classmethod
-    def of(cls, logs: DataFrame, common_values: int = 20) -> "TrafficProfile":
-        """Measure the logs. Each categorical field is modelled by its ``common_values`` most frequent values."""
-        flows = logs.where(has_all([*CRITICAL_FIELDS, "ts"]))
+    def of(cls, logs: DataFrame) -> "TrafficProfile":
+        """Measure the logs, counting each document once."""
+        flows = materialize(documents(logs.where(has_all(FLOW_FIELDS)), *FLOW_FIELDS))
         size_models = (
             f"""struct(coalesce(avg(int({name} <= 0)), 1D), coalesce(avg(ln({name})), 0D),
                        coalesce(stddev_pop(ln({name})), 0D), coalesce(max({name}), 0)) AS {name}"""
             for name in _SIZE_FIELDS
         )
         used_port = "IF(source_port BETWEEN 1 AND 65535, source_port, NULL)"
-        overall = flows.selectExpr(
-            "count(*) AS flows",
+        summary = flows.selectExpr(
             "struct(coalesce(min(unix_micros(ts)), 0), coalesce(max(unix_micros(ts)), 0)) AS times",
             "coalesce(avg(int(source_port = 0)), 1D) AS zero_port_share",
             f"struct(coalesce(min({used_port}), 0), coalesce(max({used_port}), 0)) AS ports",
             *size_models,
-        ).first()
-
-        texts = flows.selectExpr(*(f"string({name}) AS {name}" for name in _CHOICE_FIELDS))
-        counts = texts.unpivot([], None, "field", "text").where("text IS NOT NULL").groupBy("field", "text").count()
-        choices: dict[str, dict[str, int]] = {name: {} for name in _CHOICE_FIELDS}
-        for field, text, count, _ in sorted(top_per_group(counts, ["field"], [F.desc("count"), "text"], common_values).collect()):
-            choices[field][text] = count
-
-        addresses = flows.selectExpr("explode(array(source_ip, destination_ip)) AS host").distinct()
-        hosts = number_rows(addresses.where(ip_to_number("host").isNotNull()), "host", "host_number")
+        )
+        overall, hosts, examples = side_by_side(
+            logs.sparkSession, summary.first, partial(_numbered_hosts, flows), partial(_numbered_examples, flows)
+        )
         # Sums of doubles vary in their last digits with the row order, which must not change the corpus.
         sizes = {name: SizeModel(*(round(value, 6) for value in overall[name])) for name in _SIZE_FIELDS}
-        return cls(
-            overall.flows,
-            tuple(overall.times),
-            Lookup(hosts, ["host_number"]),
-            choices,
-            sizes,
-            overall.zero_port_share,
-            tuple(overall.ports),
-        )
+        times, ports = tuple(overall.times), tuple(overall.ports)
+        return cls(times, hosts, examples, sizes, overall.zero_port_share, ports)
 
 
 def synthesize_corpus(
@@ -125,24 +116,29 @@ def synthesize_corpus(
     Each kind of attack adds ``attack_share`` of that number. Every value is a hash of the flow's id, so the
     corpus is the same however it is partitioned.
     """
-    normal_flows = profile.flows if normal_flows is None else normal_flows
+    normal_flows = profile.examples.rows if normal_flows is None else normal_flows
     per_attack = math.ceil(normal_flows * attack_share)
     denied = _denied_directions(zones)
     draws = _Draws(profile, seed)
-
-    spark = zones.sparkSession
-    corpus = draws.flows(spark.range(normal_flows).toDF("flow_id"), NORMAL, {})
-    for number, (scenario, attack) in enumerate(ATTACKS.items()):
-        first_id = normal_flows + number * per_attack
-        ids = spark.range(per_attack).selectExpr(
-            f"id + {first_id} AS flow_id", f"id % {episode_flows} AS step", "flow_id - step AS episode"
-        )
-        values = draws.attack_values(scenario, attack)
-        if scenario == "denied_pair":
-            direction = draws.between("direction", 0, denied.rows - 1, key="episode")
-            ids = denied.attach(ids.withColumn("direction", direction), "inner")
-        corpus = corpus.union(draws.flows(ids, scenario, values, attack.constant))
-    return corpus
+    scenario = F.col("scenario")
+
+    flows = _assign_scenarios(zones.sparkSession, normal_flows, per_attack, episode_flows)
+    direction = F.when(scenario == "denied_pair", draws.between("direction", 0, denied.rows - 1, key="episode"))
+    flows = denied.attach(flows.withColumn("direction", direction)).where("direction IS NULL OR source IS NOT NULL")
+    example = draws.between("example", 0, profile.examples.rows - 1)
+    flows = profile.examples.attach(flows.withColumn("example_number", example), "inner")
+    values = draws.normal_values()
+    for end in ("source_ip", "destination_ip"):
+        is_constant = scenario.isin([name for name, attack in ATTACKS.items() if end in attack.constant])
+        key = F.when(is_constant, F.col("episode")).otherwise(F.col("flow_id"))
+        numbered = flows.withColumn("host_number", draws.between(end, 0, profile.hosts.rows - 1, key))
+        flows = profile.hosts.attach(numbered, "inner").withColumnRenamed("host", end)
+        values[end] = F.col(end)
+    for attack_name, attack in ATTACKS.items():
+        for name, value in draws.attack_values(attack_name, attack).items():
+            values[name] = F.when(scenario == attack_name, value).otherwise(values[name])
+    fields = (values[name].cast(kind).alias(name) for name, kind in FLOW_TYPES.items())
+    return flows.select("flow_id", *fields, (scenario != NORMAL).cast("int").alias("label"), scenario)
 
 
 @dataclass(frozen=True)
@@ -152,31 +148,15 @@ class _Draws:
     profile: TrafficProfile
     seed: int
 
-    def uniform(self, purpose: str, key: str = "flow_id") -> Column:
+    def uniform(self, purpose: str, key: Column | str = "flow_id") -> Column:
         return uniform(key, seed=f"{purpose}-{self.seed}")
 
-    def between(self, purpose: str, low: Column | int, high: Column | int, key: str = "flow_id") -> Column:
+    def between(self, purpose: str, low: Column | int, high: Column | int, key: Column | str = "flow_id") -> Column:
         return integer_between(self.uniform(purpose, key), low, high)
 
-    def flows(
-        self, ids: DataFrame, scenario: str, values: Mapping[str, Column], constant: tuple[str, ...] = ()
-    ) -> DataFrame:
-        """Normal flows, except for the given values and the hosts that are constant in an episode."""
-        for end in ("source_ip", "destination_ip"):
-            if end not in values:
-                host = self.between(end, 0, self.profile.hosts.rows - 1, "episode" if end in constant else "flow_id")
-                ids = self.profile.hosts.attach(ids.withColumn("host_number", host), "inner").withColumnRenamed("host", end)
-        return ids.withColumns({**self.normal_values, **values}).selectExpr(
-            "flow_id",
-            *(f"cast({name} AS {kind}) AS {name}" for name, kind in FLOW_TYPES.items()),
-            f"{int(scenario != NORMAL)} AS label",
-            f"'{scenario}' AS scenario",
-        )
-
-    @cached_property
     def normal_values(self) -> dict[str, Column]:
         profile = self.profile
-        values = {name: weighted_choice(self.uniform(name), weights) for name, weights in profile.choices.items()}
+        values = {name: F.col(name) for name in _CHOICE_FIELDS}
         for name, model in profile.sizes.items():
             size = log_normal(self.uniform(f"{name}-a"), self.uniform(f"{name}-b"), model.log_mean, model.log_std)
             values[name] = self._or_zero(name, model.zero_share, F.least(F.ceil(size), F.lit(model.largest)))
@@ -207,6 +187,26 @@ class _Draws:
         return F.when(self.uniform(f"{purpose}-zero") < zero_share, 0).otherwise(value)
 
 
+def _numbered_hosts(flows: DataFrame) -> Lookup:
+    """The IPv4 addresses at either end of the flows, by ``host_number``."""
+    addresses = flows.selectExpr("explode(array(source_ip, destination_ip)) AS host").distinct()
+    return Lookup(number_rows(addresses.where(is_ipv4("host")), "host", "host_number"), ["host_number"])
+
+
+def _numbered_examples(flows: DataFrame) -> Lookup:
+    numbered = number_rows(flows.select("doc_id", *_CHOICE_FIELDS), "doc_id", "example_number")
+    return Lookup(numbered.drop("doc_id"), ["example_number"])
+
+
+def _assign_scenarios(spark: SparkSession, normal_flows: int, per_attack: int, episode_flows: int) -> DataFrame:
+    """Each ``flow_id`` with its ``scenario``; attacks also get their ``episode`` and their ``step`` within it."""
+    attack_number = F.when(F.col("flow_id") >= normal_flows, F.col("flow_id") - normal_flows)
+    attack = F.get(F.lit(list(ATTACKS)), F.floor(attack_number / max(per_attack, 1)).cast("int"))
+    step = attack_number % max(per_attack, 1) % episode_flows
+    columns = {"scenario": F.coalesce(attack, F.lit(NORMAL)), "step": step, "episode": F.col("flow_id") - step}
+    return spark.range(normal_flows + len(ATTACKS) * per_attack).toDF("flow_id").withColumns(columns)
+
+
 def _denied_directions(zones: DataFrame) -> Lookup:
     """The address ranges at both ends of each denied ``direction``, numbered from 0."""
     ranges = zone_ranges(zones)

@@ -84,7 +84,7 @@ def group_incidents(scored: DataFrame, allow_list: AllowList, gap: timedelta = t
         "doc_id", "scan_time", "ts", "source_ip", "destination_ip", "destination_port", "model_score"
     )
     standing = materialize(flagged.distinct().join(latest_scans, ["doc_id", "scan_time"]))
-    incidents = (
+    return (
         assign_bursts(standing, ["source_ip"], gap)
         .groupBy("source_ip", F.col("burst_start").alias("first_ts"))
         .agg(
@@ -95,4 +95,3 @@ def group_incidents(scored: DataFrame, allow_list: AllowList, gap: timedelta = t
             F.expr("max(model_score) AS top_score"),
         )
     )
-    return incidents

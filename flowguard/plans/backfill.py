@@ -1,14 +1,21 @@
 """Bringing a document store up to date with logs that arrived after the import had moved on."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.clock import ARRIVAL_MARGIN, micros_in
+from flowguard.functions.arrival import arrival_delay
 from flowguard.functions.times import utc_hour, utc_minute
 from flowguard.operators.cleaning import documents
 from flowguard.sources.commits import Commit
 from flowguard.sources.log_store import with_event_day
 from flowguard.sources.tables import Table
 
+CANDIDATE_MARGINS = (ARRIVAL_MARGIN, timedelta(minutes=1), timedelta(minutes=10), timedelta(hours=1))
+
 
 def store_documents(logs: DataFrame, store: Table, run_name: str | None = None) -> Commit:
     """Insert the documents that have a time and that the store lacks; stored ones stay as they are."""
@@ -37,3 +44,22 @@ def backfill(logs: DataFrame, store: Table, stale_minutes: Table, run_name: str)
         F.expr("count_if(kind = 'stored') AS stored_after"),
         F.expr("count_if(kind = 'stale') AS stale_groups"),
     )
+
+
+def margin_losses(logs: DataFrame, margins: Sequence[timedelta] = CANDIDATE_MARGINS) -> DataFrame:
+    """Per feed and margin, the documents that arrived later than that, and which an import may therefore miss.
+
+    A feed is an index name without its trailing day. A wider margin loses fewer documents but delays every alert.
+    """
+    feed = F.regexp_replace("index_name", r"-[0-9]{4}\.[0-9]{2}\.[0-9]{2}\z", "").alias("feed")
+    timed = documents(logs.where("ts IS NOT NULL").withColumn("delay", arrival_delay()), "index_name", "delay")
+    late = (
+        F.struct(
+            F.lit(margin // timedelta(seconds=1)).alias("margin_seconds"),
+            F.count_if(F.col("delay") > micros_in(margin)).alias("late_documents"),
+        )
+        for margin in margins
+    )
+    feeds = timed.groupBy(feed).agg(F.count("*").alias("documents"), F.array(*late).alias("margins"))
+    by_margin = feeds.select("feed", F.inline("margins"), "documents")
+    return by_margin.withColumn("late_share", F.expr("late_documents / documents"))

@@ -34,13 +34,16 @@ def flatten_hit_files(hit_files: DataFrame, output_dir: str) -> DataFrame:
 def audit_hit_files(hit_files: DataFrame, output_dir: str) -> DataFrame:
     """Write the findings on every file, quarantine the unreadable ones, and return the findings."""
     spark = hit_files.sparkSession
-    audit = Table(spark, f"{output_dir}/audit")
+    audit, quarantine = Table(spark, f"{output_dir}/audit"), Table(spark, f"{output_dir}/quarantine")
     with scratch_scope(spark):
-        audit.replace(hit_checks.audit_files(hit_files))
-    findings = audit.read()
-    unreadable = findings.where(findings.file_status.isin(*hits.UNREADABLE_STATUSES)).select("file_id", "file_status")
-    Table(spark, f"{output_dir}/quarantine").replace(hit_files.join(unreadable, "file_id"))
-    return findings
+        findings = materialize(hit_checks.inspect_entries(hit_files))
+        unreadable = findings.where(findings.file_status.isin(*hits.UNREADABLE_STATUSES))
+        side_by_side(
+            spark,
+            partial(audit.replace, hit_checks.total_findings(findings)),
+            partial(quarantine.replace, unreadable.select("file_id", "body", "file_status")),
+        )
+    return audit.read()
 
 
 def deduplicate(logs: DataFrame, output_dir: str) -> DataFrame:

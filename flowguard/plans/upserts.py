@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.times import utc_day
 from flowguard.operators.feedback import invalid_events, newest_verdicts, valid_events
+from flowguard.operators.joins import Lookup
 from flowguard.operators.voting import add_votes
 from flowguard.sources.scratch import materialize, scratch_scope
 from flowguard.sources.tables import KeyedTable, Table
@@ -24,15 +25,16 @@ def apply_verdicts(index: Table, events: DataFrame, set_aside: Table) -> DataFra
     are no verdict or that name no anomaly, with the ``reason``.
     """
     anomalies = index.read()
-    unmatched = valid_events(events).join(anomalies, "doc_id", "left_anti").distinct()
-    set_aside.replace(invalid_events(events).unionByName(unmatched.withColumn("reason", F.lit("unknown_document"))))
+    newest = newest_verdicts(events).selectExpr("doc_id", "user_feedback AS verdict", "feedback_timestamp AS given")
+    published = anomalies.selectExpr("doc_id", "batch_date", "feedback_timestamp", "true AS is_published")
+    verdicts = materialize(newest.join(published, "doc_id", "left"))
 
-    verdicts = newest_verdicts(events).selectExpr("doc_id", "user_feedback AS verdict", "feedback_timestamp AS given")
-    updates = materialize(
-        anomalies.join(verdicts, "doc_id")
-        .where("feedback_timestamp IS NULL OR feedback_timestamp < given")
-        .select("doc_id", "batch_date", "verdict", "given")
-    )
+    unknown = Lookup(verdicts.where("is_published IS NULL").select("doc_id"), ["doc_id"], is_stored=True)
+    unmatched = unknown.attach(valid_events(events), "left_semi").withColumn("reason", F.lit("unknown_document"))
+    set_aside.replace(invalid_events(events).unionByName(unmatched).distinct())
+
+    is_newer = "is_published AND (feedback_timestamp IS NULL OR feedback_timestamp < given)"
+    updates = verdicts.where(is_newer).select("doc_id", "batch_date", "verdict", "given")
     touched_dates = [row.batch_date for row in updates.select("batch_date").distinct().collect()]
     if touched_dates:
         touched = anomalies.where(F.col("batch_date").isin(touched_dates))

@@ -95,6 +95,36 @@ HORIZONTAL_PORT_SCANS_SQL = f"""
     GROUP BY source_ip, destination_port, burst HAVING targets >= 10"""
 
 
+def repeated_login_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of connections from one source to one login service, which may be password guessing."""
+    return detections.repeated_logins(read_table(spark, data_dir, "flow_logs"), allow_list_of(spark, data_dir))
+
+
+REPEATED_LOGIN_ATTEMPTS_SQL = f"""
+    WITH logins AS (FROM {_SQL_UNTRUSTED} WHERE destination_port IN {detections.LOGIN_PORTS})
+    SELECT source_ip, destination_ip, destination_port, min(ts) AS first_ts, max(ts) AS last_ts,
+           count(*) AS attempts, max(session_iflow_bytes) AS largest_bytes
+    FROM {_sql_bursts("logins", "source_ip, destination_ip, destination_port", 600)}
+    GROUP BY source_ip, destination_ip, destination_port, burst HAVING attempts >= 5"""
+
+
+def connection_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period and jitter of every recurring connection, to find hosts that call home on a timer."""
+    return detections.connection_rhythms(read_table(spark, data_dir, "flow_logs"), allow_list_of(spark, data_dir))
+
+
+CONNECTION_RHYTHMS_SQL = f"""
+    WITH connections AS (
+        SELECT source_ip, destination_ip, destination_port,
+               list_sort(list(DISTINCT epoch(date_trunc('minute', ts)) / 60)) AS minutes,
+               [minutes[i + 1] - minutes[i] FOR i IN range(1, len(minutes))] AS pauses
+        FROM {_SQL_UNTRUSTED} GROUP BY source_ip, destination_ip, destination_port)
+    SELECT source_ip, destination_ip, destination_port, len(minutes) AS active_minutes,
+           list_avg(pauses) AS period_minutes, list_stddev_pop(pauses) / period_minutes AS jitter,
+           jitter <= 0.2 AND period_minutes >= 2 AS is_periodic
+    FROM connections WHERE active_minutes >= 10"""
+
+
 def destination_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a destination gets far more connections than just before."""
     return detections.destination_spikes(read_table(spark, data_dir, "flow_logs"))

@@ -13,7 +13,8 @@ from flowguard.sources.scratch import new_folder
 
 def _sql_value(name: str) -> str:
     nested, literal = (f"json_extract(source, '$.{path}')" for path in (DOTTED_NAMES[name], f'"{DOTTED_NAMES[name]}"'))
-    return f"CASE WHEN json_type({nested}) <> 'NULL' THEN {nested} WHEN json_type({literal}) <> 'NULL' THEN {literal} END"
+    return f"""CASE WHEN json_type({nested}) <> 'NULL' THEN {nested}
+                    WHEN json_type({literal}) <> 'NULL' THEN {literal} END"""
 
 
 def _sql_typed(name: str) -> str:

@@ -121,6 +121,19 @@ LATE_LOG_BACKFILL_SQL = f"""
     WHERE ts IS NOT NULL GROUP BY ALL"""
 
 
+def import_margin_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents of each feed arrive too late for the import's margin, and for wider ones."""
+    return backfill.margin_losses(read_table(spark, data_dir, "flow_logs"))
+
+
+IMPORT_MARGIN_LOSSES_SQL = rf"""
+    SELECT regexp_replace(index_name, '-\d{{4}}\.\d\d\.\d\d$', '') AS feed, margin_seconds,
+           count(*) FILTER (ingested_at > ts + to_seconds(margin_seconds)) AS late_documents, count(*) AS documents,
+           late_documents / documents AS late_share
+    FROM (SELECT *, unnest([10, 60, 600, 3600]) AS margin_seconds FROM {SQL_DOCUMENTS} WHERE ts IS NOT NULL)
+    GROUP BY feed, margin_seconds"""
+
+
 def import_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each import job's next window and how many documents wait in it."""
     logs, tracking = read_table(spark, data_dir, "flow_logs"), read_table(spark, data_dir, "etl_tracking")

@@ -13,7 +13,7 @@ from flowguard.operators.cleaning import documents
 from flowguard.operators.encoding import NUMERIC_INPUTS, add_feature_vector
 from flowguard.operators.voting import PREDICTIONS, SCORES, add_votes, select_anomalies
 from flowguard.parallel import side_by_side
-from flowguard.plans import corpus, feedback_loop, preparation, promotion, scanning, training
+from flowguard.plans import corpus, feedback_loop, importing, preparation, promotion, scanning, training
 from flowguard.plans.detection_run import DetectionRun
 from flowguard.queries.common import CLOCK, allow_list_of, tracking_of
 from flowguard.queries.review import ANOMALY_INDEX_FILE
@@ -83,12 +83,13 @@ def isolation_scores_saved_forest(spark: SparkSession, data_dir: str) -> DataFra
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a linear model on the standardized numeric features."""
-    return linear.logistic_weights(corpus.engineer_corpus(read_table(spark, data_dir, "labelled_flows")), NUMERIC_INPUTS)
+    engineered, _ = corpus.engineer_corpus(read_table(spark, data_dir, "labelled_flows"))
+    return linear.logistic_weights(engineered, NUMERIC_INPUTS)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled flows on their two principal components; the axes are saved too."""
-    engineered = corpus.engineer_corpus(read_table(spark, data_dir, "labelled_flows"))
+    engineered, _ = corpus.engineer_corpus(read_table(spark, data_dir, "labelled_flows"))
     projected, axes = linear.principal_components(engineered, "flow_id", NUMERIC_INPUTS)
     Table(spark, new_folder(spark, "principal-axes")).replace(axes)
     return projected
@@ -110,6 +111,18 @@ def batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.evaluated(spark).select(*flow, *opinions, "is_listed", "is_anomaly")
 
 
+def scan_time_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the validation data set and scan it, to see what the deployed models flag in each fixed block."""
+    work_dir, logs = new_folder(spark, "block-scan"), read_table(spark, data_dir, "flow_logs")
+    blocks_dir, output_dir = f"{work_dir}/blocks", f"{work_dir}/scans"
+    importing.import_time_blocks(logs, read_table(spark, data_dir, "time_blocks"), blocks_dir)
+    model_dir, allow_list = _deploy_initial_models(spark, data_dir).root, allow_list_of(spark, data_dir)
+    scan = scanning.scan_time_blocks(spark, blocks_dir, model_dir, output_dir, allow_list, CLOCK)
+    members = importing.read_time_blocks(spark, blocks_dir).select("block_id", "doc_id")
+    opinion = ("votes", "model_score", "is_listed", "is_anomaly")
+    return members.join(scan.evaluated(spark), "doc_id").select("block_id", "doc_id", "ts", *opinion)
+
+
 def detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled run, stopped after its import and restarted; returns the evaluated index."""
     work_dir = new_folder(spark, "detection")

@@ -15,7 +15,7 @@ from flowguard.queries.common import (
     sql_numeric_values,
     sql_utc_day,
 )
-from flowguard.schemas import LOGGED_FIELDS, NUMERIC_FIELDS
+from flowguard.schemas import LOGGED_FIELDS, NUMERIC_FIELDS, TEXT_FIELDS
 from flowguard.sources.inputs import read_table
 from flowguard.sources.scratch import new_folder
 
@@ -99,6 +99,29 @@ DISTRIBUTION_GAP_SQL = f"""
     FROM shares GROUP BY ALL HAVING corpus_values > 0"""
 
 
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each text field of each day's logs is from the training corpus, and how much of it is new."""
+    return distributions.daily_category_shift(*_corpus_and_logs(spark, data_dir), TEXT_FIELDS)
+
+
+CATEGORY_DRIFT_SQL = f"""
+    WITH logs AS (
+        SELECT {sql_utc_day("ts")} AS log_day, column_name, value
+        FROM flow_logs UNPIVOT (value FOR column_name IN {TEXT_FIELDS}) WHERE ts IS NOT NULL),
+    corpus AS (
+        SELECT log_day, column_name, value FROM (FROM labelled_flows UNPIVOT (value FOR column_name IN {TEXT_FIELDS}))
+        JOIN (SELECT DISTINCT log_day, column_name FROM logs) USING (column_name)),
+    counts AS (
+        SELECT log_day, column_name, count(*) FILTER (is_live) AS live, count(*) FILTER (NOT is_live) AS trained
+        FROM (SELECT *, true AS is_live FROM logs UNION ALL SELECT *, false FROM corpus)
+        GROUP BY log_day, column_name, value)
+    SELECT log_day, column_name, CAST(sum(live) AS BIGINT) AS log_values, count(*) FILTER (live > 0) AS distinct_values,
+           sum(IF(trained = 0, live, 0)) / sum(live) AS unseen_share, IF(sum(trained) = 0, 1, sum(gap) / 2) AS distance
+    FROM (SELECT *, abs(live / sum(live) OVER whole - trained / sum(trained) OVER whole) AS gap
+          FROM counts WINDOW whole AS (PARTITION BY log_day, column_name))
+    GROUP BY log_day, column_name"""
+
+
 def top_ports_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent destination ports, sources and destinations, and whether they are allow-listed."""
     return traffic.top_values(read_table(spark, data_dir, "flow_logs"), read_table(spark, data_dir, "allow_list"))

@@ -53,6 +53,7 @@ CRITICAL_FIELDS = (
     "session_iflow_pkts",
 )
 
+TEXT_FIELDS = tuple(name for name, kind in FLOW_TYPES.items() if kind == "string")
 NUMERIC_FIELDS = (
     "source_port",
     "destination_port",

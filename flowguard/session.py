@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The library also runs on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,45 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression is most of the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and graph passes repeat their plans. With these two, they reuse the generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+SINGLE_MACHINE_SETTINGS = {
+    # Short tasks would spend much of their time zeroing buffers of the default sizes.
+    "spark.buffer.pageSize": "4m",
+    "spark.broadcast.blockSize": "512k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    # On a local disk, the default manager starts several processes for each file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("flowguard")
+    builder = SparkSession.builder.appName("flowguard").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=SINGLE_MACHINE_SETTINGS if is_single_machine(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_single_machine(master: str) -> bool:
+    """Whether this master runs all tasks in one process."""
+    return master.partition("[")[0] == "local"
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, use these values for the settings that the session has not chosen itself."""
+    chosen = spark.conf.getAll
+    unset = [name for name in defaults if name not in chosen]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -49,12 +49,18 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. Readers see all of it or nothing, and an existing file is an error."""
-    file_system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    reveal(spark, draft, path)
+
+
+def reveal(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final path, where nothing may exist yet."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flowguard.errors import FlowGuardError
+from flowguard.session import is_single_machine
 from flowguard.sources import files
 from flowguard.sources.frames import write_measured
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(context.master):
         raise FlowGuardError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="flowguard-"))
     return context.getCheckpointDir()
@@ -69,3 +70,12 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     path = new_table_path(spark)
     measured = write_measured(frame, lambda observed: observed.write.parquet(path), measures)
     return spark.read.schema(frame.schema).parquet(path), measured
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, but the rows keep their partitions and their order."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()

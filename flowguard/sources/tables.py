@@ -14,6 +14,7 @@ from flowguard.sources.commits import FOLDER_COLUMN, Commit, CommitLog
 from flowguard.sources.frames import as_struct, local_frame, write_measured
 
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "replace_partitions"
+_UPSERTS_BEFORE_COMPACTION = 16
 
 
 class Table:
@@ -159,21 +160,19 @@ class Table:
 class KeyedTable(Table):
     """A table with one current row per key.
 
-    An upsert writes only the rows that changed, and reading picks each key's newest row. Call ``compact``
-    now and then to fold the upserts into one copy.
+    An upsert writes only the rows that changed, and reading picks each key's newest row. Once many upserts
+    together are as large as the copy before them, they are folded into one, so a row is rewritten only rarely.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str | None = None):
         super().__init__(spark, root, schema=schema)
         self.keys = list(keys)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose keys occur in that frame."""
+    def read(self, matching: DataFrame | None = None, columns: Sequence[str] = ()) -> DataFrame:
+        """The current rows, or only those whose keys occur in ``matching``; only ``columns`` are read, if given."""
         folders = self.live_folders()
         versions = self._scan(folders)
-        columns = versions.columns[:-1]
+        columns = columns or versions.columns[:-1]
         if matching is not None:
             versions = versions.join(matching.select(*self.keys), self.keys, "left_semi")
         if len(folders) <= 1:
@@ -181,6 +180,14 @@ class KeyedTable(Table):
         newest = F.max_by(F.struct(*columns), FOLDER_COLUMN)
         return versions.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
 
+    def row_count(self) -> int:
+        """The number of keys."""
+        return self.read(columns=self.keys).count()
+
     def upsert(self, rows: DataFrame, name: str | None = None) -> Commit:
         """Insert or replace rows by key; keys must be unique among the rows."""
-        return self.append(rows, name)
+        commit = self.append(rows, name)
+        sizes = [live.info["rows"] for live, _ in self._live()]
+        if len(sizes) > _UPSERTS_BEFORE_COMPACTION and sum(sizes[:-1]) >= sizes[-1]:
+            self.compact()
+        return commit

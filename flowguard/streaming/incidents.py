@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowguard.clock import micros_in
-from flowguard.operators.allow_list import AllowList
+from flowguard.operators.allow_list import LISTED_FIELDS, AllowList
 from flowguard.operators.voting import is_voted
 from flowguard.schemas import TABLE_SCHEMAS
 from flowguard.sources.scratch import materialize
@@ -23,6 +23,8 @@ class IncidentAlertStream(StreamJob):
     instead. They leave it when the stream has moved more than ``gap`` past their last scan.
     """
 
+    source_schema = TABLE_SCHEMAS["scored_flows"]
+
     def __init__(
         self, spark: SparkSession, folders: StreamFolders, allow_list: AllowList, gap: timedelta = timedelta(hours=2)
     ):
@@ -32,9 +34,8 @@ class IncidentAlertStream(StreamJob):
         self.alerts = KeyedTable(spark, f"{folders.output}/alerts", ["source_ip", "first_scan"], _ALERT_SCHEMA)
         self.open_alerts = Table(spark, f"{folders.checkpoint}/open-alerts", schema=_ALERT_SCHEMA)
 
-    def stream(self) -> DataFrame:
-        voted = self.read_source(TABLE_SCHEMAS["scored_flows"]).where(is_voted())
-        records = voted.select("doc_id", "scan_time", "source_ip", "destination_ip", "destination_port")
+    def stream(self, source: DataFrame) -> DataFrame:
+        records = source.where(is_voted()).select("doc_id", "scan_time", *LISTED_FIELDS)
         # The delay keeps the current scan's records in the state, since a scan may span micro-batches.
         return records.withWatermark("scan_time", "1 second").dropDuplicates(["doc_id", "scan_time"])
 

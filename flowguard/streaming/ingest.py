@@ -24,14 +24,16 @@ class LogIngestStream(StreamJob):
     stream keeps none: copies share their ``ingested_at``, so it looks them up in the few commits of that time.
     """
 
-    def __init__(self, spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None):
-        super().__init__(spark, folders, files_per_batch)
+    source_schema = TABLE_SCHEMAS["flow_logs"]
+
+    def __init__(self, spark: SparkSession, folders: StreamFolders):
+        super().__init__(spark, folders)
         self.store = document_store(spark, f"{folders.output}/store")
         schema = f"{TABLE_SCHEMAS['flow_logs']}, route string"
         self.set_aside = Table(spark, f"{folders.output}/set-aside", partition_by=["route"], schema=schema)
 
-    def stream(self) -> DataFrame:
-        return self.read_source(TABLE_SCHEMAS["flow_logs"]).withColumn("route", arrival_route())
+    def stream(self, source: DataFrame) -> DataFrame:
+        return source.withColumn("route", arrival_route())
 
     def measures(self) -> dict[str, Column]:
         arrival = F.unix_micros("ingested_at")
@@ -44,10 +46,11 @@ class LogIngestStream(StreamJob):
             self.store: with_event_day(documents(batch.rows.where(on_time).drop("route"))),
             self.set_aside: documents(batch.rows.where(~on_time)),
         }
-        side_by_side(
-            self.spark,
-            *(partial(table.insert_missing, rows, ["doc_id"], "ingested_at", batch.name, span) for table, rows in loads.items()),
+        inserts = (
+            partial(table.insert_missing, rows, ["doc_id"], "ingested_at", batch.name, span)
+            for table, rows in loads.items()
         )
+        side_by_side(self.spark, *inserts)
 
     def routed_documents(self) -> DataFrame:
         """Every ingested document with its ``route``."""
@@ -58,16 +61,22 @@ class LogIngestStream(StreamJob):
 class HitFileStream(StreamJob):
     """Keeps in ``flows`` each document's first hit by file and position, in whatever order the files land."""
 
-    def __init__(self, spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None):
-        super().__init__(spark, folders, files_per_batch)
+    source_schema = "value string"
+    source_format = "text"
+
+    def __init__(self, spark: SparkSession, folders: StreamFolders):
+        super().__init__(spark, folders)
         fields = ", ".join(f"{name} {kind}" for name, kind in LOGGED_TYPES.items())
         schema = f"file_id bigint, hit_position int, doc_id string, index_name string, {fields}"
         self.flows = KeyedTable(spark, f"{folders.output}/flows", ["doc_id"], schema)
         schema = f"{TABLE_SCHEMAS['hit_files']}, file_status string"
         self.unreadable = Table(spark, f"{folders.output}/unreadable", schema=schema)
 
-    def stream(self) -> DataFrame:
-        return hits.number_files(self.read_source("value string", "text", **hits.WHOLE_FILE_OPTIONS))
+    def source_options(self) -> dict[str, str]:
+        return hits.WHOLE_FILE_OPTIONS
+
+    def stream(self, source: DataFrame) -> DataFrame:
+        return hits.number_files(source)
 
     def write(self, batch: MicroBatch) -> None:
         set_aside = partial(self.unreadable.append, hits.unreadable_files(batch.rows), batch.name)
@@ -75,7 +84,8 @@ class HitFileStream(StreamJob):
 
     def _upsert_hits(self, batch: MicroBatch) -> None:
         landed = materialize(hits.first_hits(hits.flatten_hits(batch.rows)))
-        stored = self.flows.read(matching=landed).selectExpr("doc_id", "struct(file_id, hit_position) AS stored_place")
+        places = self.flows.read(matching=landed, columns=["doc_id", "file_id", "hit_position"])
+        stored = places.selectExpr("doc_id", "struct(file_id, hit_position) AS stored_place")
         earlier = landed.join(stored, "doc_id", "left").where(
             "stored_place IS NULL OR struct(file_id, hit_position) < stored_place"
         )

@@ -7,9 +7,19 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from flowguard.session import default_settings
 from flowguard.sources.frames import write_measured
 from flowguard.sources.scratch import new_table_path, scratch_scope
 
+# State is kept on the executors' disks and checkpointed as a log of changes, so it may outgrow their memory.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamFolders:
@@ -37,16 +47,17 @@ class MicroBatch:
 class StreamJob(ABC):
     """A stream whose micro-batches are committed under their names, so each takes effect exactly once."""
 
+    source_schema: str
+    source_format = "parquet"
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, folders: StreamFolders):
         self.spark = spark
         self.folders = folders
-        self._read_options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """The streaming transformation."""
+    def stream(self, source: DataFrame) -> DataFrame:
+        """The streaming transformation of the watched folder's rows."""
 
     @abstractmethod
     def write(self, batch: MicroBatch) -> None:
@@ -56,22 +67,33 @@ class StreamJob(ABC):
         """Aggregates of a micro-batch that ``write`` needs."""
         return {}
 
-    def read_source(self, schema: str, file_format: str = "parquet", **options: str) -> DataFrame:
-        """The watched folder as a stream with a declared schema."""
-        return self.spark.readStream.load(self.folders.source, file_format, schema, **options, **self._read_options)
+    def source_options(self) -> dict[str, str]:
+        """How to read the watched folder."""
+        return {"recursiveFileLookup": "true"}
+
+    def run(self, interval: str | None = None, files_per_batch: int | None = None) -> None:
+        """Process the files that have arrived and stop; with an ``interval``, keep looking for more.
 
-    def run(self, interval: str | None = None) -> None:
-        """Process the files that have arrived and stop; with an ``interval``, keep looking for more."""
+        ``files_per_batch`` works off a backlog in steps, taking the files in the order in which they were written.
+        """
+        options = self.source_options() | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
-            self.stream()
-            .writeStream.foreachBatch(lambda rows, number: self._store_and_write(rows, f"batch-{number}"))
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folders.checkpoint}/stream")
-            .trigger(**trigger)
-            .start()
-        )
-        query.awaitTermination()
+        with default_settings(self.spark, _STATE_SETTINGS | self._task_settings()):
+            source = self.spark.readStream.load(self.folders.source, self.source_format, self.source_schema, **options)
+            query = (
+                self.stream(source)
+                .writeStream.foreachBatch(lambda rows, number: self._store_and_write(rows, f"batch-{number}"))
+                .outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.folders.checkpoint}/stream")
+                .trigger(**trigger)
+                .start()
+            )
+            query.awaitTermination()
+
+    def _task_settings(self) -> dict[str, str]:
+        """A task per core for state and for listing files; Spark's own defaults ignore the size of the cluster."""
+        names = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+        return dict.fromkeys(names, str(self.spark.sparkContext.defaultParallelism))
 
     def _store_and_write(self, rows: DataFrame, name: str) -> None:
         # Storing the batch runs the stateful operators once, and lets the batch code that follows use

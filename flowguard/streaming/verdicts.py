@@ -3,38 +3,50 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowguard.operators.feedback import invalid_events, merge_verdict_states, verdict_states
+from flowguard.functions.verdicts import is_confirmed, is_false_alarm
+from flowguard.operators.feedback import invalid_reason, newest_events
 from flowguard.parallel import side_by_side
 from flowguard.schemas import TABLE_SCHEMAS
+from flowguard.sources.frames import as_struct
 from flowguard.sources.tables import KeyedTable
 from flowguard.streaming.jobs import MicroBatch, StreamFolders, StreamJob
 
-_STATE_SCHEMA = """doc_id string, feedback_id bigint, user_feedback string, feedback_timestamp timestamp,
+_VERDICT_SCHEMA = """doc_id string, feedback_id bigint, user_feedback string, feedback_timestamp timestamp,
     first_verdict_at timestamp, label int, was_disputed boolean"""
+_INVALID_SCHEMA = f"{TABLE_SCHEMAS['feedback_events']}, reason string"
 
 
 class VerdictStream(StreamJob):
     """Upserts ``verdicts`` by document, and keeps the events that are no verdict in ``invalid``.
 
-    No event is ever too late, so a document's state can never expire. It therefore lives in the verdict table
-    itself and not a second time in a state store that could only grow.
+    No event is ever too late, so the state has one small row per judged document and never expires. In return a
+    micro-batch touches only its own documents, however large the verdict table has grown.
     """
 
-    def __init__(self, spark: SparkSession, folders: StreamFolders, files_per_batch: int | None = None):
-        super().__init__(spark, folders, files_per_batch)
-        self.verdicts = KeyedTable(spark, f"{folders.output}/verdicts", ["doc_id"], _STATE_SCHEMA)
-        schema = f"{TABLE_SCHEMAS['feedback_events']}, reason string"
-        self.invalid = KeyedTable(spark, f"{folders.output}/invalid", ["feedback_id"], schema)
-
-    def stream(self) -> DataFrame:
-        return self.read_source(TABLE_SCHEMAS["feedback_events"])
+    source_schema = TABLE_SCHEMAS["feedback_events"]
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folders: StreamFolders):
+        super().__init__(spark, folders)
+        self.verdicts = KeyedTable(spark, f"{folders.output}/verdicts", ["doc_id"], _VERDICT_SCHEMA)
+        self.invalid = KeyedTable(spark, f"{folders.output}/invalid", ["feedback_id"], _INVALID_SCHEMA)
+
+    def stream(self, source: DataFrame) -> DataFrame:
+        # A document's verdicts share one row, while each invalid event passes through in a row of its own.
+        invalid_id = F.expr("IF(reason IS NULL, NULL, feedback_id) AS invalid_id")
+        return newest_events(
+            source.withColumn("reason", invalid_reason()).groupBy("doc_id", "reason", invalid_id),
+            F.min("feedback_timestamp").alias("first_verdict_at"),
+            (F.bool_or(is_confirmed()) & F.bool_or(is_false_alarm())).alias("was_disputed"),
+        )
 
     def write(self, batch: MicroBatch) -> None:
-        arrived = verdict_states(batch.rows)
-        stored = self.verdicts.read(matching=arrived.select("doc_id").distinct())
+        verdicts = batch.rows.where("reason IS NULL").to(as_struct(_VERDICT_SCHEMA))
+        invalid = batch.rows.where("reason IS NOT NULL").to(as_struct(_INVALID_SCHEMA))
         side_by_side(
             self.spark,
-            partial(self.invalid.upsert, invalid_events(batch.rows), batch.name),
-            partial(self.verdicts.upsert, merge_verdict_states(arrived.unionByName(stored)), batch.name),
+            partial(self.invalid.upsert, invalid, batch.name),
+            partial(self.verdicts.upsert, verdicts, batch.name),
         )

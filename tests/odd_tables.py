@@ -23,7 +23,8 @@ _INDEXES = ["logs-router", "logs-router", "logs-wifi/é %41", "logs-", "Logs-rou
 _DELAYS = [0, 1, 1, 1, 1, 2, 5, 10, 10.000001, -0.000001, 6 * _HOUR]
 _MOMENTS = [-35.9 * _HOUR, -_DAY, -12 * _HOUR - 60, 0, 0, 900, _DAY, 36 * _HOUR - 70]
 _OFFSETS = [0, 0, 0.000001, 0.9995, 30, 59.999999, 60, 120, 180.000001, 300]
-_LOOSE_NUMBERS = ["443", "-7", "007", " 5", "+5", "7.25", "7.", "1e3", "", 12.5, 443.0, True, False, 2**31, [1], {"a": 1}]
+_NUMBER_TEXTS = ["443", "-7", "007", " 5", "+5", "7.25", "7.", "1e3", ""]
+_LOOSE_NUMBERS = [*_NUMBER_TEXTS, 12.5, 443.0, True, False, 2**31, [1], {"a": 1}]
 _LOOSE_TIMES = [
     "2025-06-03T14:00:00.123456789+02:00",
     "2025-06-03T08:30:00.9999-03:30",
@@ -45,7 +46,7 @@ def write_odd_tables(folder: Path) -> str:
     anomalies = _anomalies(random)
     return write_tables(
         folder,
-        flow_logs=logs,
+        flow_logs=logs + _recurring_flows(),
         hit_files=_hit_files(random),
         labelled_flows=[{**_labelled_flow(random, number), "flow_id": number} for number in range(500)],
         scored_flows=_scored_flows(random),
@@ -95,10 +96,18 @@ def _logs(random: Random) -> list[dict]:
     return rows
 
 
+def _recurring_flows() -> list[dict]:
+    """Logins exactly ten minutes apart and then a little more, and a connection that is active every minute."""
+    logins = [flow(f"l{step}", ts=at(5 * _HOUR + 600 * step), destination_port=22) for step in range(11)]
+    logins.append(flow("l-after-pause", ts=logins[-1]["ts"] + timedelta(seconds=600.000001), destination_port=22))
+    return logins * 2 + [flow(f"b{step}", ts=at(8 * _HOUR + 60 * step), destination_port=81) for step in range(10)]
+
+
 def _attack(random: Random, doc_id: str) -> dict:
+    """A long flow to a high port. Attacks are spread so thinly that in no table their pace gives them away."""
     return flow(
         doc_id,
-        ts=at(random.randrange(5) * _HOUR + random.random()),
+        ts=at(random.uniform(0, _HOUR)),
         source_ip="10.0.2.66",
         destination_port=random.randrange(20_000, 21_000),
         flow_duration=random.randrange(5_000, 6_000),

@@ -6,6 +6,7 @@ import pytest
 
 from flowguard.cli import main
 from flowguard.plans.feedback_loop import latest_feedback
+from flowguard.plans.scanning import latest_scan
 from flowguard.sources.tables import Table
 from tests.rows import at, values, write_tables
 
@@ -31,7 +32,14 @@ def test_from_hit_files_to_exported_verdicts(spark, run, model_dir, tmp_path):
     assert values(exported, "doc_id", "user_feedback") == [(reported[0], "incorrect")]
 
 
-@pytest.mark.parametrize("name", ["import-logs", "import-blocks", "prepare-corpus", "promote"])
+@pytest.mark.parametrize("source", ["logs", "blocks"])
+def test_a_scan_takes_what_an_import_saved(spark, run, model_dir, tmp_path, source):
+    shutil.copytree(model_dir, tmp_path / "registry")
+    assert [run("scan", "--source", source), run(f"import-{source}"), run("scan", "--source", source)] == [1, 0, 0]
+    assert latest_scan(spark, f"{tmp_path}/scans").final > 0
+
+
+@pytest.mark.parametrize("name", ["import-logs", "import-blocks", "synthesize", "prepare-corpus", "promote"])
 def test_commands_that_need_no_earlier_one(run, name):
     assert run(name) == 0
 

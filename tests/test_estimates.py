@@ -62,7 +62,8 @@ def test_a_small_input_is_its_own_sample(spark, odd_dir):
 def test_neither_copies_nor_layout_change_the_sample(spark):
     keys = spark.range(2_000)
     flooded = keys.union(spark.range(50_000).select(F.lit(7))).repartition(5)
-    assert values(sampling.uniform_sample(flooded, "id", 100), "id") == values(sampling.uniform_sample(keys, "id", 100), "id")
+    without_copies = values(sampling.uniform_sample(keys, "id", 100), "id")
+    assert values(sampling.uniform_sample(flooded, "id", 100), "id") == without_copies
 
 
 def test_the_split_holds_out_a_fifth_of_each_label(spark, odd_dir):

@@ -123,13 +123,11 @@ def test_draws_follow_their_distributions(spark):
     first, second = uniform("id", seed="a"), uniform("id", seed="b")
     drawn = dicts(
         spark.range(20_000).select(
-            draws.weighted_choice(first, {"rare": 1, "never": 0, "common": 3}).alias("choice"),
             draws.integer_between(first, 5, 7).alias("integer"),
             draws.log_normal(first, second, 2.0, 0.5).alias("size"),
         )
     )
-    assert Counter(row["choice"] for row in drawn) == pytest.approx({"rare": 5_000, "common": 15_000}, abs=300)
-    assert {row["integer"] for row in drawn} == {5, 6, 7}
+    assert Counter(row["integer"] for row in drawn) == pytest.approx(dict.fromkeys([5, 6, 7], 20_000 / 3), abs=300)
     deviations = [math.log(row["size"]) - 2.0 for row in drawn]
     assert sum(deviations) / len(drawn) == pytest.approx(0, abs=0.02)
     assert math.hypot(*deviations) / math.sqrt(len(drawn)) == pytest.approx(0.5, abs=0.02)

@@ -26,7 +26,8 @@ def reach_by_brute_force(steps, origins):
             if arrival.get(source, float("inf")) <= second < arrival.get(destination, float("inf")):
                 arrival[destination] = second
     direct = {(destination, second) for source, destination, second in steps if source in origins}
-    return sorted((host, at(second), (host, second) in direct) for host, second in arrival.items() if host not in origins)
+    reached = {host: second for host, second in arrival.items() if host not in origins}
+    return sorted((host, at(second), (host, second) in direct) for host, second in reached.items())
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -1,7 +1,7 @@
 """The forest's structure and scores, against a plain walk through its nodes."""
 
 import math
-from statistics import mean
+from statistics import mean, stdev
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from flowguard.sources.frames import local_frame
 from tests import brute_force
 from tests.rows import dicts, stored_rows, values
 
-PLANE = ForestSettings(trees=20, sample_size=64, feature_names=("x", "y"))
+PLANE = ForestSettings(feature_names=("x", "y"))
 
 
 def unfinished_path(rows):
@@ -70,7 +70,8 @@ def test_the_saved_forest_keeps_the_cutoff_of_the_corpus(spark, odd_dir):
 
 
 def test_labelled_attacks_of_the_sample_score_lower(spark, sample_dir):
-    means = dict(learning.isolation_scores_saved_forest(spark, sample_dir).groupBy("label").avg("isoforest_score").collect())
+    scored = learning.isolation_scores_saved_forest(spark, sample_dir)
+    means = dict(scored.groupBy("label").avg("isoforest_score").collect())
     assert means[1] < means[0]
 
 
@@ -85,6 +86,15 @@ def test_far_points_are_the_outliers_in_any_layout(spark, tmp_path):
     assert IsolationForest.load(spark, str(tmp_path)) == forest
 
 
+def test_each_tree_draws_its_own_uniform_sample(spark):
+    rows, share = 200_000, 0.25
+    matrix = spark.range(rows).selectExpr("id", f"array(double(id >= {rows * share}), 0D) AS features")
+    from_first_part = [node.sample_count for node in fit_forest(matrix, "id", PLANE).nodes if node.node_id == 2]
+    assert len(from_first_part) == PLANE.trees
+    assert mean(from_first_part) == pytest.approx(256 * share, abs=3)
+    assert stdev(from_first_part) == pytest.approx(math.sqrt(256 * share * (1 - share)), rel=0.25)
+
+
 @pytest.mark.parametrize("rows", [0, 1, 5])
 def test_equal_rows_are_never_outliers(spark, rows):
     forest, scored = fit_and_score(points(spark, [[1.0, 2.0]] * rows), "id", PLANE)

@@ -77,7 +77,8 @@ def test_training_on_both_origins_serves_both(spark, request, data):
 def test_rescoring_keeps_the_attacks_and_clears_the_rest(spark, odd_dir):
     found = by_id(dicts(learning.rescore_open_anomalies(spark, odd_dir)))
     unjudged = by_id([row for row in stored_rows(odd_dir, "anomaly_docs") if row["user_feedback"] not in VERDICTS])
-    assert {key: row["old_score"] for key, row in found.items()} == {key: row["model_score"] for key, row in unjudged.items()}
+    stored_scores = {key: row["model_score"] for key, row in unjudged.items()}
+    assert {key: row["old_score"] for key, row in found.items()} == stored_scores
     assert f1_score([(is_attack(row), found[key]["still_anomalous"]) for key, row in unjudged.items()]) > 0.9
 
 
@@ -94,11 +95,20 @@ def test_the_batch_scan_scores_each_complete_first_hit(spark, odd_dir):
         assert row["is_anomaly"] == (sum(row[f"{voter}_pred"] for voter in VOTERS) >= 2 and not row["is_listed"])
 
 
+def test_the_block_scan_scores_each_complete_document_under_each_of_its_blocks(spark, odd_dir):
+    documents = by_id(distinct_documents(stored_rows(odd_dir, "flow_logs")))
+    members = run_sql(odd_dir, imports.IMPORT_TIME_BLOCKS_SQL).to_pylist()
+    expected = [(row["block_id"], row["doc_id"]) for row in members if is_complete(documents[row["doc_id"]])]
+    found = dicts(learning.scan_time_blocks(spark, odd_dir))
+    assert sorted((row["block_id"], row["doc_id"]) for row in found) == sorted(expected)
+    assert f1_score([(is_attack(documents[row["doc_id"]]), row["is_anomaly"]) for row in found]) > 0.9
+
+
 def test_the_detection_run_publishes_what_the_import_fetched(spark, odd_dir):
     documents = by_id(distinct_documents(stored_rows(odd_dir, "flow_logs")))
     fetched = [documents[key] for key in run_sql(odd_dir, imports.IMPORT_NEW_LOGS_SQL)["doc_id"].to_pylist()]
-    ports = range(65536)
-    expected = [row for row in fetched if is_complete(row) and row["source_port"] in ports and row["destination_port"] in ports]
+    ports = set(range(65536))
+    expected = [row for row in fetched if is_complete(row) and {row["source_port"], row["destination_port"]} <= ports]
     found = by_id(dicts(learning.detection_run(spark, odd_dir)))
     assert set(found) == set(by_id(expected))
     assert all(row["is_anomaly"] == (row["votes"] >= 2 and not row["is_listed"]) for row in found.values())
@@ -131,7 +141,7 @@ def test_the_feedback_loop_applies_the_promotion_rule(spark, odd_dir):
     rows = dicts(learning.feedback_loop_run(spark, odd_dir))
     assert len(by_id(rows, "model_name")) == 3
     for row in rows:
-        gains = {metric: row[f"candidate_{metric}"] - row[f"deployed_{metric}"] for metric in ("precision", "recall", "f1")}
+        gains = {rate: row[f"candidate_{rate}"] - row[f"deployed_{rate}"] for rate in ("precision", "recall", "f1")}
         assert 0 < row["validation_rows"] < row["usable_rows"] == sum(map(is_usable, exported))
         assert row["promoted"] == (gains["f1"] > 0 and min(gains.values()) >= 0)
         assert row["serving_version"] == ("20250605_00h" if row["promoted"] else "initial")

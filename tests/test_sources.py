@@ -24,7 +24,8 @@ def test_records_and_hit_lines_survive_writing_and_reading(spark, odd_dir, tmp_p
 
 
 def test_hits_are_written_with_an_envelope_and_dotted_names(spark):
-    hit = json.loads(records.to_hits(frame(spark, "flow_logs", [flow("a")])).selectExpr("to_json(struct(*))").first()[0])
+    written = records.to_hits(frame(spark, "flow_logs", [flow("a")]))
+    hit = json.loads(written.selectExpr("to_json(struct(*))").first()[0])
     assert (hit["_id"], hit["_index"]) == ("a", "logs-router")
     assert hit["_source"]["@timestamp"] == "2025-06-03T12:00:00.000000Z"
     assert hit["_source"]["fleet.action.type"] == "IDLE"
@@ -69,7 +70,8 @@ def test_unreadable_files_are_set_aside_with_their_text(spark, tmp_path):
     preparation.flatten_hit_files(bodies, str(tmp_path))
     preparation.audit_hit_files(bodies, str(tmp_path))
     for name in ("unreadable", "quarantine"):
-        assert dicts(Table(spark, f"{tmp_path}/{name}").read()) == [{"file_id": 2, "body": "[{", "file_status": "corrupt"}]
+        set_aside = Table(spark, f"{tmp_path}/{name}").read()
+        assert dicts(set_aside) == [{"file_id": 2, "body": "[{", "file_status": "corrupt"}]
 
 
 def test_the_archive_keeps_everything_and_range_reads_prune_it(spark, odd_dir, tmp_path, capsys):

@@ -17,9 +17,11 @@ STATEMENTS = {
 # The queries that join or sum differently once their inputs are large.
 SIZE_DEPENDENT = [
     "anomaly_host_groups",
+    "category_drift",
     "denied_zone_flows",
     "distribution_gap",
     "feature_matrix",
+    "feedback_upsert",
     "horizontal_port_scans",
     "import_backlog",
     "import_time_blocks",

@@ -1,6 +1,7 @@
 """Streams give the batch answer across batch boundaries, and after a stop in the middle of a write."""
 
 import json
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from flowguard.plans.alerting import AlertTable
 from flowguard.plans.publishing import publishable
 from flowguard.sources.commits import CommitLog
 from flowguard.sources.inputs import read_table
+from flowguard.streaming import replay
 from flowguard.streaming.incidents import IncidentAlertStream
 from flowguard.streaming.ingest import HitFileStream, LogIngestStream
 from flowguard.streaming.jobs import StreamFolders
@@ -74,7 +76,33 @@ def test_a_flood_is_reported_once_for_each_window_that_holds_it(spark, folders):
     deliver(job, [flow("a"), flow("b", ts=at(120), source_ip="other"), flow("c", ts=at(200), source_ip=None)] * 2)
     assert values(job.floods.read(), "window_start") == [at(-120)]
     job.finish()
-    assert values(job.floods.read(), "window_start", "sources", "flows") == [(at(-120), 2, 2), (at(-60), 2, 3), (NOON, 2, 3)]
+    windows = [(at(-120), 2, 2), (at(-60), 2, 3), (NOON, 2, 3)]
+    assert values(job.floods.read(), "window_start", "sources", "flows") == windows
+
+
+def test_a_large_table_is_replayed_in_order_in_bounded_deliveries(spark, folders, monkeypatch):
+    monkeypatch.setattr(replay, "_ROWS_PER_CORE", 10 / spark.sparkContext.defaultParallelism)
+    job = LogIngestStream(spark, folders)
+    replay.replay(job, frame(spark, "flow_logs", [flow(f"d{n}", ts=at(-n)) for n in range(115)]), "ingested_at")
+    loads = [commit.info for commit in job.store.log.commits()]
+    assert len(loads) == 12 and sum(load["rows"] for load in loads) == 115
+    assert all(earlier["latest"] < later["earliest"] for earlier, later in pairwise(loads))
+
+
+def test_an_empty_feed_gives_an_empty_table(spark, folders):
+    job = MinuteFeatureStream(spark, folders)
+    replay.replay(job, frame(spark, "flow_logs", []), "ingested_at")
+    job.finish()
+    assert job.features.read().count() == 0
+
+
+def test_a_backlog_is_worked_off_in_steps_and_leaves_the_settings_alone(spark, folders):
+    for name in "aba":
+        frame(spark, "flow_logs", [flow(name)]).coalesce(1).write.mode("append").parquet(folders.source)
+    job, settings = LogIngestStream(spark, folders), spark.conf.getAll
+    job.run(files_per_batch=1)
+    assert [commit.info["rows"] for commit in job.store.log.commits()] == [1, 1, 0]
+    assert spark.conf.getAll == settings
 
 
 def test_ingestion_drops_copies_however_late_they_come(spark, folders):

@@ -9,16 +9,18 @@ from flowguard.operators import detections, zones
 from flowguard.operators.allow_list import AllowList
 from flowguard.operators.synthesis import ATTACKS, NORMAL, TrafficProfile, synthesize_corpus
 from flowguard.queries.features import synthesize_labelled_corpus
+from flowguard.schemas import FLOW_FIELDS
 from flowguard.sources.inputs import read_table
 from flowguard.sources.scratch import materialize
-from tests.brute_force import is_complete
+from tests.brute_force import distinct_documents
 from tests.comparison import assert_same_rows
 from tests.rows import dicts, frame, stored_rows, values
 
 
 @pytest.fixture(scope="module")
 def modelled(odd_dir):
-    return [row for row in stored_rows(odd_dir, "flow_logs") if is_complete(row) and row["ts"]]
+    documents = distinct_documents(stored_rows(odd_dir, "flow_logs"))
+    return [row for row in documents if all(row[name] is not None for name in FLOW_FIELDS)]
 
 
 @pytest.fixture(scope="module")

@@ -75,6 +75,15 @@ def test_a_keyed_table_shows_the_newest_row_per_key(spark, tmp_path):
     assert (values(table.read(), "key", "amount"), len(table.live_folders())) == (current, 1)
 
 
+def test_many_upserts_are_folded_without_changing_the_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for amount in range(20):
+        table.upsert(pairs(spark, ("ab"[amount % 2], amount)), f"load-{amount}")
+    table.upsert(pairs(spark, ("a", 0)), "load-0")
+    assert values(table.read(), "key", "amount") == [("a", 18), ("b", 19)]
+    assert (table.row_count(), len(table.live_folders())) == (2, 4)
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
