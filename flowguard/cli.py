@@ -175,7 +175,7 @@ def watch(site: Site) -> None:
 
 def apply_verdicts(site: Site) -> int:
     """Merge analysts' verdict events into the anomaly index."""
-    index = publishing.Index(site.spark, site.folder("indexes"), publishing.ANOMALY_INDEX)
+    index = publishing.Indexes(site.spark, site.folder("indexes")).anomalies
     set_aside = Table(site.spark, site.folder("unapplied-events"))
     return upserts.apply_verdicts(index.records, site.table("feedback_events"), set_aside).count()
 

@@ -87,18 +87,22 @@ def fit_classifiers(train: DataFrame, key: str, settings: TrainingSettings) -> d
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=two_classes)
 
-    def fit(name: str, estimator: Estimator) -> Model | None:
+    def lay_out(tasks: int) -> DataFrame:
         # Bagging depends on the layout, so it is fixed by the data alone: the same rows give the same models.
-        laid_out = train.repartition(_training_tasks(name, rows), key).sortWithinPartitions(key)
-        examples = checkpoint(_with_vector(laid_out).select(_VECTOR, label))
+        return checkpoint(_with_vector(train.repartition(tasks, key).sortWithinPartitions(key)).select(_VECTOR, label))
+
+    spark, estimators = train.sparkSession, settings.estimators(rows)
+    sizes = {training_tasks(name, rows) for name in estimators}
+    layouts = dict(zip(sizes, side_by_side(spark, *(partial(lay_out, tasks) for tasks in sizes)), strict=True))
+
+    def fit(name: str, estimator: Estimator) -> Model | None:
         try:
-            return _without_summary(estimator.fit(examples), train.sparkSession)
+            return _without_summary(estimator.fit(layouts[training_tasks(name, rows)]), spark)
         except Exception:
             logger.exception("training %s failed", name)
             return None
 
-    estimators = settings.estimators(rows)
-    fitted = side_by_side(train.sparkSession, *(partial(fit, *entry) for entry in estimators.items()))
+    fitted = side_by_side(spark, *(partial(fit, *entry) for entry in estimators.items()))
     models = {name: model for name, model in zip(estimators, fitted, strict=True) if model is not None}
     if not models:
         raise FlowGuardError("none of the classifiers could be trained")
@@ -121,7 +125,8 @@ def classify(matrix: DataFrame, classifiers: Mapping[str, Model]) -> DataFrame:
     return scored.drop(_VECTOR)
 
 
-def _training_tasks(model_name: str, rows: int) -> int:
+def training_tasks(model_name: str, rows: int) -> int:
+    """The number of partitions in which this model trains fastest on this many rows."""
     worthwhile = min(math.ceil(rows / _LEAST_ROWS_PER_TASK[model_name]), _FEW_TASKS)
     return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
 

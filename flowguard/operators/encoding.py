@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.operators.cleaning import has_all
+from flowguard.operators.features import Vocabulary, engineer_features
 from flowguard.sources.frames import require_columns
 
 # The model inputs, in their trained order.
@@ -55,7 +57,7 @@ def hash_encode(
 ) -> DataFrame:
     """Add ``buckets``: how many of the row's texts have each value of MD5 modulo the number of buckets."""
     hashed, counts = _bucket_counts(flows, columns, buckets)
-    return hashed.selectExpr(*flows.columns, f"array({', '.join(counts)}) AS buckets")
+    return hashed.selectExpr(*flows.columns, f"array({', '.join(f'int({count})' for count in counts)}) AS buckets")
 
 
 def add_feature_vector(flows: DataFrame) -> DataFrame:
@@ -66,6 +68,11 @@ def add_feature_vector(flows: DataFrame) -> DataFrame:
     return hashed.selectExpr(*kept.columns, f"array({', '.join(values)}) AS features")
 
 
+def feature_matrix(flows: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """The flows that have all critical fields, with ``features`` that are computed over all the stored flows."""
+    return add_feature_vector(engineer_features(flows, vocabulary).where(has_all()))
+
+
 def _bucket_counts(flows: DataFrame, columns: Sequence[str], buckets: int) -> tuple[DataFrame, list[str]]:
     """The flows with a helper column, and the SQL over that column that gives each bucket's count.
 

@@ -14,6 +14,8 @@ _BYTES_PER_FIELD = 16
 
 # A key counts as hot from this share of the rows, so there are never more than a thousand of them.
 _HOT_SHARE = 0.001
+# Hot keys are looked for in this share of the rows. That only chooses a row's way through the join, not its result.
+_PROBED_SHARE = 0.02
 
 
 class Lookup:
@@ -48,7 +50,7 @@ class Lookup:
 
     def _split_join(self, rows: DataFrame, how: str, key_source: DataFrame) -> DataFrame:
         fingerprint = f"xxhash64({', '.join(self.keys)})"
-        frequent = key_source.selectExpr(f"{fingerprint} AS key").freqItems(["key"], _HOT_SHARE).first()[0]
+        frequent = _hot_fingerprints(key_source.selectExpr(f"{fingerprint} AS fingerprint"))
         if not frequent:
             return rows.join(self.table, self.keys, how)
         is_hot = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in frequent)})")
@@ -59,6 +61,13 @@ class Lookup:
         return hot.unionByName(rows.where(~is_hot).join(self.table, self.keys, how))
 
 
+def _hot_fingerprints(keys: DataFrame) -> list[int]:
+    counts = keys.sample(_PROBED_SHARE, seed=0).rollup("fingerprint").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(round(1 / _HOT_SHARE) + 1))
+    total = largest.pop(None, 0)
+    return [fingerprint for fingerprint, count in largest.items() if count > max(total * _HOT_SHARE, 1)]
+
+
 def _total_bytes(table: DataFrame) -> Column:
     sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:

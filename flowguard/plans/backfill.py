@@ -19,8 +19,8 @@ CANDIDATE_MARGINS = (ARRIVAL_MARGIN, timedelta(minutes=1), timedelta(minutes=10)
 
 def store_documents(logs: DataFrame, store: Table, run_name: str | None = None) -> Commit:
     """Insert the documents that have a time and that the store lacks; stored ones stay as they are."""
-    timed = with_event_day(documents(logs.where("ts IS NOT NULL")))
-    return store.insert_missing(timed, ["doc_id"], "ts", run_name)
+    timed = with_event_day(logs.where("ts IS NOT NULL"))
+    return store.insert_missing(timed, ["doc_id"], "ts", run_name, has_copies=True)
 
 
 def backfill(logs: DataFrame, store: Table, stale_minutes: Table, run_name: str) -> DataFrame:

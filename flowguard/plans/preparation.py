@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from flowguard.operators import hit_checks, sketches, traffic
 from flowguard.operators.cleaning import count_deliveries, documents, has_all, missing_fields, null_counts
-from flowguard.operators.encoding import FEATURE_NAMES, add_feature_vector
-from flowguard.operators.features import Vocabulary, engineer_features
+from flowguard.operators.encoding import FEATURE_NAMES, feature_matrix
 from flowguard.parallel import side_by_side
 from flowguard.schemas import LOGGED_FIELDS
 from flowguard.sources import hits
@@ -69,23 +68,17 @@ def split_incomplete(flows: DataFrame, kept: Table, dropped: Table) -> dict[str,
     return {**rows, **nulls.asDict()}
 
 
-def scorable_documents(logs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """The documents that have all critical fields, with features computed over all documents."""
-    flows = materialize(documents(logs, *LOGGED_FIELDS))
-    return engineer_features(flows, vocabulary).where(has_all())
-
-
-def feature_matrix(logs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features`` of the scorable documents; the column's metadata lists the feature names."""
-    matrix = add_feature_vector(scorable_documents(logs)).select("doc_id", "features")
-    return matrix.withMetadata("features", {"feature_names": list(FEATURE_NAMES)})
+def stored_documents(logs: DataFrame) -> DataFrame:
+    """Each document's id and logged fields once, in a scratch table that feature engineering can read repeatedly."""
+    return materialize(documents(logs, *LOGGED_FIELDS))
 
 
 def write_feature_matrix(logs: DataFrame, output_dir: str) -> DataFrame:
     """Write the feature matrix, whose schema carries the ordered feature names, and return the table."""
     matrix = Table(logs.sparkSession, output_dir)
     with scratch_scope(logs.sparkSession):
-        matrix.replace(feature_matrix(logs))
+        vectors = feature_matrix(stored_documents(logs)).select("doc_id", "features")
+        matrix.replace(vectors.withMetadata("features", {"feature_names": list(FEATURE_NAMES)}))
     return matrix.read()
 
 

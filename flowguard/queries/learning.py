@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.models import explain, linear
-from flowguard.models.isolation_forest import fit_and_score, fit_forest, read_nodes
+from flowguard.models.isolation_forest import read_nodes
 from flowguard.models.registry import INITIAL_VERSION, Registry
 from flowguard.models.versions import ModelVersion
-from flowguard.operators.cleaning import documents
-from flowguard.operators.encoding import NUMERIC_INPUTS, add_feature_vector
+from flowguard.operators.encoding import NUMERIC_INPUTS
 from flowguard.operators.voting import PREDICTIONS, SCORES, add_votes, select_anomalies
 from flowguard.parallel import side_by_side
-from flowguard.plans import corpus, feedback_loop, importing, preparation, promotion, scanning, training
+from flowguard.plans import corpus, feedback_loop, importing, outliers, preparation, promotion, scanning, training
 from flowguard.plans.detection_run import DetectionRun
 from flowguard.queries.common import CLOCK, allow_list_of, tracking_of
 from flowguard.queries.review import ANOMALY_INDEX_FILE
-from flowguard.schemas import LOGGED_FIELDS
 from flowguard.sources.frames import local_frame
 from flowguard.sources.inputs import read_table, table_path
 from flowguard.sources.scratch import materialize, new_folder
 from flowguard.sources.tables import Table
 
 _TOP_FACTORS = 3
+_OUTLYINGNESS = ("isoforest_score", "isoforest_score < 0 AS is_outlier")
 _SCORED_EXAMPLES = f"""origin string, record_id string, label int, subset string,
     {", ".join(f"{name} int" for name in PREDICTIONS)}, {", ".join(f"{name} double" for name in SCORES)}"""
 _RATES = [
@@ -54,31 +53,24 @@ def _decisions(registry: Registry, run_id: str | None) -> DataFrame:
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an isolation forest on the live logs, save it, and return its table of nodes."""
     folder = new_folder(spark, "forest")
-    fit_forest(preparation.feature_matrix(read_table(spark, data_dir, "flow_logs")), "doc_id").save(spark, folder)
+    outliers.save_log_forest(read_table(spark, data_dir, "flow_logs"), folder)
     return read_nodes(spark, folder)
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each flow is within its own batch, without any labels."""
-    _, scored = fit_and_score(preparation.feature_matrix(read_table(spark, data_dir, "flow_logs")), "doc_id")
-    return scored.selectExpr("doc_id", "mean_path", "raw_score", "isoforest_score", "isoforest_score < 0 AS is_outlier")
+    scored = outliers.score_within_batch(read_table(spark, data_dir, "flow_logs"))
+    return scored.selectExpr("doc_id", "mean_path", "raw_score", *_OUTLYINGNESS)
 
 
 def isolation_scores_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus and the live logs on one scale, scored by a forest that was fitted on the corpus and saved."""
-    examples, vocabulary = corpus.corpus_examples(read_table(spark, data_dir, "labelled_flows"))
-    forest, known = fit_and_score(add_feature_vector(examples), "example_id")
     folder = new_folder(spark, "forest")
-    ModelVersion("forest-only", forest, vocabulary.codes, classifiers={}).save(folder)
-
+    matrix = outliers.save_corpus_forest(read_table(spark, data_dir, "labelled_flows"), folder)
     saved = ModelVersion.load(spark, folder)
-    live = preparation.scorable_documents(read_table(spark, data_dir, "flow_logs"), saved.vocabulary)
-    both = known.selectExpr("'corpus' AS data_set", "record_id", "label", "features").union(
-        add_feature_vector(live).selectExpr("'logs'", "doc_id", "NULL", "features")
-    )
-    return saved.forest.score(both).selectExpr(
-        "data_set", "record_id", "label", "isoforest_score", "isoforest_score < 0 AS is_outlier"
-    )
+    known = saved.forest.score(matrix).selectExpr("'corpus' AS data_set", "record_id", "label", *_OUTLYINGNESS)
+    live = outliers.score_against_corpus(read_table(spark, data_dir, "flow_logs"), saved)
+    return known.union(live.selectExpr("'logs'", "doc_id", "NULL", *_OUTLYINGNESS))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +130,8 @@ def detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     job.run(CLOCK)
 
     alert_count = job.alerts.read().agg(F.expr("coalesce(sum(anomaly_count), 0)")).first()[0]
-    reported = job.anomaly_index.records.read().selectExpr("doc_id", "true AS reported")
-    return job.evaluated_index.records.read().join(reported, "doc_id", "left").selectExpr(
+    reported = job.indexes.anomalies.records.read().selectExpr("doc_id", "true AS reported")
+    return job.indexes.evaluated.records.read().join(reported, "doc_id", "left").selectExpr(
         "doc_id",
         "ts",
         "batch_timestamp",
@@ -153,8 +145,11 @@ def detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every anomaly in the live logs, the three factors that raised its score the most."""
-    flows = documents(read_table(spark, data_dir, "flow_logs"), *LOGGED_FIELDS)
-    registry, flows = side_by_side(spark, partial(_deploy_initial_models, spark, data_dir), partial(materialize, flows))
+    registry, flows = side_by_side(
+        spark,
+        partial(_deploy_initial_models, spark, data_dir),
+        partial(preparation.stored_documents, read_table(spark, data_dir, "flow_logs")),
+    )
     ensemble = registry.load_deployed()
     normal_flows = registry.table(INITIAL_VERSION, "examples").read().where("label = 0")
     typical = explain.typical_flow(normal_flows, ensemble.versions[0].vocabulary)

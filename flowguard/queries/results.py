@@ -72,9 +72,10 @@ def publish_scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     publishing.publish(spark, table_path(data_dir, "scored_flows"), index_dir, allow_list_of(spark, data_dir), CLOCK)
     flow = ("ts", "source_ip", "destination_port", "flow_duration", "tcp_flags", "message")
     columns = ("doc_id", "scan_time", *flow, "model_score", "user_feedback", "reviewed", "batch_timestamp")
+    indexes = publishing.Indexes(spark, index_dir)
     evaluated, anomalies = (
-        publishing.Index(spark, index_dir, name).records.read().select(F.lit(name).alias("target_index"), *columns)
-        for name in (publishing.EVALUATED_INDEX, publishing.ANOMALY_INDEX)
+        index.records.read().select(F.lit(index.name).alias("target_index"), *columns)
+        for index in (indexes.evaluated, indexes.anomalies)
     )
     return evaluated.union(anomalies)
 

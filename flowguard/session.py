@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression is most of the time it takes to build a plan.
@@ -22,10 +23,6 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.broadcast.blockSize": "512k",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
-    # On a local disk, the default manager starts several processes for each file that it renames.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
 }
 
 
@@ -43,14 +40,16 @@ def is_single_machine(master: str) -> bool:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, use these values for the settings that the session has not chosen itself."""
-    chosen = spark.conf.getAll
-    unset = [name for name in defaults if name not in chosen]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings inside the block, and the session's own again afterwards."""
+    before = spark.conf.getAll
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flowguard.clock import to_micros
+from flowguard.operators.joins import Lookup
 from flowguard.sources import files
 from flowguard.sources.commits import FOLDER_COLUMN, Commit, CommitLog
 from flowguard.sources.frames import as_struct, local_frame, write_measured
@@ -77,8 +78,9 @@ class Table:
         time_column: str,
         name: str | None = None,
         span: tuple[datetime, datetime] | None = None,
+        has_copies: bool = False,
     ) -> Commit:
-        """Append the rows whose keys the table does not hold yet; keys must be unique among the rows.
+        """Append the rows whose keys the table does not hold yet. Keys are unique, unless ``rows`` ``has_copies``.
 
         ``time_column`` is never null and is the same in all deliveries of a key. Each commit records the
         span of its times, so only commits that overlap the new rows are searched, not the whole table.
@@ -91,7 +93,7 @@ class Table:
         if self.live_folders():
             bounds = map(to_micros, span) if span else rows.agg(*extremes.values()).first()
             rows = self._without_stored(rows, keys, time_column, *bounds)
-        return self._write(rows, name, _APPEND, extremes)
+        return self._write(rows.distinct() if has_copies else rows, name, _APPEND, extremes)
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, which spares readers the many small ones."""
@@ -130,7 +132,7 @@ class Table:
             return rows
         bounds = (F.timestamp_micros(F.lit(micros)) for micros in (earliest, latest))
         stored = self._scan(overlapping).where(F.col(time_column).between(*bounds))
-        return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+        return Lookup(stored.select(*keys), keys, is_stored=True).attach(rows, "left_anti")
 
     def _schema(self) -> StructType:
         if self._initial_schema is not None and not self.exists():

@@ -24,6 +24,7 @@ class IncidentAlertStream(StreamJob):
     """
 
     source_schema = TABLE_SCHEMAS["scored_flows"]
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, folders: StreamFolders, allow_list: AllowList, gap: timedelta = timedelta(hours=2)
@@ -35,9 +36,12 @@ class IncidentAlertStream(StreamJob):
         self.open_alerts = Table(spark, f"{folders.checkpoint}/open-alerts", schema=_ALERT_SCHEMA)
 
     def stream(self, source: DataFrame) -> DataFrame:
-        records = source.where(is_voted()).select("doc_id", "scan_time", *LISTED_FIELDS)
         # The delay keeps the current scan's records in the state, since a scan may span micro-batches.
-        return records.withWatermark("scan_time", "1 second").dropDuplicates(["doc_id", "scan_time"])
+        voted = source.where(is_voted()).withWatermark("scan_time", "1 second")
+        # A record passes in the micro-batch that first sees it. Unlike dropDuplicates, this aggregate merges copies
+        # before the shuffle. The current timestamp is that of the micro-batch, also when Spark repeats it.
+        records = voted.withColumn("seen_at", F.current_timestamp()).groupBy("doc_id", "scan_time", *LISTED_FIELDS)
+        return records.agg(F.expr("min(seen_at) = max(seen_at) AS is_first")).where("is_first").drop("is_first")
 
     def measures(self) -> dict[str, Column]:
         return {"latest_scan": F.max(F.unix_micros("scan_time"))}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flowguard.clock import from_micros
 from flowguard.functions.arrival import ON_TIME, arrival_route
-from flowguard.operators.cleaning import documents
 from flowguard.parallel import side_by_side
 from flowguard.schemas import LOGGED_TYPES, TABLE_SCHEMAS
 from flowguard.sources import hits
@@ -43,11 +42,11 @@ class LogIngestStream(StreamJob):
         span = (from_micros(batch.measured["earliest"]), from_micros(batch.measured["latest"]))
         on_time = F.col("route") == ON_TIME
         loads = {
-            self.store: with_event_day(documents(batch.rows.where(on_time).drop("route"))),
-            self.set_aside: documents(batch.rows.where(~on_time)),
+            self.store: with_event_day(batch.rows.where(on_time).drop("route")),
+            self.set_aside: batch.rows.where(~on_time),
         }
         inserts = (
-            partial(table.insert_missing, rows, ["doc_id"], "ingested_at", batch.name, span)
+            partial(table.insert_missing, rows, ["doc_id"], "ingested_at", batch.name, span, has_copies=True)
             for table, rows in loads.items()
         )
         side_by_side(self.spark, *inserts)

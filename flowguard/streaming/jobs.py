@@ -1,16 +1,22 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and writes that are safe to repeat."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from flowguard.session import default_settings
+from flowguard.session import is_single_machine, temporary_settings
 from flowguard.sources.frames import write_measured
 from flowguard.sources.scratch import new_table_path, scratch_scope
 
+logger = logging.getLogger(__name__)
+
+_REPORT_SECONDS = 30
+
 # State is kept on the executors' disks and checkpointed as a log of changes, so it may outgrow their memory.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,6 +25,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, the default manager starts several processes for each file that it renames.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+_TASK_COUNT_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
 @dataclass(frozen=True)
@@ -78,7 +91,7 @@ class StreamJob(ABC):
         """
         options = self.source_options() | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.spark, _STATE_SETTINGS | self._task_settings()):
+        with temporary_settings(self.spark, _stream_settings(self.spark)):
             source = self.spark.readStream.load(self.folders.source, self.source_format, self.source_schema, **options)
             query = (
                 self.stream(source)
@@ -88,12 +101,10 @@ class StreamJob(ABC):
                 .trigger(**trigger)
                 .start()
             )
-            query.awaitTermination()
-
-    def _task_settings(self) -> dict[str, str]:
-        """A task per core for state and for listing files; Spark's own defaults ignore the size of the cluster."""
-        names = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-        return dict.fromkeys(names, str(self.spark.sparkContext.defaultParallelism))
+            try:
+                _follow(query)
+            finally:
+                query.stop()
 
     def _store_and_write(self, rows: DataFrame, name: str) -> None:
         # Storing the batch runs the stateful operators once, and lets the batch code that follows use
@@ -103,3 +114,26 @@ class StreamJob(ABC):
             measured = write_measured(rows, lambda observed: observed.write.parquet(path), self.measures())
             if measured["rows"]:
                 self.write(MicroBatch(name, self.spark.read.schema(rows.schema).parquet(path), measured))
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for what the session has not chosen. One machine also gets no more tasks than it has cores."""
+    context, chosen = spark.sparkContext, spark.conf.getAll
+    defaults, task_counts = _STATE_SETTINGS, {}
+    if is_single_machine(context.master):
+        defaults = defaults | _LOCAL_DISK_SETTINGS
+        for name in _TASK_COUNT_SETTINGS:
+            task_counts[name] = str(min(int(spark.conf.get(name)), context.defaultParallelism))
+    return {name: value for name, value in defaults.items() if name not in chosen} | task_counts
+
+
+def _follow(query: StreamingQuery) -> None:
+    """Wait for the query to end, and warn of rows that came out of order, which Spark drops without a word."""
+    has_ended, reported = False, -1
+    while not has_ended:
+        has_ended = query.awaitTermination(_REPORT_SECONDS)
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > reported:
+                reported = progress.batchId
+                logger.warning("micro-batch %d left out %d rows whose window had closed", reported, dropped)

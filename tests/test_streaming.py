@@ -89,6 +89,13 @@ def test_a_large_table_is_replayed_in_order_in_bounded_deliveries(spark, folders
     assert all(earlier["latest"] < later["earliest"] for earlier, later in pairwise(loads))
 
 
+def test_a_file_that_comes_out_of_order_is_reported(spark, folders, caplog):
+    job = MinuteFeatureStream(spark, folders)
+    deliver(job, [flow("a", ts=at(HOUR))])
+    deliver(job, [flow("b")])
+    assert "left out 1 rows" in caplog.text
+
+
 def test_an_empty_feed_gives_an_empty_table(spark, folders):
     job = MinuteFeatureStream(spark, folders)
     replay.replay(job, frame(spark, "flow_logs", []), "ingested_at")
@@ -171,6 +178,7 @@ def test_the_stream_scan_equals_scoring_one_batch(spark, folders, odd_dir, model
     punctual = documents(logs.where(arrival_route() == ON_TIME))
     at_once = Registry(spark, model_dir).load_deployed().score_with_saved_forest(punctual)
     expected = publishable(flag_anomalies(at_once, allow_list)).select("doc_id", "model_score", "is_anomaly").toArrow()
-    assert_same_rows(job.evaluated_index.records.read().select(*expected.column_names).toArrow(), expected)
+    assert_same_rows(job.indexes.evaluated.records.read().select(*expected.column_names).toArrow(), expected)
     anomalies = sum(expected["is_anomaly"].to_pylist())
-    assert sum(values(job.alerts.read(), "anomaly_count")) == job.anomaly_index.records.read().count() == anomalies > 0
+    assert job.indexes.anomalies.records.read().count() == anomalies > 0
+    assert sum(values(job.alerts.read(), "anomaly_count")) == anomalies
