@@ -17,13 +17,16 @@ _QUANTILE_ACCURACY = 10_000
 # 2**14 registers give a standard error of 0.8%; a summary takes 8 KiB at most, and far less for few values.
 _REGISTER_BITS = 14
 
+# Every task's summary of a group is merged in one place. Very large inputs therefore get longer tasks, not more.
+_MOST_SUMMARIES = 20_000
+
 
 def heavy_talkers(flows: DataFrame, share: float = 0.01) -> DataFrame:
     """The ports and addresses in at least ``share`` of the flows; none in under half of that is returned."""
     # The sketch errs by at most 3.5 / slots of the rows: under a tenth of the share with this many slots.
     slots, candidates = math.ceil(40 / share), math.ceil(2 / share)
     sketched = (
-        field_values(flows)
+        field_values(flows.coalesce(_MOST_SUMMARIES))
         .groupBy("field_name")
         .agg(F.expr(f"approx_top_k(field_value, {candidates}, {slots}) AS top"), F.expr("count(*) AS field_rows"))
     )
@@ -40,7 +43,7 @@ def numeric_quantiles(
     """Per group, column and percent point, a value whose rank is within 0.01% of the exact one."""
     fractions = [point / 100 for point in percent_points]
     summaries = (
-        column_values(frame, columns, groups)
+        column_values(frame.coalesce(_MOST_SUMMARIES), columns, groups)
         .groupBy(*groups, "column_name")
         .agg(
             F.count("*").alias("value_count"),
@@ -56,7 +59,7 @@ def outlier_cutoffs(scored: DataFrame, contamination: float = 0.01) -> DataFrame
     """Per scan day, the isolation score below which about ``contamination`` of the records lie."""
     scores = scored.select(utc_day("scan_time").alias("scan_day"), "isoforest_score")
     cutoff = F.percentile_approx("isoforest_score", contamination, _QUANTILE_ACCURACY)
-    cutoffs = Lookup(scores.groupBy("scan_day").agg(cutoff.alias("cutoff")), ["scan_day"])
+    cutoffs = Lookup(scores.coalesce(_MOST_SUMMARIES).groupBy("scan_day").agg(cutoff.alias("cutoff")), ["scan_day"])
     return (
         cutoffs.attach(scores)
         .groupBy("scan_day")

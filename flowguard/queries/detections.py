@@ -12,6 +12,7 @@ from flowguard.queries.common import (
     allow_list_of,
     sql_ip_number,
 )
+from flowguard.sources.frames import use_all_cores
 from flowguard.sources.inputs import read_table
 
 _CONNECTION = ("doc_id", "ts", "source_ip", "destination_ip", "destination_port")
@@ -50,7 +51,7 @@ SUPPRESS_TRUSTED_TRAFFIC_SQL = f"SELECT {_SQL_CONNECTION} FROM flow_logs WHERE N
 
 def denied_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that cross from one network zone into a zone that it must not send to."""
-    logs = read_table(spark, data_dir, "flow_logs").select(*_CONNECTION)
+    logs = use_all_cores(read_table(spark, data_dir, "flow_logs").select(*_CONNECTION))
     return documents(zones.denied_flows(logs, read_table(spark, data_dir, "net_zones")))
 
 
@@ -60,7 +61,8 @@ DENIED_ZONE_FLOWS_SQL = f"""
 
 def zone_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic between every two zones, with the denied directions marked."""
-    return zones.traffic_matrix(read_table(spark, data_dir, "flow_logs"), read_table(spark, data_dir, "net_zones"))
+    logs = use_all_cores(read_table(spark, data_dir, "flow_logs"))
+    return zones.traffic_matrix(logs, read_table(spark, data_dir, "net_zones"))
 
 
 ZONE_TRAFFIC_MATRIX_SQL = f"""

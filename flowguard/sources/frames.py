@@ -44,6 +44,10 @@ def write_measured(
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that has fewer splits than there are cores; larger inputs are left alone."""
+    """Spread a scan of a few small files, which may have fewer row groups than there are cores.
+
+    It pays before work that is costly per row. Larger inputs are left alone, so they are never shuffled for this.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan

@@ -17,14 +17,15 @@ logger = logging.getLogger(__name__)
 
 _REPORT_SECONDS = 30
 
-# State is kept on the executors' disks and checkpointed as a log of changes, so it may outgrow their memory.
+# State is kept on the executors' disks and restored from the checkpoint, so it may outgrow their memory.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A log of changes is cheaper to write than a snapshot, but must be replayed at each start.
+_LONG_RUN_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 # On a local disk, the default manager starts several processes for each file that it renames.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -91,7 +92,7 @@ class StreamJob(ABC):
         """
         options = self.source_options() | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with temporary_settings(self.spark, _stream_settings(self.spark)):
+        with temporary_settings(self.spark, _stream_settings(self.spark, keeps_running=bool(interval))):
             source = self.spark.readStream.load(self.folders.source, self.source_format, self.source_schema, **options)
             query = (
                 self.stream(source)
@@ -116,12 +117,13 @@ class StreamJob(ABC):
                 self.write(MicroBatch(name, self.spark.read.schema(rows.schema).parquet(path), measured))
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """Defaults for what the session has not chosen. One machine also gets no more tasks than it has cores."""
     context, chosen = spark.sparkContext, spark.conf.getAll
-    defaults, task_counts = _STATE_SETTINGS, {}
+    defaults = _STATE_SETTINGS | (_LONG_RUN_SETTINGS if keeps_running else {})
+    task_counts = {}
     if is_single_machine(context.master):
-        defaults = defaults | _LOCAL_DISK_SETTINGS
+        defaults |= _LOCAL_DISK_SETTINGS
         for name in _TASK_COUNT_SETTINGS:
             task_counts[name] = str(min(int(spark.conf.get(name)), context.defaultParallelism))
     return {name: value for name, value in defaults.items() if name not in chosen} | task_counts

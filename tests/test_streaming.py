@@ -1,6 +1,8 @@
 """Streams give the batch answer across batch boundaries, and after a stop in the middle of a write."""
 
 import json
+import shutil
+from dataclasses import replace
 from itertools import pairwise
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowguard.errors import FlowGuardError
 from flowguard.functions.arrival import ON_TIME, arrival_route
-from flowguard.models.registry import Registry
+from flowguard.models.registry import INITIAL_VERSION, Registry
 from flowguard.operators.cleaning import documents
 from flowguard.operators.voting import flag_anomalies
 from flowguard.plans.alerting import AlertTable
@@ -89,6 +91,15 @@ def test_a_large_table_is_replayed_in_order_in_bounded_deliveries(spark, folders
     assert all(earlier["latest"] < later["earliest"] for earlier, later in pairwise(loads))
 
 
+def test_a_continuous_run_can_be_resumed_by_a_scheduled_one(spark, folders):
+    job = MinuteFeatureStream(spark, folders)
+    frame(spark, "flow_logs", [flow("a"), flow("b", ts=at(HOUR))]).write.parquet(folders.source)
+    with stopped_at(job, "emit"):
+        job.run(interval="1 second")
+    deliver(job, [flow("b", ts=at(HOUR)), flow("c", ts=at(2 * HOUR))])
+    assert values(job.features.read(), "minute_start", "flow_count_per_minute") == [(NOON, 1), (at(HOUR), 1)]
+
+
 def test_a_file_that_comes_out_of_order_is_reported(spark, folders, caplog):
     job = MinuteFeatureStream(spark, folders)
     deliver(job, [flow("a", ts=at(HOUR))])
@@ -165,11 +176,25 @@ def test_an_alert_opens_at_once_grows_and_is_forgotten_when_quiet(spark, folders
     assert values(job.open_alerts.read(), "first_scan") == [later]
 
 
+def test_a_running_scan_switches_to_promoted_models(spark, folders, model_dir, allow_list, tmp_path):
+    registry = Registry(spark, str(shutil.copytree(model_dir, tmp_path / "registry")))
+    job = ScanStream(spark, folders, registry.root, allow_list)
+    deliver(job, [flow("before"), flow("after", ts=at(HOUR))])
+
+    initial = registry.load_version(INITIAL_VERSION)
+    stricter = replace(initial.forest, offset=initial.forest.offset + 0.25)
+    registry.save_version(replace(initial, name="stricter", forest=stricter))
+    registry.deploy("stricter", initial.classifiers)
+    job.finish()
+    scores = dict(values(job.indexes.evaluated.records.read(), "doc_id", "isoforest_score"))
+    assert scores["after"] == pytest.approx(scores["before"] - 0.25)
+
+
 def test_the_stream_scan_equals_scoring_one_batch(spark, folders, odd_dir, model_dir, allow_list):
     logs = read_table(spark, odd_dir, "flow_logs")
     job = ScanStream(spark, folders, model_dir, allow_list)
     logs.where(F.col("ingested_at") < at(HOUR + 30)).write.parquet(folders.source)
-    with stopped_at(AlertTable, "raise_for"):
+    with stopped_at(AlertTable, "raise_for_scan"):
         job.run()
     logs.where(F.col("ingested_at") >= at(HOUR + 30)).write.mode("append").parquet(folders.source)
     job.run()
