@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowguard.models.classifiers import training_tasks
 from flowguard.operators.cleaning import has_all
 from flowguard.sources.frames import local_frame
-from flowguard.sources.scratch import materialize_measured
+from flowguard.sources.scratch import checkpoint, materialize_measured
 
 _WEIGHT_SCHEMA = "feature_name string, feature_mean double, feature_std double, coefficient double, objective double"
 _AXIS_SCHEMA = """component int, feature_name string, feature_mean double, feature_std double, loading double,
@@ -72,7 +72,8 @@ def logistic_weights(labelled: DataFrame, features: Sequence[str], max_iteration
     if not 0 < data.positives < data.count:
         return local_frame(spark, [], _WEIGHT_SCHEMA)
     regression = LogisticRegression(maxIter=max_iterations, regParam=1 / data.count, standardization=False)
-    model = regression.fit(data.vectors().repartition(training_tasks("logistic_regression", data.count)))
+    tasks = training_tasks("logistic_regression", data.count)
+    model = regression.fit(checkpoint(data.vectors().repartition(tasks)))
     weights = model.coefficients.toArray()
 
     margins = data.rows.select("label", (data.weighted_sum(weights) + model.intercept).alias("margin"))
