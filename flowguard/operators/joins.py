@@ -1,19 +1,22 @@
 """Joining a large table to one row per key, when a single key may hold much of the large table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType, VariantType
 
+from flowguard.session import shuffle_partitions
+from flowguard.sources.frames import local_frame
 from flowguard.sources.scratch import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.flowguard.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 
-# A key counts as hot from this share of the rows, so there are never more than a thousand of them.
-_HOT_SHARE = 0.001
+# No task gets more rows of one key than about this share of an average shuffle partition.
+_KEY_SHARE_OF_PARTITION = 0.5
 # Hot keys are looked for in this share of the rows. That only chooses a row's way through the join, not its result.
 _PROBED_SHARE = 0.02
 
@@ -21,8 +24,8 @@ _PROBED_SHARE = 0.02
 class Lookup:
     """A table of values by key that is computed once, measured, and then attached to other tables.
 
-    Up to the size in ``spark.flowguard.broadcastBytes`` it is broadcast. Beyond that, rows with hot keys stay
-    where they are and get just their entries broadcast, and only the evenly spread rest is shuffled.
+    Up to the size in ``spark.flowguard.broadcastBytes`` it is broadcast. Beyond that it takes one shuffled join,
+    in which each hot key is salted over as many tasks as its share of the rows calls for.
     A table that ``is_stored`` already is measured where it lies instead of being copied to scratch space.
     """
 
@@ -34,43 +37,60 @@ class Lookup:
         else:
             self.table, measured = materialize_measured(table, bytes=_total_bytes(table))
         self.rows: int = measured["rows"]
-        self._limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self._fits = measured["bytes"] <= self._limit
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+        self._fits = measured["bytes"] <= limit
 
     def attach(self, rows: DataFrame, how: str = "left", key_source: DataFrame | None = None) -> DataFrame:
         """Join the table to ``rows``, whose columns stay first and in order. Null keys match nothing.
 
-        ``key_source`` is a cheaper frame with the same keys as ``rows``, in which to look for the hot ones.
+        ``how`` is an inner or a left join of any kind. ``key_source`` is a cheaper frame with the same keys as
+        ``rows``, in which to look for the hot ones.
         """
         if self._fits:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
         else:
-            joined = self._split_join(rows, how, rows if key_source is None else key_source)
+            joined = self._salted_join(rows, how, rows if key_source is None else key_source)
         return joined.selectExpr(*dict.fromkeys(f"`{name}`" for name in rows.columns + joined.columns))
 
-    def _split_join(self, rows: DataFrame, how: str, key_source: DataFrame) -> DataFrame:
-        fingerprint = f"xxhash64({', '.join(self.keys)})"
-        frequent = _hot_fingerprints(key_source.selectExpr(f"{fingerprint} AS fingerprint"))
-        if not frequent:
+    def _salted_join(self, rows: DataFrame, how: str, key_source: DataFrame) -> DataFrame:
+        fingerprint = F.xxhash64(*self.keys).alias("_fingerprint")
+        salts_by_key = _salts_of_hot_keys(key_source.select(fingerprint))
+        if not salts_by_key:
             return rows.join(self.table, self.keys, how)
-        is_hot = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in frequent)})")
-        hot_entries = self.table.where(is_hot)
-        if hot_entries.agg(_total_bytes(hot_entries)).first()[0] <= self._limit:
-            hot_entries = F.broadcast(hot_entries)
-        hot = rows.where(is_hot).join(hot_entries, self.keys, how)
-        return hot.unionByName(rows.where(~is_hot).join(self.table, self.keys, how))
+        hot = F.broadcast(local_frame(rows.sparkSession, salts_by_key.items(), "_fingerprint bigint, _salts bigint"))
 
+        def salted(frame: DataFrame, salt: Column) -> DataFrame:
+            marked = frame.select("*", fingerprint).join(hot, "_fingerprint", "left")
+            return marked.withColumn("_salt", salt).drop("_fingerprint", "_salts")
 
-def _hot_fingerprints(keys: DataFrame) -> list[int]:
-    counts = keys.sample(_PROBED_SHARE, seed=0).rollup("fingerprint").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(round(1 / _HOT_SHARE) + 1))
-    total = largest.pop(None, 0)
-    return [fingerprint for fingerprint, count in largest.items() if count > max(total * _HOT_SHARE, 1)]
+        # Unlike a random number, this is the same when a task is repeated. The partition tells equal rows apart.
+        row_hash = F.xxhash64(F.spark_partition_id(), *_plain_columns(rows))
+        one_salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(row_hash, "_salts"))
+        every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        return salted(rows, one_salt).join(salted(self.table, every_salt), [*self.keys, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
+    """Over how many tasks to spread each key that is too much for one. That is at most two keys per partition."""
+    probed = keys.sample(_PROBED_SHARE, seed=0).groupBy("_fingerprint").count()
+    counts, measured = materialize_measured(probed, probed_rows=F.sum("count"))
+    per_partition = (measured["probed_rows"] or 0) / shuffle_partitions(keys.sparkSession)
+    per_task = max(per_partition * _KEY_SHARE_OF_PARTITION, 1)
+    hot = counts.where(F.col("count") > per_task).collect()
+    return {fingerprint: math.ceil(count / per_task) for fingerprint, count in hot}
+
+
+def _plain_columns(frame: DataFrame) -> list[str]:
+    return [
+        f"`{field.name}`"
+        for field in frame.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
 
 
 def _total_bytes(table: DataFrame) -> Column:
     sizes = [f"{_BYTES_PER_FIELD * len(table.columns)}L"]
     for field in table.schema:
-        if isinstance(field.dataType, StringType | ArrayType | MapType | StructType):
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
             sizes.append(f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")

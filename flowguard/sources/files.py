@@ -37,28 +37,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a small JSON file."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file. Readers see all of it or nothing, and an existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Readers see all of it or nothing, and an existing file is an error."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     file_system, location = locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     reveal(spark, draft, path)
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """As ``write_bytes``, for a value that is written as JSON."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def reveal(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file or folder its final path, where nothing may exist yet."""
     file_system, location = locate(spark, path)
