@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from flowguard.errors import FlowGuardError
 from flowguard.models.registry import Registry
 from flowguard.operators.allow_list import AllowList
-from flowguard.operators.synthesis import TrafficProfile, synthesize_corpus
 from flowguard.plans import (
     alerting,
     corpus,
@@ -100,13 +99,6 @@ def import_blocks(site: Site) -> None:
     importing.import_time_blocks(logs, blocks, site.folder("blocks"), index_pattern=site.options.index_pattern)
 
 
-def synthesize(site: Site) -> str:
-    """Make a labelled corpus that is modelled on the logs; pass the printed path to --corpus."""
-    output = Table(site.spark, site.folder("synthetic-corpus"))
-    output.replace(synthesize_corpus(TrafficProfile.of(site.table("flow_logs")), site.table("net_zones")))
-    return output.root
-
-
 def prepare_corpus(site: Site) -> None:
     """Write the labelled flows with all engineered features as JSON records."""
     corpus.prepare_corpus(site.labelled(), site.folder("corpus"))
@@ -221,7 +213,6 @@ def query(site: Site) -> str:
 COMMANDS: Sequence[Callable[[Site], object]] = (
     import_logs,
     import_blocks,
-    synthesize,
     prepare_corpus,
     compare_corpus,
     train,
