@@ -36,7 +36,7 @@ _FURNITURE_WORDS = frozenset(
     "cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
-_NAME_WORD = re.compile("[A-Z]?[a-z]+[0-9]*|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -103,7 +103,8 @@ class _LineParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
-        if self._open_counts[tag] and (tag in _BLOCKS or tag in _NOT_PROSE or tag == "a" or self._is_in_this_block(tag)):
+        may_hold_blocks = tag in _BLOCKS or tag in _NOT_PROSE or tag == "a"
+        if self._open_counts[tag] and (may_hold_blocks or self._open[-1][2] or self._is_in_this_block(tag)):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -148,4 +149,4 @@ def _is_marked(tag: str, attributes: dict[str, str]) -> bool:
     if tag in _FURNITURE_TAGS or attributes.get("role", "").lower() in _FURNITURE_ROLES:
         return True
     words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not tag[1:].isdigit() and not _FURNITURE_WORDS.isdisjoint(word.lower().rstrip("0123456789") for word in words)
+    return not tag[1:].isdigit() and not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.llm.arrays import Ragged, distinct_per_row, offsets_of, shingles, split_words
+from flowguard.llm.arrays import Ragged, distinct_per_row, shingles, split_words
 from flowguard.llm.candidates import candidate_groups
 from flowguard.llm.components import connected_components
 from flowguard.llm.documents import IDENTITY, NO_ID, has_words, identity, pick_documents, whole_text

@@ -34,7 +34,8 @@ _IS_WORD = np.uint64(1)
 _KEY = np.dtype("<u8")
 _PARTIAL_COUNT = np.dtype([("key", _KEY), ("count", "<u4")])
 _ANSWER = np.dtype([("level", "u1"), ("word_count", "<i8")])
-_SHARD_SCHEMA = "shard bigint, bits binary, words binary, counts binary, n_bytes bigint, n_words bigint, n_tokens bigint"
+_SHARD_SCHEMA = """shard bigint, bits binary, words binary, counts binary,
+    n_bytes bigint, n_words bigint, n_tokens bigint"""
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _PACKET_SCHEMA = "shard bigint, records binary, slab bigint"
 

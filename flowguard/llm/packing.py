@@ -26,7 +26,8 @@ from flowguard.sources.scratch import materialize
 SEQUENCE_LENGTH = 2048
 
 _PROBE_WORDS = ["It's", " 12", " words,\n", " or", " (less)", " of", " the", " text."]
-_SLOT_SCHEMA = "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint, at bigint"
+_SLOT_SCHEMA = """length bigint, first_rank bigint, end_rank bigint,
+    per_sequence bigint, first_sequence bigint, first_offset bigint"""
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -87,12 +88,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     return unwrapped(
         ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank"),
         sequence_id=F.expr("first_sequence + (rank - first_rank) DIV per_sequence"),
-        offset=F.expr("at + (rank - first_rank) % per_sequence * length"),
+        offset=F.expr("first_offset + (rank - first_rank) % per_sequence * length"),
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its packed ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces for attention masks."""
+    """Per ``sequence_id``: its packed ``ids``, and the ``offsets`` and ``doc_ids`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -42,9 +42,10 @@ class TokenCounter:
         n_bytes = F.octet_length(whole_text()).cast("bigint").alias("n_bytes")
         rows = materialize(documents.select("doc_id", *identity(), n_bytes, _digest()))
 
-        missed = rows.groupBy("digest", *IDENTITY).count().groupBy("digest")
-        missed = missed.agg(F.min(F.struct(*IDENTITY, "count")).alias("one")).join(self._stored(), "digest", "left_anti")
-        self.cache.append(self._encode(pick_documents(documents.select("doc_id", "text"), missed.select("one.*"))))
+        by_text = rows.groupBy("digest", *IDENTITY).count().groupBy("digest")
+        distinct = by_text.agg(F.min(F.struct(*IDENTITY, "count")).alias("holder"))
+        misses = distinct.join(self._stored(), "digest", "left_anti").select("holder.*")
+        self.cache.append(self._encode(pick_documents(documents.select("doc_id", "text"), misses)))
 
         counts = Lookup(self._stored(), ["digest"], is_stored=True)
         return counts.attach(rows).select("doc_id", "n_bytes", "n_tokens")
