@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType, TimestampType
 
 from flowguard.session import shuffle_partitions
 from flowguard.sources.frames import local_frame
@@ -15,8 +15,9 @@ BROADCAST_LIMIT_SETTING = "spark.flowguard.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 16
 
-# No task gets more rows of one key than about this share of an average shuffle partition.
-_KEY_SHARE_OF_PARTITION = 0.5
+# A key is hot from this share of an average shuffle partition. It is cut into pieces so small that they even out.
+_HOT_SHARE_OF_PARTITION = 0.5
+_PIECES_PER_PARTITION = 128
 # Hot keys are looked for in this share of the rows. That only chooses a row's way through the join, not its result.
 _PROBED_SHARE = 0.02
 
@@ -64,28 +65,20 @@ class Lookup:
             return marked.withColumn("_salt", salt).drop("_fingerprint", "_salts")
 
         # Unlike a random number, this is the same when a task is repeated. The partition tells equal rows apart.
-        row_hash = F.xxhash64(F.spark_partition_id(), *_plain_columns(rows))
+        narrow = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, NumericType | TimestampType)]
+        row_hash = F.xxhash64(F.spark_partition_id(), *narrow)
         one_salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(row_hash, "_salts"))
         every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
         return salted(rows, one_salt).join(salted(self.table, every_salt), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def _salts_of_hot_keys(keys: DataFrame) -> dict[int, int]:
-    """Over how many tasks to spread each key that is too much for one. That is at most two keys per partition."""
+    """Into how many pieces to cut each key that is too much for a task. That is at most two keys per partition."""
     probed = keys.sample(_PROBED_SHARE, seed=0).groupBy("_fingerprint").count()
     counts, measured = materialize_measured(probed, probed_rows=F.sum("count"))
     per_partition = (measured["probed_rows"] or 0) / shuffle_partitions(keys.sparkSession)
-    per_task = max(per_partition * _KEY_SHARE_OF_PARTITION, 1)
-    hot = counts.where(F.col("count") > per_task).collect()
-    return {fingerprint: math.ceil(count / per_task) for fingerprint, count in hot}
-
-
-def _plain_columns(frame: DataFrame) -> list[str]:
-    return [
-        f"`{field.name}`"
-        for field in frame.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
+    hot = counts.where(F.col("count") > max(per_partition * _HOT_SHARE_OF_PARTITION, 1)).collect()
+    return {fingerprint: math.ceil(count / per_partition * _PIECES_PER_PARTITION) for fingerprint, count in hot}
 
 
 def _total_bytes(table: DataFrame) -> Column:
