@@ -78,28 +78,33 @@ def repeated_logins(
 
 
 def connection_rhythms(
-    logs: DataFrame, allow_list: AllowList, min_minutes: int = 10, max_jitter: float = 0.2
+    logs: DataFrame,
+    allow_list: AllowList,
+    min_beats: int = 10,
+    max_jitter: float = 0.2,
+    min_period: timedelta = timedelta(seconds=5),
 ) -> DataFrame:
     """How regularly each recurring connection comes back; malware that calls home keeps a steadier beat than people.
 
-    ``jitter`` is the deviation of the pauses between active minutes, as a share of their mean. A connection that
-    is active in nearly every minute is busy and not ``is_periodic``.
+    A beat is a connection's first flow in a second. ``jitter`` is the deviation of the pauses between beats, as a
+    share of their mean. A connection that beats faster than ``min_period`` is busy and not ``is_periodic``.
     """
     keys = ["source_ip", "destination_ip", "destination_port"]
     untrusted = allow_list.suppress(logs.where(has_all(["ts", *keys])))
-    # A connection has at most one row per minute here, however many flows it had.
-    active = untrusted.selectExpr(*keys, "floor(unix_seconds(ts) / 60) AS minute").distinct()
-    pause = F.col("minute") - F.lag("minute").over(Window.partitionBy(*keys).orderBy("minute"))
+    # A connection has at most one row per second here, however many flows it had.
+    beats = untrusted.groupBy(*keys, F.unix_seconds("ts")).agg(F.min(F.unix_micros("ts")).alias("micros"))
+    pause = F.col("micros") - F.lag("micros").over(Window.partitionBy(*keys).orderBy("micros"))
+    is_periodic = (F.col("jitter") <= max_jitter) & (F.col("period_seconds") >= min_period.total_seconds())
     return (
-        active.withColumn("pause", pause)
+        beats.withColumn("pause", pause / 1_000_000)
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS active_minutes"),
-            F.expr("avg(pause) AS period_minutes"),
+            F.expr("count(*) AS beats"),
+            F.expr("avg(pause) AS period_seconds"),
             F.expr("stddev_pop(pause) / avg(pause) AS jitter"),
         )
-        .where(F.col("active_minutes") >= min_minutes)
-        .withColumn("is_periodic", (F.col("jitter") <= max_jitter) & (F.col("period_minutes") >= 2))
+        .where(F.col("beats") >= min_beats)
+        .withColumn("is_periodic", is_periodic)
     )
 
 

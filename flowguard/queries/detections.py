@@ -116,15 +116,17 @@ def connection_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONNECTION_RHYTHMS_SQL = f"""
-    WITH connections AS (
-        SELECT source_ip, destination_ip, destination_port,
-               list_sort(list(DISTINCT epoch(date_trunc('minute', ts)) / 60)) AS minutes,
-               [minutes[i + 1] - minutes[i] FOR i IN range(1, len(minutes))] AS pauses
-        FROM {_SQL_UNTRUSTED} GROUP BY source_ip, destination_ip, destination_port)
-    SELECT source_ip, destination_ip, destination_port, len(minutes) AS active_minutes,
-           list_avg(pauses) AS period_minutes, list_stddev_pop(pauses) / period_minutes AS jitter,
-           jitter <= 0.2 AND period_minutes >= 2 AS is_periodic
-    FROM connections WHERE active_minutes >= 10"""
+    WITH beats AS (
+        SELECT source_ip, destination_ip, destination_port, date_trunc('second', ts), min(epoch_us(ts)) AS micros
+        FROM {_SQL_UNTRUSTED} GROUP BY ALL),
+    connections AS (
+        SELECT source_ip, destination_ip, destination_port, list(micros ORDER BY micros) AS times,
+               [(times[i + 1] - times[i]) / 1000000 FOR i IN range(1, len(times))] AS pauses
+        FROM beats GROUP BY source_ip, destination_ip, destination_port)
+    SELECT source_ip, destination_ip, destination_port, len(times) AS beats,
+           list_avg(pauses) AS period_seconds, list_stddev_pop(pauses) / period_seconds AS jitter,
+           jitter <= 0.2 AND period_seconds >= 5 AS is_periodic
+    FROM connections WHERE beats >= 10"""
 
 
 def destination_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
