@@ -1,10 +1,12 @@
 """Following flows from host to host. Every pass ends in a stored table, so lost executors cost one pass."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from flowguard.operators.cleaning import has_all
 from flowguard.operators.joins import Lookup
 from flowguard.sources.scratch import materialize, materialize_measured
 
+STEPS_PER_SLICE = 1_000_000
+
 _BEFORE_ALL_TIME = -(2**62)
 
 # How many Arrow batches of links a task holds at once: a million links at the default batch size.
@@ -59,30 +63,35 @@ def confirmed_sources(anomalies: DataFrame) -> DataFrame:
     return sources.where("balance > 0").select("host_ip")
 
 
-def reachable_hosts(flows: DataFrame, origins: DataFrame) -> DataFrame:
+def reachable_hosts(flows: DataFrame, origins: DataFrame, steps_per_slice: int = STEPS_PER_SLICE) -> DataFrame:
     """Hosts that chains of flows in time order lead to from the origins, with the earliest arrival.
 
-    Each pass drops the steps that can no longer bring an arrival forward, cuts the rest into time slices and
-    follows chains of any length inside each slice. It ends when no remaining step starts at a reached host.
+    The steps are cut once into time slices that fit into a task, and only the arrivals change from then on. Each
+    pass follows chains of any length inside every slice. Steps before the earliest arrival that a pass improved
+    are settled and not read again, so there are no more passes than slices that the longest chain crosses.
     """
-    steps = flows.where(has_all(["ts", "source_ip", "destination_ip"])).selectExpr(
-        "source_ip", "destination_ip", "unix_micros(ts) AS moment"
+    all_steps = flows.where(has_all(["ts", "source_ip", "destination_ip"])).selectExpr(
+        "source_ip AS host_ip", "destination_ip", "unix_micros(ts) AS moment"
     )
-    starts = Lookup(origins.selectExpr("host_ip AS source_ip").distinct(), ["source_ip"])
-    direct = starts.attach(steps, "left_semi").selectExpr("destination_ip AS host_ip", "moment", "true AS direct")
-    seeds = starts.table.selectExpr("source_ip AS host_ip", f"{_BEFORE_ALL_TIME}L AS moment", "true AS direct")
-    arrivals = _earliest_arrivals(seeds.unionByName(direct))
-
-    while True:
-        steps, measured = materialize_measured(_open_steps(steps, arrivals), usable=F.count_if("usable"))
-        if not measured["usable"]:
-            break
-        order = ["moment", "source_ip", "destination_ip"]
-        found = _follow_chains(steps.repartitionByRange(*order).sortWithinPartitions("moment"))
-        known = arrivals.table.selectExpr("host_ip", "arrival AS moment", "direct")
-        arrivals = _earliest_arrivals(known.unionByName(found.withColumn("direct", F.lit(False))))
-
-    reached = arrivals.table.where(F.col("arrival") > _BEFORE_ALL_TIME)
+    distinct, measured = materialize_measured(all_steps.distinct())
+    slices = max(math.ceil(measured["rows"] / steps_per_slice), 1)
+    in_order = distinct.repartitionByRange(slices, "moment", "host_ip", "destination_ip")
+    steps = materialize(in_order.withColumn("slice", F.spark_partition_id()))
+
+    starts = Lookup(origins.select("host_ip").distinct(), ["host_ip"])
+    direct = starts.attach(steps, "left_semi").selectExpr("destination_ip AS host_ip", "moment")
+    seeds = starts.table.withColumn("moment", F.lit(_BEFORE_ALL_TIME))
+    found = seeds.unionByName(direct).withColumns({"direct": F.lit(True), "is_new": F.lit(True)})
+    arrivals, unsettled_from = _earliest_arrivals(found)
+
+    while unsettled_from is not None:
+        known = Lookup(arrivals.select("host_ip", "arrival"), ["host_ip"], is_stored=True)
+        by_slice = known.attach(steps.where(F.col("moment") >= unsettled_from)).groupBy("slice")
+        found = by_slice.applyInArrow(_chain_follower(), "host_ip string, moment bigint")
+        earlier = arrivals.selectExpr("host_ip", "arrival AS moment", "direct", "false AS is_new")
+        arrivals, unsettled_from = _earliest_arrivals(earlier.union(found.selectExpr("*", "false", "true")))
+
+    reached = arrivals.where(F.col("arrival") > _BEFORE_ALL_TIME)
     return reached.selectExpr("host_ip", "timestamp_micros(arrival) AS reached_at", "direct AS is_direct")
 
 
@@ -116,47 +125,44 @@ def _groups_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
     return ranked.mapInPandas(connect_chunks, "node string, root string, rank bigint")
 
 
-def _earliest_arrivals(arrivals: DataFrame) -> Lookup:
-    earliest = arrivals.groupBy("host_ip").agg(
-        F.expr("min(moment) AS arrival"), F.expr("min(moment) FILTER (WHERE direct) <=> min(moment) AS direct")
+def _earliest_arrivals(found: DataFrame) -> tuple[DataFrame, int | None]:
+    """Each host's ``arrival`` as a stored table, and the earliest arrival that a new row brought forward."""
+    earliest = found.groupBy("host_ip").agg(
+        F.expr("min(moment) AS arrival"),
+        F.expr("min(moment) FILTER (WHERE direct) <=> min(moment) AS direct"),
+        F.expr("min(moment) FILTER (WHERE NOT is_new) <=> min(moment) AS was_known"),
     )
-    return Lookup(earliest, ["host_ip"])
+    arrivals, measured = materialize_measured(earliest, improved=F.expr("min(IF(was_known, NULL, arrival))"))
+    return arrivals, measured["improved"]
 
 
-def _open_steps(steps: DataFrame, arrivals: Lookup) -> DataFrame:
-    """The steps that would reach their destination sooner than known; ``usable`` if their source is reached."""
-    columns = ["source_ip", "destination_ip", "moment"]
-    by_destination = arrivals.attach(steps.selectExpr(*columns, "destination_ip AS host_ip"))
-    sooner = by_destination.where("arrival IS NULL OR moment < arrival")
-    by_source = arrivals.attach(
-        sooner.selectExpr(*columns, "source_ip AS host_ip"), key_source=steps.selectExpr("source_ip AS host_ip")
-    )
-    return by_source.selectExpr(*columns, "(arrival <= moment) <=> true AS usable").distinct()
-
-
-def _follow_chains(slices: DataFrame) -> DataFrame:
-    """Sweep each time-ordered slice once, and return when it first reaches each host."""
-
-    def sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reached: set[str] = set()
-        # Steps of the current instant whose source another step of that instant may still reach.
-        waiting: dict[str, list[str]] = {}
-        instant = None
-        for batch in batches:
-            found = []
-            for source, destination, moment, usable in batch.itertuples(index=False, name=None):
-                if moment != instant:
-                    instant, waiting = moment, {}
-                if not usable and source not in reached:
-                    waiting.setdefault(source, []).append(destination)
-                    continue
-                frontier = [destination]
-                while frontier:
-                    host = frontier.pop()
-                    if host not in reached:
-                        reached.add(host)
-                        found.append((host, moment))
-                        frontier += waiting.pop(host, [])
-            yield pd.DataFrame(found, columns=["host_ip", "moment"])
-
-    return slices.mapInPandas(sweep, "host_ip string, moment bigint")
+def _chain_follower() -> Callable[[pa.Table], pa.Table]:
+    """A function from one slice of steps, with the known arrivals at their sources, to the arrivals that they give.
+
+    A host's steps are sorted by time, so reaching it sooner opens a range of them, and each step is taken once.
+    """
+
+    def follow(steps: pa.Table) -> pa.Table:
+        ends = pa.concat_arrays([*steps["host_ip"].chunks, *steps["destination_ip"].chunks]).dictionary_encode()
+        sources, destinations = ends.indices.to_numpy().astype(np.int64).reshape(2, -1)
+        moments, ticks = np.unique(steps["moment"].to_numpy(), return_inverse=True)
+        never, hosts = len(moments), np.arange(len(ends.dictionary))
+        known = np.full(len(hosts), never)
+        known[sources] = np.searchsorted(moments, steps["arrival"].fill_null(-_BEFORE_ALL_TIME).to_numpy())
+        order = np.argsort(departures := sources * never + ticks)
+        departures = departures[order]
+
+        arrivals, taken_from = known.copy(), np.searchsorted(departures, (hosts + 1) * never)
+        frontier = hosts[known < never]
+        while len(frontier):
+            opened_from = np.searchsorted(departures, frontier * never + arrivals[frontier])
+            counts = taken_from[frontier] - opened_from
+            taken = order[np.repeat(taken_from[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+            taken_from[frontier] = opened_from
+            sooner = taken[ticks[taken] < arrivals[destinations[taken]]]
+            np.minimum.at(arrivals, destinations[sooner], ticks[sooner])
+            frontier = np.unique(destinations[sooner])
+        improved = hosts[arrivals < known]
+        return pa.table({"host_ip": ends.dictionary.take(improved), "moment": moments[arrivals[improved]]})
+
+    return follow

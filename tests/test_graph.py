@@ -1,6 +1,7 @@
 """Host groups and reachability, on long chains and on random graphs."""
 
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -14,9 +15,10 @@ def steps_frame(spark, steps):
     return local_frame(spark, rows, "source_ip string, destination_ip string, ts timestamp")
 
 
-def reach(spark, steps, origins):
+def reach(spark, steps, origins, steps_per_slice=graph.STEPS_PER_SLICE):
     starts = local_frame(spark, [(origin,) for origin in origins], "host_ip string")
-    return values(graph.reachable_hosts(steps_frame(spark, steps), starts), "host_ip", "reached_at", "is_direct")
+    reached = graph.reachable_hosts(steps_frame(spark, steps), starts, steps_per_slice)
+    return values(reached, "host_ip", "reached_at", "is_direct")
 
 
 def reach_by_brute_force(steps, origins):
@@ -56,7 +58,15 @@ def test_chains_of_any_length_run_forwards_in_time_only(spark, seconds_apart):
 def test_reach_equals_brute_force_on_a_random_graph(spark):
     random = Random(3)
     steps = [(f"h{random.randrange(60)}", f"h{random.randrange(60)}", random.randrange(12)) for _ in range(260)]
-    assert reach(spark, steps, ["h0", "h1", "silent"]) == reach_by_brute_force(steps, ["h0", "h1", "silent"])
+    assert reach(spark, steps, ["h0", "h1", "silent"], 40) == reach_by_brute_force(steps, ["h0", "h1", "silent"])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_long_chain_takes_a_pass_per_slice_whatever_the_partitions(spark):
+    steps = [(f"h{n}", f"h{n + 1}", n) for n in range(200)]
+    with mock.patch.object(graph, "_chain_follower", wraps=graph._chain_follower) as passes:
+        assert len(reach(spark, steps, ["h0"], steps_per_slice=100)) == 200
+    assert passes.call_count == 3
 
 
 def test_no_flows_give_no_groups_and_no_reach(spark):
