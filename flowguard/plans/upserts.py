@@ -7,8 +7,8 @@ from flowguard.functions.times import utc_day
 from flowguard.operators.feedback import invalid_events, newest_verdicts, valid_events
 from flowguard.operators.joins import Lookup
 from flowguard.operators.voting import add_votes
-from flowguard.sources.scratch import materialize, scratch_scope
-from flowguard.sources.tables import KeyedTable, Table
+from flowguard.sources.scratch import materialize
+from flowguard.sources.tables import Table
 
 
 def create_anomaly_index(anomalies: DataFrame, index_path: str) -> Table:
@@ -21,60 +21,49 @@ def create_anomaly_index(anomalies: DataFrame, index_path: str) -> Table:
 def apply_verdicts(index: Table, events: DataFrame, set_aside: Table) -> DataFrame:
     """Give each anomaly its newest verdict unless it has one as new, and return the updated ``doc_id``s.
 
-    Only batch dates with an update are rewritten, in one commit. ``set_aside`` is replaced by the events that
-    are no verdict or that name no anomaly, with the ``reason``.
+    A document has a row for each scan that reported it, and each row is judged by its own time. Only batch dates
+    with an update are rewritten, in one commit, which is refused if anything was published in the meantime.
+    ``set_aside`` is replaced by the events that are no verdict or that name no anomaly, with the ``reason``.
     """
-    anomalies = index.read()
+    version, anomalies = len(index.log.commits()), index.read()
     newest = newest_verdicts(events).selectExpr("doc_id", "user_feedback AS verdict", "feedback_timestamp AS given")
-    published = anomalies.selectExpr("doc_id", "batch_date", "feedback_timestamp", "true AS is_published")
-    verdicts = materialize(newest.join(published, "doc_id", "left"))
+    newest = Lookup(newest, ["doc_id"])
+    is_newer = F.expr("given IS NOT NULL AND (feedback_timestamp IS NULL OR feedback_timestamp < given)")
+    judged = materialize(newest.attach(anomalies.select("doc_id", "batch_date", "feedback_timestamp"), "inner"))
 
-    unknown = Lookup(verdicts.where("is_published IS NULL").select("doc_id"), ["doc_id"], is_stored=True)
-    unmatched = unknown.attach(valid_events(events), "left_semi").withColumn("reason", F.lit("unknown_document"))
+    known = Lookup(judged.select("doc_id"), ["doc_id"], is_stored=True)
+    unmatched = known.attach(valid_events(events), "left_anti").withColumn("reason", F.lit("unknown_document"))
     set_aside.replace(invalid_events(events).unionByName(unmatched).distinct())
 
-    is_newer = "is_published AND (feedback_timestamp IS NULL OR feedback_timestamp < given)"
-    updates = verdicts.where(is_newer).select("doc_id", "batch_date", "verdict", "given")
+    updates = judged.where(is_newer)
     touched_dates = [row.batch_date for row in updates.select("batch_date").distinct().collect()]
     if touched_dates:
-        touched = anomalies.where(F.col("batch_date").isin(touched_dates))
-        changes = {
-            "user_feedback": F.coalesce("verdict", "user_feedback"),
-            "feedback_timestamp": F.coalesce("given", "feedback_timestamp"),
-            "reviewed": F.expr("IF(verdict IS NULL, reviewed, true)"),
-        }
-        merged = touched.join(updates.drop("batch_date"), "doc_id", "left").withColumns(changes)
-        index.replace_partitions(merged.select(*anomalies.columns))
-    return updates.select("doc_id")
+        touched = newest.attach(anomalies.where(F.col("batch_date").isin(touched_dates)))
+        verdict = {"user_feedback": F.col("verdict"), "feedback_timestamp": F.col("given"), "reviewed": F.lit(True)}
+        changes = {name: F.when(is_newer, value).otherwise(F.col(name)) for name, value in verdict.items()}
+        index.replace_partitions(touched.withColumns(changes).select(*anomalies.columns), after=version)
+    return updates.select("doc_id").distinct()
 
 
 class CurrentRecords:
     """One record per document: that of its latest scan, with ``first_scan_time`` and ``scan_count``.
 
-    Loads may overlap, come in any order and be repeated. A narrow table of the scans that saw each document is
-    what keeps the count exact under repeats.
+    Loads may overlap, come in any order and be repeated. A load adds the records of the scans that are new for
+    their documents, and is compared only with the loads whose scan times overlap its own, so its cost does not
+    grow with the history. Later scans replace earlier ones when the index is read.
     """
 
     def __init__(self, spark: SparkSession, index_dir: str):
-        self.records = KeyedTable(spark, f"{index_dir}/records", ["doc_id"])
-        self._sightings = Table(spark, f"{index_dir}/sightings")
+        self._scans = Table(spark, f"{index_dir}/records")
 
     def merge(self, scored: DataFrame) -> None:
-        """Insert new documents and replace older records. Only the load's documents are written."""
-        sightings = scored.select("doc_id", "scan_time").distinct()
-        self._sightings.insert_missing(sightings, ["doc_id", "scan_time"], "scan_time")
+        """Insert new documents and supersede older records, in one commit."""
+        self._scans.insert_missing(add_votes(scored), ["doc_id", "scan_time"], "scan_time", has_copies=True)
 
-        contenders = add_votes(scored)
-        columns = contenders.columns
-        with scratch_scope(scored.sparkSession):
-            loaded = materialize(scored.select("doc_id").distinct())
-            if self.records.exists():
-                contenders = contenders.unionByName(self.records.read(matching=loaded).select(*columns))
-            winners = contenders.groupBy("doc_id").agg(F.max_by(F.struct(*columns), "scan_time").alias("winner"))
-            history = (
-                self._sightings.read()
-                .join(loaded, "doc_id", "left_semi")
-                .groupBy("doc_id")
-                .agg(F.min("scan_time").alias("first_scan_time"), F.count("*").alias("scan_count"))
-            )
-            self.records.upsert(winners.join(history, "doc_id").select("winner.*", "first_scan_time", "scan_count"))
+    def read(self) -> DataFrame:
+        """The current records. A filter on ``doc_id`` reaches the files."""
+        scans = self._scans.read()
+        latest = (F.max_by(name, "scan_time").alias(name) for name in scans.columns if name != "doc_id")
+        return scans.groupBy("doc_id").agg(
+            *latest, F.min("scan_time").alias("first_scan_time"), F.count("*").alias("scan_count")
+        )

@@ -8,7 +8,7 @@ from flowguard.plans import corpus, preparation
 from flowguard.queries.common import SQL_COMPLETE, SQL_DOCUMENTS, SQL_JUDGED, sql_minute_behaviour
 from flowguard.schemas import FLOW_FIELDS, NUMERIC_FIELDS
 from flowguard.sources.frames import use_all_cores
-from flowguard.sources.inputs import read_table
+from flowguard.sources.inputs import read_checked_table, read_table
 from flowguard.sources.scratch import materialize, new_folder
 from flowguard.sources.tables import Table
 
@@ -150,7 +150,7 @@ PREPARE_TRAINING_CORPUS_SQL = f"""
 def training_set_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled corpus and the judged anomalies as one training set."""
     output = Table(spark, new_folder(spark, "training-set"))
-    labelled, anomalies = (read_table(spark, data_dir, name) for name in ("labelled_flows", "anomaly_docs"))
+    labelled, anomalies = (read_checked_table(spark, data_dir, name) for name in ("labelled_flows", "anomaly_docs"))
     corpus.build_training_set(labelled, anomalies, output)
     flow = ("ts", "source_ip", "destination_ip", "destination_port", "session_iflow_bytes")
     return output.read().select("origin", "record_id", *flow, "label", "model_score", "feedback_timestamp")

@@ -12,7 +12,7 @@ from flowguard.queries.common import CLOCK, SQL_CLOCK, SQL_COMPLETE, SQL_DOCUMEN
 from flowguard.schemas import CRITICAL_FIELDS, LOGGED_FIELDS
 from flowguard.sources import log_store, records
 from flowguard.sources.frames import local_frame, require_columns, use_all_cores
-from flowguard.sources.inputs import read_table
+from flowguard.sources.inputs import read_checked_table, read_table
 from flowguard.sources.scratch import new_folder
 from flowguard.sources.tables import Table
 from flowguard.sources.tracking import TrackingLog
@@ -164,9 +164,9 @@ def flow_records_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the logs as flat JSON records with dotted names, and read them back without loss."""
     path = new_folder(spark, "records")
     columns = ["doc_id", *LOGGED_FIELDS]
-    flows = use_all_cores(require_columns(read_table(spark, data_dir, "flow_logs"), columns).select(*columns))
-    records.to_records(flows).write.json(path)
-    read_back = require_columns(records.read_raw_records(spark, path, flows.schema), columns, path)
+    flows = use_all_cores(require_columns(read_checked_table(spark, data_dir, "flow_logs"), columns).select(*columns))
+    records.write_records(flows, path)
+    read_back = records.read_raw_records(spark, path, flows.schema, required=columns)
     times = [F.col("ts").alias("ts_text"), parse_iso_time(F.col("ts")).alias("ts")]
     return read_back.select("doc_id", *times, *LOGGED_FIELDS[1:])
 

@@ -124,7 +124,7 @@ def evaluated_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     even_hour = F.expr("pmod(floor(unix_seconds(scan_time) / 3600), 2) = 0")
     index.merge(scored.where(even_hour))
     index.merge(scored.where(~even_hour))
-    return index.records.read().select("doc_id", "scan_time", "first_scan_time", "scan_count", "votes", "model_score")
+    return index.read().select("doc_id", "scan_time", "first_scan_time", "scan_count", "votes", "model_score")
 
 
 EVALUATED_INDEX_UPSERT_SQL = f"""

@@ -89,3 +89,16 @@ TABLE_SCHEMAS = {
     "net_zones": "zone_name string, start_ip string, end_ip string, denied_zones array<string>",
     "time_blocks": "block_id bigint, block_start timestamp",
 }
+
+# Every column that an evaluated or published flow can have, with its type.
+RECORD_TYPES = {
+    **dict(
+        column.split()
+        for table in ("scored_flows", "anomaly_docs", "flow_logs")
+        for column in TABLE_SCHEMAS[table].split(",")
+    ),
+    "msg_code": "bigint",
+    "votes": "int",
+    "is_listed": "boolean",
+    "is_anomaly": "boolean",
+}

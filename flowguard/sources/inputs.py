@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowguard.errors import MissingInputError
 from flowguard.schemas import TABLE_SCHEMAS
 from flowguard.sources import files
+from flowguard.sources.commits import FOLDER_COLUMN
+from flowguard.sources.records import any_spelling, as_flows
 from flowguard.sources.tables import Table
 
 
@@ -17,15 +20,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def open_input(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As ``read_table``, but a column that the files lack is absent instead of null, so that a job can name it."""
+    stored = set(open_input(spark, table_path(data_dir, name)).columns)
+    table = read_table(spark, data_dir, name)
+    return table.select(*(column for column in table.columns if column in stored))
+
+
+def has_input(spark: SparkSession, path: str) -> bool:
+    """Whether there is something to read at the path. A table whose first write never finished is nothing."""
+    if Table(spark, path).exists():
+        return True
+    return files.exists(spark, path) and not any(
+        name.startswith(f"{FOLDER_COLUMN}=") for name in files.list_names(spark, path)
+    )
+
+
+def open_input(spark: SparkSession, path: str, schema: str | None = None, json_schema: str | None = None) -> DataFrame:
     """Whatever table is at the path, with the columns that it has there.
 
     That is a table that one of the jobs committed, a ``.json`` file with one array of records, ``.jsonl`` with
-    a record per line, or else plain Parquet, which is read with ``schema`` if one is given.
+    a record per line, or else plain Parquet. Plain files are read with ``schema`` if one is given. JSON, whose
+    schema would otherwise take a pass to infer, can be given a ``json_schema`` of its own.
     """
-    files.require_inputs(spark, path)
+    if not has_input(spark, path):
+        raise MissingInputError(f"input not found: {path}")
     if path.endswith((".json", ".jsonl")):
-        return spark.read.json(path, multiLine=path.endswith(".json"), mode="FAILFAST")
+        reader = spark.read.options(multiLine=path.endswith(".json"), mode="FAILFAST")
+        declared = json_schema or schema
+        return as_flows(reader.json(path, any_spelling(declared))) if declared else reader.json(path)
     table = Table(spark, path)
     if table.exists():
         return table.read()

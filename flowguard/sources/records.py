@@ -4,14 +4,16 @@ Documents use dotted names and ISO times; DataFrames use underscored names and t
 line keeps the files splittable.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from flowguard.errors import MissingColumnsError
 from flowguard.functions.times import format_iso_time, parse_iso_time
-from flowguard.schemas import DOTTED_NAMES
+from flowguard.schemas import DOTTED_NAMES, RECORD_TYPES
 from flowguard.sources import files
 from flowguard.sources.frames import as_struct, require_columns
 
@@ -49,24 +51,49 @@ def underscore_names(frame: DataFrame) -> DataFrame:
 
 
 def as_flows(frame: DataFrame) -> DataFrame:
-    """As ``underscore_names``, and read ``ts`` as a time if it came as text."""
+    """As ``underscore_names``, and read every known time column as a time if it came as text."""
     flat = underscore_names(frame)
-    return _parse_times(flat, ["ts"] if ("ts", "string") in flat.dtypes else [])
+    texts = [name for name, kind in flat.dtypes if kind == "string"]
+    return _parse_times(flat, [name for name in texts if RECORD_TYPES.get(name) == "timestamp"])
 
 
-def read_raw_records(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Flat JSON records under underscored names, with their times still as text."""
+def any_spelling(schema: StructType | str) -> StructType:
+    """The JSON schema that reads these columns under underscored, dotted or nested names, in ``_source`` or not."""
+    struct = as_struct(schema)
+    tree: dict = {}
+    for name, field in zip(struct.names, _json_schema(struct), strict=True):
+        tree[name] = tree[field.name] = field.dataType
+        *parents, leaf = field.name.split(".")
+        reduce(lambda node, key: node.setdefault(key, {}), parents, tree)[leaf] = field.dataType
+    return _as_nested_struct({**tree, "_source": tree})
+
+
+def write_records(flows: DataFrame, path: str) -> None:
+    """Write flat JSON records. Nulls are written too, so a reader can tell an empty column from a missing one."""
+    to_records(flows).write.json(path, ignoreNullFields=False)
+
+
+def read_raw_records(
+    spark: SparkSession, path: str, schema: StructType | str, required: Collection[str] = ()
+) -> DataFrame:
+    """Flat JSON records under underscored names, with their times still as text.
+
+    It is an error if there are records, and none of them has the key of a ``required`` column.
+    """
     files.require_inputs(spark, path)
-    return underscore_names(spark.read.json(path, _json_schema(as_struct(schema)), mode="FAILFAST"))
+    records = underscore_names(spark.read.json(path, _json_schema(as_struct(schema)), mode="FAILFAST"))
+    require_columns(records, required, path)
+    if missing := required and _absent_keys(spark.read.text(path), required):
+        raise MissingColumnsError(path, missing)
+    return records
 
 
 def read_records(
-    spark: SparkSession, path: str, schema: StructType | str, required: Iterable[str] = ()
+    spark: SparkSession, path: str, schema: StructType | str, required: Collection[str] = ()
 ) -> DataFrame:
-    """Flat JSON records as a frame of the given schema, which must have the ``required`` columns."""
+    """As ``read_raw_records``, as a frame of the given schema."""
     struct = as_struct(schema)
-    records = require_columns(read_raw_records(spark, path, struct), required, path)
-    return _parse_times(records, _time_columns(struct))
+    return _parse_times(read_raw_records(spark, path, struct, required), _time_columns(struct))
 
 
 def read_hit_lines(
@@ -83,6 +110,22 @@ def read_hit_lines(
     return _parse_times(flat, _time_columns(struct)).selectExpr(*struct.names)
 
 
+def _absent_keys(lines: DataFrame, columns: Collection[str]) -> list[str]:
+    """The columns whose keys no line has. The first line usually has them all, which saves reading the others."""
+    keys = lines.select(F.json_object_keys("value").alias("keys")).dropna()
+    first = keys.first()
+    doubtful = [name for name in columns if first and _JSON_KEYS.get(name, name) not in first["keys"]]
+    if not doubtful:
+        return []
+    seen = keys.agg(*(F.bool_or(F.array_contains("keys", _JSON_KEYS.get(name, name))) for name in doubtful)).first()
+    return [name for name, is_seen in zip(doubtful, seen, strict=True) if not is_seen]
+
+
+def _as_nested_struct(tree: dict) -> StructType:
+    fields = ((key, _as_nested_struct(kind) if isinstance(kind, dict) else kind) for key, kind in tree.items())
+    return StructType([StructField(key, kind) for key, kind in fields])
+
+
 def _leaf_paths(schema: StructType, prefix: tuple[str, ...] = ()) -> Iterable[tuple[str, ...]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

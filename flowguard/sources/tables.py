@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flowguard.clock import to_micros
+from flowguard.errors import FlowGuardError
 from flowguard.operators.joins import Lookup
 from flowguard.sources import files
 from flowguard.sources.commits import FOLDER_COLUMN, Commit, CommitLog
@@ -65,8 +66,13 @@ class Table:
         """Make these rows the whole table."""
         return self._write(rows, name, _REPLACE)
 
-    def replace_partitions(self, rows: DataFrame, name: str | None = None) -> Commit:
-        """Replace the values of the first partition column that occur in the rows, and keep the others."""
+    def replace_partitions(self, rows: DataFrame, name: str | None = None, after: int | None = None) -> Commit:
+        """Replace the values of the first partition column that occur in the rows, and keep the others.
+
+        Rows that derive from the table as it was ``after`` so many commits are refused if it has changed since.
+        """
+        if after is not None and after != len(self.log.commits()):
+            raise FlowGuardError(f"{self.root} was written to in the meantime; run the job again")
         if not self._partition_by:
             raise ValueError(f"{self.root} has no partitions to replace")
         return self._write(rows, name, _REPLACE_PARTITIONS)
@@ -97,7 +103,13 @@ class Table:
 
     def compact(self) -> Commit:
         """Rewrite the table as one commit, which spares readers the many small ones."""
-        return self.replace(self.read().hint("rebalance", *self._partition_by))
+        spans = [commit.info for commit, _ in self._live()]
+        span = {
+            end: F.lit(extreme(info[end] for info in spans))
+            for end, extreme in (("earliest", min), ("latest", max))
+            if spans and all(end in info for info in spans)
+        }
+        return self._write(self.read().hint("rebalance", *self._partition_by), None, _REPLACE, span)
 
     def live_folders(self) -> list[str]:
         """The folders that ``read`` uses. Retention may drop any other data folder under the root."""

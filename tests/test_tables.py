@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from flowguard.clock import to_micros
 from flowguard.errors import FlowGuardError, MissingInputError
 from flowguard.sources import files
 from flowguard.sources.frames import local_frame
@@ -49,6 +50,8 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table.replace_partitions(pairs(spark))
     assert values(table.read(), "key", "amount") == [(None, 5), ("007", 1), ("a/b", 4), ("a/b", 6)]
     assert table.row_count() == 4
+    with pytest.raises(FlowGuardError, match="in the meantime"):
+        table.replace_partitions(pairs(spark, ("007", 7)), after=3)
 
 
 def test_inserting_missing_rows_works_before_and_after_compaction(spark, tmp_path):
@@ -59,7 +62,8 @@ def test_inserting_missing_rows_works_before_and_after_compaction(spark, tmp_pat
         return table.insert_missing(rows, ["key"], "ts").info["rows"]
 
     assert [insert(1, 2), insert(), insert(2, 3), insert(9), insert(1, 9)] == [2, 0, 1, 1, 0]
-    table.compact()
+    compacted = table.compact().info
+    assert (compacted["earliest"], compacted["latest"]) == (to_micros(at(1)), to_micros(at(9)))
     assert insert(3, 4) == 1
     assert values(table.read(), "key") == [1, 2, 3, 4, 9]
 
