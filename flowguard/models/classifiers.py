@@ -1,7 +1,6 @@
 """The three supervised models that vote, fitted and applied with Spark ML."""
 
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -38,11 +37,7 @@ MODEL_TYPES = {
 _VECTOR = "model_vector"
 _PROBABILITY = "model_probability"
 
-# A pass of the forest puts each row through all of its trees, while the other two make many light passes. So the
-# forest is worth splitting sooner. Beyond a few tasks, each is filled up before another is added.
-_LEAST_ROWS_PER_TASK = {"random_forest": 4_000, "logistic_regression": 100_000, "boosted_trees": 30_000}
-_MOST_ROWS_PER_TASK = 250_000
-_FEW_TASKS = 6
+TRAINING_PARTITIONS_SETTING = "spark.flowguard.trainingPartitions"
 
 
 @dataclass(frozen=True)
@@ -50,10 +45,10 @@ class TrainingSettings:
     """Sizes of the three classifiers. Depths are bounded so that models stay small however large the corpus."""
 
     forest_trees: int = 100
-    forest_depth: int = 10
+    forest_depth: int = 15
     logistic_iterations: int = 3000
-    boosted_trees: int = 20
-    boosted_depth: int = 5
+    boosted_trees: int = 100
+    boosted_depth: int = 6
     boosting_step: float = 0.3
     split_candidates: int = 64
     seed: int = DEFAULT_SEED
@@ -86,18 +81,14 @@ def fit_classifiers(train: DataFrame, key: str, settings: TrainingSettings) -> d
         raise FlowGuardError("there are no rows to train on")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=two_classes)
-
-    def lay_out(tasks: int) -> DataFrame:
-        # Bagging depends on the layout, so it is fixed by the data alone: the same rows give the same models.
-        return checkpoint(_with_vector(train.repartition(tasks, key).sortWithinPartitions(key)).select(_VECTOR, label))
-
     spark, estimators = train.sparkSession, settings.estimators(rows)
-    sizes = {training_tasks(name, rows) for name in estimators}
-    layouts = dict(zip(sizes, side_by_side(spark, *(partial(lay_out, tasks) for tasks in sizes)), strict=True))
+    # Bagging depends on the layout, so the key fixes it: the same rows and setting give the same models.
+    ordered = train.repartition(training_partitions(spark), key).sortWithinPartitions(key)
+    layout = checkpoint(_with_vector(ordered).select(_VECTOR, label))
 
     def fit(name: str, estimator: Estimator) -> Model | None:
         try:
-            return _without_summary(estimator.fit(layouts[training_tasks(name, rows)]), spark)
+            return _without_summary(estimator.fit(layout), spark)
         except Exception:
             logger.exception("training %s failed", name)
             return None
@@ -125,10 +116,9 @@ def classify(matrix: DataFrame, classifiers: Mapping[str, Model]) -> DataFrame:
     return scored.drop(_VECTOR)
 
 
-def training_tasks(model_name: str, rows: int) -> int:
-    """The number of partitions in which this model trains fastest on this many rows."""
-    worthwhile = min(math.ceil(rows / _LEAST_ROWS_PER_TASK[model_name]), _FEW_TASKS)
-    return max(worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
+def training_partitions(spark: SparkSession) -> int:
+    """In how many partitions all models train: ``spark.flowguard.trainingPartitions``, or else one per core."""
+    return int(spark.conf.get(TRAINING_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
 def _without_summary(model: Model, spark: SparkSession) -> Model:

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.models.classifiers import training_tasks
+from flowguard.models.classifiers import training_partitions
 from flowguard.operators.cleaning import has_all
 from flowguard.sources.frames import local_frame
 from flowguard.sources.scratch import checkpoint, materialize_measured
@@ -72,8 +72,7 @@ def logistic_weights(labelled: DataFrame, features: Sequence[str], max_iteration
     if not 0 < data.positives < data.count:
         return local_frame(spark, [], _WEIGHT_SCHEMA)
     regression = LogisticRegression(maxIter=max_iterations, regParam=1 / data.count, standardization=False)
-    tasks = training_tasks("logistic_regression", data.count)
-    model = regression.fit(checkpoint(data.vectors().repartition(tasks)))
+    model = regression.fit(checkpoint(data.vectors().repartition(training_partitions(spark))))
     weights = model.coefficients.toArray()
 
     margins = data.rows.select("label", (data.weighted_sum(weights) + model.intercept).alias("margin"))

@@ -1,7 +1,9 @@
 """One folder for all model versions, their training runs and the record of what is deployed."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from itertools import chain, count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,13 @@ from flowguard.errors import MissingInputError
 from flowguard.models.classifiers import MODEL_NAMES
 from flowguard.models.versions import Ensemble, ModelVersion
 from flowguard.schemas import TABLE_SCHEMAS
+from flowguard.sources import files
 from flowguard.sources.commits import CommitLog
 from flowguard.sources.frames import local_frame
 from flowguard.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 INITIAL_VERSION = "initial"
 CANDIDATE, REJECTED, ACCEPTED = "candidate", "rejected", "accepted"
 
@@ -83,21 +88,45 @@ class Registry:
         """A saved version with all its classifiers, or ``only`` the named ones."""
         return ModelVersion.load(self.spark, self._models(name).require_latest().path, only)
 
+    def new_corpus_version(self) -> str:
+        """A name for the next version that is trained on a corpus: ``initial``, then ``corpus-2`` and so on."""
+        names = chain([INITIAL_VERSION], (f"corpus-{number}" for number in count(2)))
+        return next(name for name in names if not self.has_version(name))
+
+    def classifiers_of(self, version: str) -> list[str]:
+        """The names of the classifiers that are saved under a version; none if there is no such version."""
+        saved = self._models(version).latest()
+        return files.read_json(self.spark, f"{saved.path}/version.json")["classifiers"] if saved else []
+
     def deploy(self, version: str, model_names: Iterable[str]) -> None:
-        """Put these classifiers of a version into service, all at once."""
-        self._deployments.note(version, models=list(model_names))
+        """Put these classifiers of a version into service, all at once. Deploying an earlier one rolls back."""
+        deployment, latest = {"version": version, "models": sorted(model_names)}, self._deployments.latest()
+        if latest is None or latest.info != deployment:
+            self._deployments.commit(None, lambda _: deployment)
 
     def serving_versions(self) -> dict[str, str]:
-        """The version that each deployed classifier comes from."""
-        return {name: commit.name for commit in self._deployments.commits() for name in commit.info["models"]}
+        """The version that each classifier comes from: that of its last deployment whose model is saved here."""
+        serving: dict[str, str] = {}
+        for deployment in reversed(self._deployments.commits()):
+            version = deployment.info["version"]
+            wanted = [name for name in deployment.info["models"] if name not in serving]
+            saved = self.classifiers_of(version) if wanted else []
+            serving |= {name: version for name in wanted if name in saved}
+            if absent := [name for name in wanted if name not in saved]:
+                logger.warning("version %s has no saved %s, so earlier models serve", version, ", ".join(absent))
+        return {name: serving[name] for name in MODEL_NAMES if name in serving}
 
     def load_deployed(self, required: Iterable[str] = MODEL_NAMES) -> Ensemble:
         """The classifiers in service, each with the forest and vocabulary of its own version."""
         serving = self.serving_versions()
         if missing := [name for name in required if name not in serving]:
             raise MissingInputError(f"{self.root} has no deployed {', '.join(missing)}")
+        return self.load_ensemble(serving)
+
+    def load_ensemble(self, versions: Mapping[str, str]) -> Ensemble:
+        """Each named classifier from the given version."""
         served: dict[str, list[str]] = {}
-        for name, version in serving.items():
+        for name, version in versions.items():
             served.setdefault(version, []).append(name)
         return Ensemble([self.load_version(version, names) for version, names in served.items()])
 

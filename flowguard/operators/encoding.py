@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.operators.cleaning import has_all
-from flowguard.operators.features import Vocabulary, engineer_features
+from flowguard.operators.features import FeatureTables, add_row_features
 from flowguard.sources.frames import require_columns
 
 # The model inputs, in their trained order.
@@ -56,33 +56,45 @@ def hash_encode(
     flows: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS, buckets: int = HASH_BUCKETS
 ) -> DataFrame:
     """Add ``buckets``: how many of the row's texts have each value of MD5 modulo the number of buckets."""
-    hashed, counts = _bucket_counts(flows, columns, buckets)
-    return hashed.selectExpr(*flows.columns, f"array({', '.join(f'int({count})' for count in counts)}) AS buckets")
+    counts = ", ".join(f"int({count})" for count in _bucket_counts(len(columns), buckets))
+    return _with_letters(flows, columns, buckets).selectExpr(*flows.columns, f"array({counts}) AS buckets")
 
 
 def add_feature_vector(flows: DataFrame) -> DataFrame:
     """Add ``features``: the bucket counts and then the numeric inputs, with 0 for null."""
-    kept = require_columns(flows, MODEL_INPUTS, "the model input").drop("features")
-    hashed, counts = _bucket_counts(kept, CATEGORICAL_INPUTS, HASH_BUCKETS)
-    values = [*(f"double({n})" for n in counts), *(f"coalesce(double({n}), 0D)" for n in NUMERIC_INPUTS)]
-    return hashed.selectExpr(*kept.columns, f"array({', '.join(values)}) AS features")
+    return _with_vector(_with_letters(require_columns(flows, MODEL_INPUTS, "the model input").drop("features")))
+
 
+def feature_matrix(flows: DataFrame, tables: FeatureTables | None = None) -> DataFrame:
+    """The flows that have all critical fields, with ``features``. ``tables`` default to those of these stored flows.
 
-def feature_matrix(flows: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """The flows that have all critical fields, with ``features`` that are computed over all the stored flows."""
-    return add_feature_vector(engineer_features(flows, vocabulary).where(has_all()))
+    The texts are hashed before the joins, so those that the caller does not keep are never shuffled.
+    """
+    hashed = _with_letters(add_row_features(flows.where(has_all())))
+    return _with_vector((tables or FeatureTables.of(flows)).add_to(hashed))
 
 
-def _bucket_counts(flows: DataFrame, columns: Sequence[str], buckets: int) -> tuple[DataFrame, list[str]]:
-    """The flows with a helper column, and the SQL over that column that gives each bucket's count.
+def _with_letters(
+    flows: DataFrame, columns: Sequence[str] = CATEGORICAL_INPUTS, buckets: int = HASH_BUCKETS
+) -> DataFrame:
+    """Add a helper column with one character per text, whose code is the text's bucket.
 
-    The helper has one character per text, whose code is the text's bucket. Counting characters takes one call
-    per bucket; comparing every text with every bucket would generate a method too large for the JIT compiler.
+    Counting characters takes one call per bucket; comparing every text with every bucket would generate a method
+    too large for the JIT compiler.
     """
     if buckets < 1 or 128 % buckets:
         raise ValueError("the number of hash buckets must be a power of two, up to 128")
     last_byte = f"int(conv(substring(md5(coalesce(text, '{MISSING_CATEGORY}')), 31), 16, 10))"
     texts = ", ".join(f"string({name})" for name in columns)
     letters = f"array_join(transform(array({texts}), text -> chr({last_byte} % {buckets})), '')"
-    counts = [f"{len(columns)} - octet_length(replace(_letters, chr({bucket})))" for bucket in range(buckets)]
-    return flows.withColumn("_letters", F.expr(letters)), counts
+    return flows.withColumn("_letters", F.expr(letters))
+
+
+def _bucket_counts(texts: int, buckets: int) -> list[str]:
+    return [f"{texts} - octet_length(replace(_letters, chr({bucket})))" for bucket in range(buckets)]
+
+
+def _with_vector(hashed: DataFrame) -> DataFrame:
+    counts = _bucket_counts(len(CATEGORICAL_INPUTS), HASH_BUCKETS)
+    values = [*(f"double({n})" for n in counts), *(f"coalesce(double({n}), 0D)" for n in NUMERIC_INPUTS)]
+    return hashed.selectExpr("* EXCEPT (_letters)", f"array({', '.join(values)}) AS features")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.hashing import stable_session_id
@@ -10,6 +10,7 @@ from flowguard.functions.times import utc_minute
 from flowguard.operators.joins import Lookup
 from flowguard.operators.ordered import number_rows
 from flowguard.parallel import side_by_side
+from flowguard.sources.scratch import materialize
 
 MINUTE_FEATURES = ("flow_count_per_minute", "unique_dst_ports", "port_entropy")
 NO_MESSAGE_CODE = -1
@@ -70,11 +71,14 @@ def number_messages(flows: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """Numbers for log messages, kept as a distributed table of ``message`` and ``msg_code``."""
+    """Numbers for log messages, kept as a distributed table of ``message`` and ``msg_code``.
+
+    Messages can be long, so they are joined by their digests.
+    """
 
     def __init__(self, codes: DataFrame, is_stored: bool = False):
-        self._lookup = Lookup(codes, ["message"], is_stored)
-        self.codes = self._lookup.table
+        self.codes = codes if is_stored else materialize(codes)
+        self._lookup = Lookup(self.codes.select(_message_digest(), "msg_code"), ["message_digest"], is_stored=True)
 
     @classmethod
     def of(cls, flows: DataFrame) -> "Vocabulary":
@@ -83,8 +87,9 @@ class Vocabulary:
 
     def add_codes(self, flows: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
         """Add ``msg_code``, which is -1 for a null message and for one outside the vocabulary."""
-        coded = self._lookup.attach(flows.drop("msg_code"), key_source=key_source)
-        return coded.withColumn("msg_code", F.coalesce("msg_code", F.lit(NO_MESSAGE_CODE)))
+        keys = None if key_source is None else key_source.select(_message_digest())
+        coded = self._lookup.attach(flows.drop("msg_code").select("*", _message_digest()), key_source=keys)
+        return coded.drop("message_digest").withColumn("msg_code", F.coalesce("msg_code", F.lit(NO_MESSAGE_CODE)))
 
 
 def engineer_features(flows: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
@@ -114,8 +119,13 @@ class FeatureTables:
 
     def add_to(self, flows: DataFrame) -> DataFrame:
         """Add all nine features to some or all flows of the batch."""
-        with_behaviour = self.behaviour.attach(_with_minute(flows)).drop("minute_start")
-        return add_row_features(self.vocabulary.add_codes(with_behaviour, key_source=flows))
+        # Coding comes first, so that a message which no later step needs enters no shuffle.
+        coded = _with_minute(self.vocabulary.add_codes(flows))
+        return add_row_features(self.behaviour.attach(coded, key_source=_with_minute(flows)).drop("minute_start"))
+
+
+def _message_digest() -> Column:
+    return F.unhex(F.sha2("message", 256)).alias("message_digest")
 
 
 def _with_minute(flows: DataFrame) -> DataFrame:

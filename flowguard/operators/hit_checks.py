@@ -19,7 +19,8 @@ from flowguard.sources.scratch import materialize_measured
 
 def inspect_entries(hit_files: DataFrame) -> DataFrame:
     """The findings on every entry, and a row for each file without entries; unreadable files keep their ``body``."""
-    entries = hits.file_entries(hit_files).withColumn("has_source", F.isnotnull("source"))
+    shortened = hit_files.withColumn("text", json_values.with_short_numbers("body"))
+    entries = hits.file_entries(shortened, "text").withColumn("has_source", F.isnotnull("source"))
     flaws = {
         "untimed": F.isnull(hits.typed_field("ts")),
         "mistyped": reduce(or_, (~json_values.is_integer(name) for name in NUMERIC_FIELDS)),
@@ -29,7 +30,7 @@ def inspect_entries(hit_files: DataFrame) -> DataFrame:
 
 def total_findings(findings: DataFrame) -> DataFrame:
     """Per file, its status and how many entries lack content, have a bad time or type, or were seen before."""
-    per_file = findings.groupBy("file_id").agg(
+    per_file = findings.groupBy(*hits.FILE_KEY).agg(
         F.expr("max(file_status) AS file_status"),
         F.expr("count(hit_position) AS entries"),
         F.expr("count(hit_position) - count_if(has_source) AS without_source"),
@@ -37,9 +38,10 @@ def total_findings(findings: DataFrame) -> DataFrame:
         F.expr("count_if(mistyped) AS wrong_type"),
     )
     # Every entry but a document's first is a repeat, so it is enough to know where each document is new.
-    debuts = findings.where("hit_position IS NOT NULL").groupBy("doc_id").agg(F.min("file_id").alias("file_id"))
-    new_documents = debuts.groupBy("file_id").agg(F.count("*").alias("debuts"))
-    return per_file.join(new_documents, "file_id", "left").selectExpr(
+    first_file = F.min(F.struct(*hits.FILE_KEY)).alias("file")
+    debuts = findings.where("hit_position IS NOT NULL").groupBy("doc_id").agg(first_file).select("file.*")
+    new_documents = debuts.groupBy(*hits.FILE_KEY).agg(F.count("*").alias("debuts"))
+    return per_file.join(new_documents, list(hits.FILE_KEY), "left").selectExpr(
         "* EXCEPT (debuts)", "entries - coalesce(debuts, 0) AS repeated"
     )
 
@@ -48,7 +50,7 @@ def coerce_numbers(hit_files: DataFrame) -> DataFrame:
     """Each hit's numeric fields as doubles, with 0 for anything unusable and a count of the ``defaulted``."""
     raw = hits.with_raw_fields(hits.raw_hits(hit_files), NUMERIC_FIELDS)
     return raw.withColumns({name: json_values.as_number(name) for name in NUMERIC_FIELDS}).selectExpr(
-        "file_id",
+        *hits.FILE_KEY,
         "hit_position",
         *(f"coalesce({name}, 0D) AS {name}" for name in NUMERIC_FIELDS),
         f"{' + '.join(f'int({name} IS NULL)' for name in NUMERIC_FIELDS)} AS defaulted",
@@ -58,9 +60,9 @@ def coerce_numbers(hit_files: DataFrame) -> DataFrame:
 def file_watermarks(hit_files: DataFrame, window_end: datetime) -> DataFrame:
     """The mark that each readable file justifies: its latest event time, else the end of the pull window."""
     entries = hits.file_entries(hit_files).where(~F.col("file_status").isin(*hits.UNREADABLE_STATUSES))
-    times = hits.with_raw_fields(entries, ["ts"]).select("file_id", hits.typed_field("ts").alias("ts"))
+    times = hits.with_raw_fields(entries, ["ts"]).select(*hits.FILE_KEY, hits.typed_field("ts").alias("ts"))
     mark = F.coalesce(F.max("ts"), F.lit(as_utc(window_end)))
-    return times.groupBy("file_id").agg(
+    return times.groupBy(*hits.FILE_KEY).agg(
         F.expr("count(ts) AS timed_hits"),
         format_iso_time(mark, fraction_digits=3).alias("next_mark"),
         F.expr("count(ts) = 0 AS used_fallback"),

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from flowguard.models.isolation_forest import fit_and_score, fit_forest
+from flowguard.models.isolation_forest import calibrate_on, fit_and_score, fit_on_flows
 from flowguard.models.versions import ModelVersion
-from flowguard.operators.cleaning import has_all
 from flowguard.operators.encoding import add_feature_vector, feature_matrix
+from flowguard.operators.features import FeatureTables
 from flowguard.plans.corpus import corpus_examples
 from flowguard.plans.preparation import stored_documents
 from flowguard.sources.scratch import scratch_scope
@@ -15,15 +15,16 @@ def save_log_forest(logs: DataFrame, folder: str) -> None:
     """Fit a forest on the scorable documents of the logs, and save it as a table of nodes."""
     with scratch_scope(logs.sparkSession):
         flows = stored_documents(logs)
-        forest = fit_forest(feature_matrix(flows), "doc_id", rows=flows.where(has_all()).count())
+        forest = fit_on_flows(flows, "doc_id", FeatureTables.of(flows))
     forest.save(logs.sparkSession, folder)
 
 
 def score_within_batch(logs: DataFrame) -> DataFrame:
     """Each scorable document's scores from a forest that was fitted on these very logs."""
     flows = stored_documents(logs)
-    matrix = feature_matrix(flows).select("doc_id", "features")
-    return fit_and_score(matrix, "doc_id", rows=flows.where(has_all()).count(), keep_features=False)[1]
+    tables = FeatureTables.of(flows)
+    matrix = feature_matrix(flows, tables).select("doc_id", "features")
+    return calibrate_on(fit_on_flows(flows, "doc_id", tables), matrix, keep_features=False)[1]
 
 
 def save_corpus_forest(labelled: DataFrame, folder: str) -> DataFrame:
@@ -36,4 +37,5 @@ def save_corpus_forest(labelled: DataFrame, folder: str) -> DataFrame:
 
 def score_against_corpus(logs: DataFrame, saved: ModelVersion) -> DataFrame:
     """Each scorable document's scores from a saved forest, which compare between batches."""
-    return saved.forest.score(feature_matrix(stored_documents(logs), saved.vocabulary))
+    flows = stored_documents(logs)
+    return saved.forest.score(feature_matrix(flows, FeatureTables.of(flows, saved.vocabulary)))

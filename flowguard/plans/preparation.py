@@ -22,11 +22,13 @@ def flatten_hit_files(hit_files: DataFrame, output_dir: str) -> DataFrame:
     """Write all hits as a flat table by event day, set unreadable files aside, and return the table."""
     spark = hit_files.sparkSession
     flat = Table(spark, f"{output_dir}/flows", partition_by=["event_day"])
-    side_by_side(
-        spark,
-        partial(flat.replace, with_event_day(hits.flatten_hits(hit_files))),
-        partial(Table(spark, f"{output_dir}/unreadable").replace, hits.unreadable_files(hit_files)),
-    )
+    with scratch_scope(spark):
+        contents = materialize(hits.file_contents(hit_files))
+        side_by_side(
+            spark,
+            partial(flat.replace, with_event_day(hits.hits_in(contents))),
+            partial(Table(spark, f"{output_dir}/unreadable").replace, hits.unreadable_files_in(contents)),
+        )
     return flat.read().drop("event_day")
 
 
@@ -36,11 +38,10 @@ def audit_hit_files(hit_files: DataFrame, output_dir: str) -> DataFrame:
     audit, quarantine = Table(spark, f"{output_dir}/audit"), Table(spark, f"{output_dir}/quarantine")
     with scratch_scope(spark):
         findings = materialize(hit_checks.inspect_entries(hit_files))
-        unreadable = findings.where(findings.file_status.isin(*hits.UNREADABLE_STATUSES))
         side_by_side(
             spark,
             partial(audit.replace, hit_checks.total_findings(findings)),
-            partial(quarantine.replace, unreadable.select("file_id", "body", "file_status")),
+            partial(quarantine.replace, hits.unreadable_files_in(findings)),
         )
     return audit.read()
 

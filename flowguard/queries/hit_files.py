@@ -51,7 +51,8 @@ _SQL_ENTRIES = f"""(
 
 def flatten_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of every readable file as a flat, typed flow."""
-    return preparation.flatten_hit_files(hit_files_of(spark, data_dir), new_folder(spark, "flat-hits"))
+    flat = preparation.flatten_hit_files(hit_files_of(spark, data_dir), new_folder(spark, "flat-hits"))
+    return flat.drop("file_path")
 
 
 FLATTEN_HITS_SQL = f"""
@@ -62,7 +63,7 @@ FLATTEN_HITS_SQL = f"""
 
 def audit_hit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's status and its counts of flawed and repeated entries."""
-    return preparation.audit_hit_files(hit_files_of(spark, data_dir), new_folder(spark, "hit-audit"))
+    return preparation.audit_hit_files(hit_files_of(spark, data_dir), new_folder(spark, "hit-audit")).drop("file_path")
 
 
 AUDIT_HIT_FILES_SQL = f"""
@@ -81,7 +82,7 @@ AUDIT_HIT_FILES_SQL = f"""
 
 def coerce_hit_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's numeric fields as the models would take them, with 0 for anything unusable."""
-    return hit_checks.coerce_numbers(hit_files_of(spark, data_dir))
+    return hit_checks.coerce_numbers(hit_files_of(spark, data_dir)).drop("file_path")
 
 
 COERCE_HIT_NUMBERS_SQL = f"""
@@ -93,7 +94,7 @@ COERCE_HIT_NUMBERS_SQL = f"""
 
 def hit_file_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mark that each readable file justifies, for rebuilding a lost tracking log."""
-    return hit_checks.file_watermarks(hit_files_of(spark, data_dir), CLOCK - ARRIVAL_MARGIN)
+    return hit_checks.file_watermarks(hit_files_of(spark, data_dir), CLOCK - ARRIVAL_MARGIN).drop("file_path")
 
 
 HIT_FILE_WATERMARKS_SQL = f"""

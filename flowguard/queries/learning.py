@@ -1,27 +1,26 @@
 """Training, applying, explaining and promoting the models. Each query trains the models that it needs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.models import explain, linear
+from flowguard.models import linear
+from flowguard.models.classifiers import INITIAL_TRAINING, RETRAINING
 from flowguard.models.isolation_forest import read_nodes
 from flowguard.models.registry import INITIAL_VERSION, Registry
 from flowguard.models.versions import ModelVersion
+from flowguard.operators.cleaning import documents
 from flowguard.operators.encoding import NUMERIC_INPUTS
-from flowguard.operators.voting import PREDICTIONS, SCORES, add_votes, select_anomalies
-from flowguard.parallel import side_by_side
-from flowguard.plans import corpus, feedback_loop, importing, outliers, preparation, promotion, scanning, training
+from flowguard.operators.voting import PREDICTIONS, SCORES, add_votes
+from flowguard.plans import corpus, feedback_loop, importing, outliers, promotion, scanning, training
 from flowguard.plans.detection_run import DetectionRun
 from flowguard.queries.common import CLOCK, allow_list_of, tracking_of
 from flowguard.queries.review import ANOMALY_INDEX_FILE
+from flowguard.schemas import LOGGED_FIELDS
 from flowguard.sources.frames import local_frame
 from flowguard.sources.inputs import read_table, table_path
-from flowguard.sources.scratch import materialize, new_folder
+from flowguard.sources.scratch import new_folder
 from flowguard.sources.tables import Table
 
-_TOP_FACTORS = 3
 _OUTLYINGNESS = ("isoforest_score", "isoforest_score < 0 AS is_outlier")
 _SCORED_EXAMPLES = f"""origin string, record_id string, label int, subset string,
     {", ".join(f"{name} int" for name in PREDICTIONS)}, {", ".join(f"{name} double" for name in SCORES)}"""
@@ -33,13 +32,14 @@ _DECISIONS = f"""run_id string, model_name string, {", ".join(f"{name} double" f
 
 
 def _deploy_initial_models(spark: SparkSession, data_dir: str) -> Registry:
-    return training.train_detectors(read_table(spark, data_dir, "labelled_flows"), new_folder(spark, "registry"))
+    labelled = read_table(spark, data_dir, "labelled_flows")
+    return training.train_detectors(labelled, new_folder(spark, "registry"), INITIAL_TRAINING)
 
 
 def _retrain(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> tuple[Registry, str | None]:
     registry = Registry(spark, new_folder(spark, "registry"))
     feedback_path = table_path(data_dir, "anomaly_docs")
-    return registry, training.retrain_from_feedback(spark, feedback_path, registry.root, CLOCK, labelled)
+    return registry, training.retrain_from_feedback(spark, feedback_path, registry.root, CLOCK, labelled, RETRAINING)
 
 
 def _scored_examples(registry: Registry, run_id: str | None) -> DataFrame:
@@ -125,6 +125,7 @@ def detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
         model_dir=f"{work_dir}/registry",
         work_dir=work_dir,
         corpus=read_table(spark, data_dir, "labelled_flows"),
+        training=INITIAL_TRAINING,
     )
     job.import_logs(CLOCK)
     job.run(CLOCK)
@@ -144,17 +145,11 @@ def detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every anomaly in the live logs, the three factors that raised its score the most."""
-    registry, flows = side_by_side(
-        spark,
-        partial(_deploy_initial_models, spark, data_dir),
-        partial(preparation.stored_documents, read_table(spark, data_dir, "flow_logs")),
-    )
-    ensemble = registry.load_deployed()
-    normal_flows = registry.table(INITIAL_VERSION, "examples").read().where("label = 0")
-    typical = explain.typical_flow(normal_flows, ensemble.versions[0].vocabulary)
-    anomalies = select_anomalies(materialize(ensemble.score_with_saved_forest(flows)), allow_list_of(spark, data_dir))
-    return explain.explain(anomalies, "doc_id", ensemble, typical, _TOP_FACTORS)
+    """Scan the live logs, and share out each anomaly's rise in score among the twelve factors behind it."""
+    registry, allow_list = _deploy_initial_models(spark, data_dir), allow_list_of(spark, data_dir)
+    flows = documents(read_table(spark, data_dir, "flow_logs"), *LOGGED_FIELDS)
+    scan = scanning.scan_flows(flows, registry.root, new_folder(spark, "scan"), allow_list, CLOCK)
+    return scanning.explain_scan(scan, registry, registry.table(INITIAL_VERSION, "examples").read().where("label = 0"))
 
 
 def retrain_from_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +178,9 @@ def feedback_loop_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export verdicts, retrain and promote; returns each model's comparison and the version now serving."""
     registry = _deploy_initial_models(spark, data_dir)
     tracking = tracking_of(spark, data_dir, registry.root)
-    run_id = feedback_loop.run_feedback_loop(spark, data_dir, ANOMALY_INDEX_FILE, tracking, registry.root, CLOCK)
+    run_id = feedback_loop.run_feedback_loop(
+        spark, data_dir, ANOMALY_INDEX_FILE, tracking, registry.root, CLOCK, settings=RETRAINING
+    )
     sizes = (
         F.lit(registry.table(run_id, table).read().count() if run_id else 0).cast("bigint").alias(name)
         for name, table in (("usable_rows", "examples"), ("validation_rows", "validation"))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from flowguard.models.classifiers import TRAINING_PARTITIONS_SETTING
 from flowguard.operators.allow_list import AllowList
 from flowguard.operators.joins import BROADCAST_LIMIT_SETTING
 from flowguard.plans.training import train_detectors
@@ -24,6 +25,7 @@ _LARGE_INPUT_SETTINGS = {
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        TRAINING_PARTITIONS_SETTING: "2",
         "spark.driver.memory": "4g",
         # The inputs are too small for the JVM's optimizing compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -50,6 +52,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,11 +1,15 @@
-"""The queries that train full-size models: which rows they return, and their accuracy on held-out rows."""
+"""The queries that train models: which rows they return, and their accuracy on held-out rows."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from flowguard.models.classifiers import INITIAL_TRAINING, RETRAINING
 from flowguard.operators.encoding import MODEL_INPUTS
 from flowguard.operators.voting import VOTERS
+from flowguard.plans import training
 from flowguard.queries import hit_files, imports, learning, review, streams
 from flowguard.queries.common import CLOCK
 from tests.brute_force import distinct_documents, engineer, f1_score, is_complete, is_listed
@@ -15,6 +19,32 @@ from tests.rows import dicts, stored_rows
 VERDICTS = ("correct", "incorrect")
 
 
+@pytest.fixture(autouse=True)
+def smaller_trees_for_tiny_tables(request, monkeypatch):
+    """A few hundred made-up rows need no hundred rounds of boosting. The sample tables get the full models."""
+    if "odd_dir" in request.fixturenames:
+        sizes = {"forest_depth": 10, "boosted_trees": 20, "boosted_depth": 5}
+        monkeypatch.setattr(learning, "RETRAINING", replace(RETRAINING, **sizes))
+        for module in (learning, streams):
+            monkeypatch.setattr(module, "INITIAL_TRAINING", replace(INITIAL_TRAINING, **sizes))
+
+
+def once(train):
+    """Let the queries of one test share the models that the first of them trains."""
+    results = []
+
+    def remembered(*arguments):
+        if not results:
+            results.append(train(*arguments))
+        return results[0]
+
+    return remembered
+
+
+def share_of(result, condition):
+    return result.agg(F.avg(F.col(condition).cast("int"))).first()[0]
+
+
 def is_usable(row):
     return all(row[name] is not None for name in MODEL_INPUTS)
 
@@ -59,21 +89,34 @@ def test_retraining_uses_exactly_the_usable_verdicts(spark, odd_dir):
     check_tree_models(rows, 0.9)
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
+def test_held_out_accuracy_and_anomaly_shares_on_the_sample_corpus(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(training, "train_detectors", once(training.train_detectors))
+    monkeypatch.setattr(streams, "train_detectors", training.train_detectors)
     check_tree_models(dicts(learning.train_detectors(spark, sample_dir)), 0.7)
+    for scan in (learning.batch_scan, streams.stream_scan):
+        assert 0 < share_of(scan(spark, sample_dir), "is_anomaly") < 0.2
 
 
-def test_held_out_accuracy_on_the_sample_feedback(spark, sample_dir):
+def test_held_out_accuracy_and_rescored_share_on_the_sample_feedback(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(learning, "_retrain", once(learning._retrain))
     check_tree_models(dicts(learning.retrain_from_feedback(spark, sample_dir)), 0.8)
+    assert 0.3 <= share_of(learning.rescore_open_anomalies(spark, sample_dir), "still_anomalous") <= 0.8
 
 
-@pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
-def test_training_on_both_origins_serves_both(spark, request, data):
-    rows = dicts(learning.retrain_on_corpus_and_feedback(spark, request.getfixturevalue(data)))
+def check_both_origins(spark, data_dir):
+    rows = dicts(learning.retrain_on_corpus_and_feedback(spark, data_dir))
     for origin, least_f1 in (("corpus", 0.6), ("feedback", 0.75)):
         assert held_out_f1([row for row in rows if row["origin"] == origin], lambda row: row["votes"] >= 2) >= least_f1
 
 
+def test_training_on_both_origins_serves_both_on_odd_rows(spark, odd_dir):
+    check_both_origins(spark, odd_dir)
+
+
+def test_training_on_both_origins_serves_both_on_the_sample(spark, sample_dir):
+    check_both_origins(spark, sample_dir)
+
+
 def test_rescoring_keeps_the_attacks_and_clears_the_rest(spark, odd_dir):
     found = by_id(dicts(learning.rescore_open_anomalies(spark, odd_dir)))
     unjudged = by_id([row for row in stored_rows(odd_dir, "anomaly_docs") if row["user_feedback"] not in VERDICTS])
@@ -132,7 +175,7 @@ def test_explanations_name_what_sets_the_attacks_apart(spark, odd_dir):
         factors[row["doc_id"]][row["place"]] = row["factor"]
     assert set(factors) == {row["doc_id"] for row in stored_rows(odd_dir, "flow_logs") if is_attack(row)}
     for ranked in factors.values():
-        assert sorted(ranked) == [1, 2, 3] and ranked[1] in ("service", "duration")
+        assert sorted(ranked) == list(range(1, 13)) and ranked[1] in ("service", "duration")
 
 
 def test_the_feedback_loop_applies_the_promotion_rule(spark, odd_dir):

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from flowguard.operators.encoding import feature_matrix
 from flowguard.queries import detections, features, imports, results
 from flowguard.sources.frames import use_all_cores
+from flowguard.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -37,6 +39,14 @@ def test_a_range_read_skips_folders_and_row_groups(spark, odd_dir, plan_of):
     assert all(bound in scan_detail(plan, "PushedFilters") for bound in ("GreaterThanOrEqual(ts", "LessThan(ts"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_feature_matrix_scans_once_and_shuffles_no_message(spark, sample_dir, plan_of):
+    plan = plan_of(feature_matrix(read_table(spark, sample_dir, "flow_logs")).select("doc_id", "features"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(re.findall("^Location: .*flow_logs", plan, re.MULTILINE)) == 1
+    assert any("_salt#" in columns for columns in shuffled) and not any("message#" in columns for columns in shuffled)
+
+
 def test_an_input_with_a_file_for_every_core_is_not_spread(spark, tmp_path):
     spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/table")
     scan = spark.read.parquet(f"{tmp_path}/table")

@@ -6,11 +6,12 @@ import pytest
 
 from flowguard.errors import MissingColumnsError, MissingInputError
 from flowguard.plans import preparation
+from flowguard.queries import features, imports
 from flowguard.sources import hits, log_store, records
-from flowguard.sources.inputs import open_input, read_table
+from flowguard.sources.inputs import open_input, read_table, table_path
 from flowguard.sources.tables import Table
 from tests.comparison import assert_same_rows
-from tests.rows import NOON, at, dicts, flow, frame, values
+from tests.rows import NOON, at, dicts, flow, frame, values, write_tables
 
 HIT = {"_index": "logs-a", "_id": "a", "_source": {"source": {"ip": "10.0.0.1"}}}
 
@@ -39,12 +40,32 @@ def test_reading_records_names_what_is_missing(spark, tmp_path):
     assert error.value.columns == ["label", "source_ip"]
 
 
+def test_records_must_really_have_their_required_keys(spark, tmp_path):
+    flows = frame(spark, "flow_logs", [flow(message=None)])
+    records.write_records(flows.drop("source_ip"), f"{tmp_path}/records")
+    with pytest.raises(MissingColumnsError) as error:
+        records.read_records(spark, f"{tmp_path}/records", flows.schema, required=flows.columns)
+    assert error.value.columns == ["source_ip"]
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(imports.flow_records_roundtrip, "flow_logs"), (features.training_set_with_feedback, "labelled_flows")],
+)
+def test_files_that_lack_a_column_stop_a_query_with_its_name(spark, odd_dir, tmp_path, query, table):
+    data_dir = write_tables(tmp_path, anomaly_docs=[])
+    read_table(spark, odd_dir, table).drop("tcp_flags").write.parquet(table_path(data_dir, table))
+    with pytest.raises(MissingColumnsError, match="columns: tcp_flags$"):
+        query(spark, data_dir)
+
+
 def test_json_arrays_open_as_flat_flows_in_either_spelling(spark, tmp_path):
     sources = [{"source": {"ip": "nested"}, "source.ip": "loses"}, {"source.ip": "literal"}]
     wrapped = [{"_id": "a", "_source": {"@timestamp": "2025-06-03T12:00:00Z", **source}} for source in sources]
     (tmp_path / "hits.json").write_text(json.dumps(wrapped, indent=2))
-    flows = records.as_flows(open_input(spark, str(tmp_path / "hits.json")))
-    assert values(flows, "doc_id", "ts", "source_ip") == [("a", NOON, "literal"), ("a", NOON, "nested")]
+    for declared in (None, "doc_id string, ts timestamp, source_ip string"):
+        flows = records.as_flows(open_input(spark, str(tmp_path / "hits.json"), declared))
+        assert values(flows, "doc_id", "ts", "source_ip") == [("a", NOON, "literal"), ("a", NOON, "nested")]
 
 
 def test_a_file_must_be_one_array_as_a_whole(spark):
@@ -60,18 +81,38 @@ def test_a_file_must_be_one_array_as_a_whole(spark):
 def test_a_folder_of_files_is_ordered_by_the_numbers_in_their_names(spark, tmp_path):
     for name in ("pull-10.json", "pull-9.json"):
         (tmp_path / name).write_text(json.dumps([HIT], indent=2))
-    flat = hits.flatten_hits(hits.read_hit_files(spark, str(tmp_path)))
+    flat = hits.file_contents(hits.read_hit_files(spark, str(tmp_path)))
     assert values(flat, "file_id") == [9, 10]
     assert values(hits.first_hits(flat), "file_id", "source_ip") == [(9, "10.0.0.1")]
 
 
+def test_files_with_equal_names_stay_apart(spark, tmp_path):
+    # The second body is cut off on purpose.
+    for site, body in {"a": json.dumps([HIT]), "b": "[{", "c": json.dumps([HIT])}.items():
+        (tmp_path / "in" / site).mkdir(parents=True)
+        (tmp_path / "in" / site / "hits-1.json").write_text(body)
+    hit_files = hits.read_hit_files(spark, f"{tmp_path}/in")
+    audit = values(preparation.audit_hit_files(hit_files, f"{tmp_path}/out"), "file_path", "file_status", "repeated")
+    assert [finding[1:] for finding in audit] == [("ok", 0), ("corrupt", 0), ("ok", 1)]
+    assert values(hits.hits_in(hits.first_hits(hits.file_contents(hit_files))), "file_path") == [audit[0][0]]
+
+
+def test_very_long_numbers_are_judged_as_they_are_written(spark, tmp_path):
+    is_wrong = {"1" * 40: 0, "-" + "9" * 2000: 0, f"{10**18}.0": 1, f"{10**30}e0": 1, f'"\\"{10**30}"': 1}
+    bodies = [f'[{{"_id": "{10**30 + n}", "_source": {{"source.port": {port}}}}}]' for n, port in enumerate(is_wrong)]
+    hit_files = frame(spark, "hit_files", [{"file_id": n, "body": body} for n, body in enumerate(bodies)])
+    audit = preparation.audit_hit_files(hit_files, str(tmp_path))
+    expected = [(n, 1, wrong, 0) for n, wrong in enumerate(is_wrong.values())]
+    assert values(audit, "file_id", "entries", "wrong_type", "repeated") == expected
+
+
 def test_unreadable_files_are_set_aside_with_their_text(spark, tmp_path):
     bodies = frame(spark, "hit_files", [{"file_id": 1, "body": json.dumps([HIT])}, {"file_id": 2, "body": "[{"}])
     preparation.flatten_hit_files(bodies, str(tmp_path))
     preparation.audit_hit_files(bodies, str(tmp_path))
     for name in ("unreadable", "quarantine"):
         set_aside = Table(spark, f"{tmp_path}/{name}").read()
-        assert dicts(set_aside) == [{"file_id": 2, "body": "[{", "file_status": "corrupt"}]
+        assert dicts(set_aside) == [{"file_id": 2, "file_path": "", "body": "[{", "file_status": "corrupt"}]
 
 
 def test_the_archive_keeps_everything_and_range_reads_prune_it(spark, odd_dir, tmp_path, capsys):
