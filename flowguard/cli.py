@@ -8,12 +8,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.errors import FlowGuardError
+from flowguard.errors import FlowGuardError, MissingInputError
+from flowguard.models.classifiers import MODEL_NAMES
 from flowguard.models.registry import Registry
 from flowguard.operators.allow_list import AllowList
 from flowguard.plans import (
@@ -112,10 +113,20 @@ def compare_corpus(site: Site) -> object:
 
 
 def train(site: Site) -> object:
-    """Train the first models on the corpus and deploy them."""
+    """Train a new version of the models on the corpus and deploy it."""
     return training.train_detectors(site.labelled(), site.folder("registry")).serving_versions()
 
 
+def deploy(site: Site) -> object:
+    """Put the saved --version into service, or just its --models; this also rolls back."""
+    registry = Registry(site.spark, site.folder("registry"))
+    saved = registry.classifiers_of(site.options.version)
+    if not saved or not set(site.options.models or ()) <= set(saved):
+        raise MissingInputError(f"models not found; version {site.options.version} has: {', '.join(saved) or 'none'}")
+    registry.deploy(site.options.version, site.options.models or saved)
+    return registry.serving_versions()
+
+
 def scan(site: Site) -> object:
     """Score the hit files at --input or under --data, or with --source what an import command saved last."""
     target = site.folder("registry"), site.folder("scans"), site.allow_list(), site.options.clock
@@ -157,12 +168,12 @@ def detect(site: Site) -> object:
 
 
 def watch(site: Site) -> None:
-    """Scan the Parquet log files that arrive in --input as a stream."""
+    """Scan the Parquet log files that arrive in --input as a stream, into the same indexes as batch scans."""
     feed = site.options.input or site.folder("feed")
     files.require_inputs(site.spark, feed)
-    folders = StreamFolders(feed, site.folder("live"), site.folder("live-checkpoint"))
+    folders = StreamFolders(feed, site.options.work, site.folder("live-checkpoint"))
     stream = ScanStream(site.spark, folders, site.folder("registry"), site.allow_list(), site.links())
-    stream.run(site.options.every, site.options.files_per_batch)
+    stream.run(site.options.every, site.options.step)
 
 
 def apply_verdicts(site: Site) -> int:
@@ -188,14 +199,22 @@ def retrain(site: Site) -> object:
 
 def promote(site: Site) -> object:
     """Decide the newest candidate run."""
-    return promotion.evaluate_and_promote(site.spark, site.folder("registry"), site.options.clock)
+    return promotion.evaluate_and_promote(
+        site.spark, site.folder("registry"), site.options.clock, min_validation_rows=site.options.min_validation_rows
+    )
 
 
 def learn(site: Site) -> object:
     """Export verdicts, retrain and promote, resuming any unfinished run."""
     labelled = site.labelled() if site.options.corpus else None
     return feedback_loop.run_feedback_loop(
-        site.spark, *_judged_index(site), site.tracking(), site.folder("registry"), site.options.clock, labelled
+        site.spark,
+        *_judged_index(site),
+        site.tracking(),
+        site.folder("registry"),
+        site.options.clock,
+        labelled,
+        min_validation_rows=site.options.min_validation_rows,
     )
 
 
@@ -216,6 +235,7 @@ COMMANDS: Sequence[Callable[[Site], object]] = (
     prepare_corpus,
     compare_corpus,
     train,
+    deploy,
     scan,
     publish,
     alert,
@@ -250,8 +270,13 @@ def build_parser() -> argparse.ArgumentParser:
         if command is scan:
             options.add_argument("--source", choices=["files", "logs", "blocks"], default="files")
         if command is watch:
-            options.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this size")
-            options.add_argument("--every", help="keep running, with this trigger interval, as '30 seconds'")
+            options.add_argument("--step", type=_seconds, default="3600", help="seconds of a backlog per micro-batch")
+            options.add_argument("--every", type=_seconds, help="keep running, with so many seconds between looks")
+        if command is deploy:
+            options.add_argument("--version", required=True, help="'initial', 'corpus-2', ... or a training run")
+            options.add_argument("--models", nargs="+", choices=MODEL_NAMES)
+        if command in (promote, learn):
+            options.add_argument("--min-validation-rows", type=int, default=0, help="promote nothing on fewer")
         if command is query:
             options.add_argument("--name", choices=ready_made_queries(), metavar="NAME")
     return parser
@@ -274,6 +299,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _judged_index(site: Site) -> tuple[str, str]:
     path = site.options.input or site.folder(f"indexes/{publishing.ANOMALY_INDEX}")
     folder, _, name = path.rstrip("/").rpartition("/")

@@ -1,6 +1,6 @@
 """One alert per burst of anomalies from a source, from a stream of scored records in scan order."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from flowguard.operators.voting import is_voted
 from flowguard.schemas import TABLE_SCHEMAS
 from flowguard.sources.scratch import materialize
 from flowguard.sources.tables import KeyedTable, Table
-from flowguard.streaming.jobs import MicroBatch, StreamFolders, StreamJob
+from flowguard.streaming.jobs import MicroBatch, StreamFolders
+from flowguard.streaming.ordering import OrderedJob
 
 _ALERT_SCHEMA = "source_ip string, first_scan timestamp, last_scan timestamp, scans bigint, anomalies bigint"
 
 
-class IncidentAlertStream(StreamJob):
+class IncidentAlertStream(OrderedJob):
     """Writes an alert to ``alerts`` when it opens and again whenever it grows.
 
     Spark's session windows would report an alert only once it is over, so open alerts are kept in a small table
@@ -25,6 +26,7 @@ class IncidentAlertStream(StreamJob):
 
     source_schema = TABLE_SCHEMAS["scored_flows"]
     output_mode = "update"
+    arrival_time = event_time = "scan_time"
 
     def __init__(
         self, spark: SparkSession, folders: StreamFolders, allow_list: AllowList, gap: timedelta = timedelta(hours=2)
@@ -35,9 +37,15 @@ class IncidentAlertStream(StreamJob):
         self.alerts = KeyedTable(spark, f"{folders.output}/alerts", ["source_ip", "first_scan"], _ALERT_SCHEMA)
         self.open_alerts = Table(spark, f"{folders.checkpoint}/open-alerts", schema=_ALERT_SCHEMA)
 
+    def takes_part(self) -> Column:
+        return is_voted()
+
+    def is_too_late(self, latest: datetime) -> Column:
+        return F.col("scan_time") < latest
+
     def stream(self, source: DataFrame) -> DataFrame:
         # The delay keeps the current scan's records in the state, since a scan may span micro-batches.
-        voted = source.where(is_voted()).withWatermark("scan_time", "1 second")
+        voted = source.withWatermark("scan_time", "1 second")
         # A record passes in the micro-batch that first sees it. Unlike dropDuplicates, this aggregate merges copies
         # before the shuffle. The current timestamp is that of the micro-batch, also when Spark repeats it.
         records = voted.withColumn("seen_at", F.current_timestamp()).groupBy("doc_id", "scan_time", *LISTED_FIELDS)

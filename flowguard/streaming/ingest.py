@@ -11,12 +11,11 @@ from flowguard.parallel import side_by_side
 from flowguard.schemas import LOGGED_TYPES, TABLE_SCHEMAS
 from flowguard.sources import hits
 from flowguard.sources.log_store import document_store, with_event_day
-from flowguard.sources.scratch import materialize
 from flowguard.sources.tables import KeyedTable, Table
-from flowguard.streaming.jobs import MicroBatch, StreamFolders, StreamJob
+from flowguard.streaming.jobs import AnyOrderJob, MicroBatch, StreamFolders
 
 
-class LogIngestStream(StreamJob):
+class LogIngestStream(AnyOrderJob):
     """Appends on-time documents to ``store`` and all others, with their ``route``, to ``set_aside``.
 
     A copy may come any time later, so no watermark could bound the state that it takes to recognise it. The
@@ -57,35 +56,33 @@ class LogIngestStream(StreamJob):
         return stored.unionByName(self.set_aside.read())
 
 
-class HitFileStream(StreamJob):
-    """Keeps in ``flows`` each document's first hit by file and position, in whatever order the files land."""
+class HitFileStream(AnyOrderJob):
+    """Keeps in ``flows`` each document's first hit by file and position, in whatever order the files land.
+
+    Each document's first hit so far is stream state, so a micro-batch touches only its own documents.
+    """
 
     source_schema = "value string"
     source_format = "text"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folders: StreamFolders):
         super().__init__(spark, folders)
         fields = ", ".join(f"{name} {kind}" for name, kind in LOGGED_TYPES.items())
-        schema = f"file_id bigint, hit_position int, doc_id string, index_name string, {fields}"
+        schema = f"file_id bigint, file_path string, hit_position int, doc_id string, index_name string, {fields}"
         self.flows = KeyedTable(spark, f"{folders.output}/flows", ["doc_id"], schema)
-        schema = f"{TABLE_SCHEMAS['hit_files']}, file_status string"
+        schema = "file_id bigint, file_path string, body string, file_status string"
         self.unreadable = Table(spark, f"{folders.output}/unreadable", schema=schema)
 
     def source_options(self) -> dict[str, str]:
         return hits.WHOLE_FILE_OPTIONS
 
     def stream(self, source: DataFrame) -> DataFrame:
-        return hits.number_files(source)
+        return hits.first_hits(hits.file_contents(hits.number_files(source)))
 
     def write(self, batch: MicroBatch) -> None:
-        set_aside = partial(self.unreadable.append, hits.unreadable_files(batch.rows), batch.name)
-        side_by_side(self.spark, set_aside, partial(self._upsert_hits, batch))
-
-    def _upsert_hits(self, batch: MicroBatch) -> None:
-        landed = materialize(hits.first_hits(hits.flatten_hits(batch.rows)))
-        places = self.flows.read(matching=landed, columns=["doc_id", "file_id", "hit_position"])
-        stored = places.selectExpr("doc_id", "struct(file_id, hit_position) AS stored_place")
-        earlier = landed.join(stored, "doc_id", "left").where(
-            "stored_place IS NULL OR struct(file_id, hit_position) < stored_place"
+        side_by_side(
+            self.spark,
+            partial(self.unreadable.append, hits.unreadable_files_in(batch.rows), batch.name),
+            partial(self.flows.upsert, hits.hits_in(batch.rows), batch.name),
         )
-        self.flows.upsert(earlier.select(*landed.columns), batch.name)

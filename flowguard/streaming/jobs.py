@@ -1,22 +1,17 @@
 """What all streaming jobs share: a watched folder, a checkpoint, and writes that are safe to repeat."""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.session import is_single_machine, temporary_settings
 from flowguard.sources.frames import write_measured
 from flowguard.sources.scratch import new_table_path, scratch_scope
 
-logger = logging.getLogger(__name__)
-
-_REPORT_SECONDS = 30
-
 # State is kept on the executors' disks and restored from the checkpoint, so it may outgrow their memory.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -85,27 +80,18 @@ class StreamJob(ABC):
         """How to read the watched folder."""
         return {"recursiveFileLookup": "true"}
 
-    def run(self, interval: str | None = None, files_per_batch: int | None = None) -> None:
-        """Process the files that have arrived and stop; with an ``interval``, keep looking for more.
-
-        ``files_per_batch`` works off a backlog in steps, taking the files in the order in which they were written.
-        """
-        options = self.source_options() | ({"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {})
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with temporary_settings(self.spark, _stream_settings(self.spark, keeps_running=bool(interval))):
-            source = self.spark.readStream.load(self.folders.source, self.source_format, self.source_schema, **options)
-            query = (
-                self.stream(source)
-                .writeStream.foreachBatch(lambda rows, number: self._store_and_write(rows, f"batch-{number}"))
-                .outputMode(self.output_mode)
-                .option("checkpointLocation", f"{self.folders.checkpoint}/stream")
-                .trigger(**trigger)
-                .start()
-            )
-            try:
-                _follow(query)
-            finally:
-                query.stop()
+    @abstractmethod
+    def run(self, interval: timedelta | None = None) -> None:
+        """Process the files that have arrived and stop; with an ``interval``, keep looking for more."""
+
+    def _read(self, folder: str, **options: str) -> DataFrame:
+        return self.spark.readStream.load(
+            folder, self.source_format, self.source_schema, **self.source_options(), **options
+        )
+
+    def _run_stream(self, folder: str, interval: timedelta | None = None, **options: str) -> None:
+        rows = self.stream(self._read(folder, **options))
+        run_stream(rows, self._store_and_write, f"{self.folders.checkpoint}/stream", self.output_mode, interval)
 
     def _store_and_write(self, rows: DataFrame, name: str) -> None:
         # Storing the batch runs the stateful operators once, and lets the batch code that follows use
@@ -117,6 +103,38 @@ class StreamJob(ABC):
                 self.write(MicroBatch(name, self.spark.read.schema(rows.schema).parquet(path), measured))
 
 
+class AnyOrderJob(StreamJob):
+    """A stream without a watermark, whose result does not depend on the order in which its files come."""
+
+    def run(self, interval: timedelta | None = None, files_per_batch: int | None = None) -> None:
+        """As in ``StreamJob``; ``files_per_batch`` works off a backlog in steps."""
+        limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+        self._run_stream(self.folders.source, interval, **limit)
+
+
+def run_stream(
+    rows: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    interval: timedelta | None = None,
+) -> None:
+    """Pass each micro-batch and its name to ``write``, until none is left or, with an ``interval``, for ever."""
+    trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
+    with temporary_settings(rows.sparkSession, _stream_settings(rows.sparkSession, keeps_running=bool(interval))):
+        query = (
+            rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
 def _stream_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
     """Defaults for what the session has not chosen. One machine also gets no more tasks than it has cores."""
     context, chosen = spark.sparkContext, spark.conf.getAll
@@ -127,15 +145,3 @@ def _stream_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]
         for name in _TASK_COUNT_SETTINGS:
             task_counts[name] = str(min(int(spark.conf.get(name)), context.defaultParallelism))
     return {name: value for name, value in defaults.items() if name not in chosen} | task_counts
-
-
-def _follow(query: StreamingQuery) -> None:
-    """Wait for the query to end, and warn of rows that came out of order, which Spark drops without a word."""
-    has_ended, reported = False, -1
-    while not has_ended:
-        has_ended = query.awaitTermination(_REPORT_SECONDS)
-        for progress in query.recentProgress:
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if dropped and progress.batchId > reported:
-                reported = progress.batchId
-                logger.warning("micro-batch %d left out %d rows whose window had closed", reported, dropped)

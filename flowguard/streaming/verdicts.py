@@ -11,14 +11,14 @@ from flowguard.parallel import side_by_side
 from flowguard.schemas import TABLE_SCHEMAS
 from flowguard.sources.frames import as_struct
 from flowguard.sources.tables import KeyedTable
-from flowguard.streaming.jobs import MicroBatch, StreamFolders, StreamJob
+from flowguard.streaming.jobs import AnyOrderJob, MicroBatch, StreamFolders
 
 _VERDICT_SCHEMA = """doc_id string, feedback_id bigint, user_feedback string, feedback_timestamp timestamp,
     first_verdict_at timestamp, label int, was_disputed boolean"""
 _INVALID_SCHEMA = f"{TABLE_SCHEMAS['feedback_events']}, reason string"
 
 
-class VerdictStream(StreamJob):
+class VerdictStream(AnyOrderJob):
     """Upserts ``verdicts`` by document, and keeps the events that are no verdict in ``invalid``.
 
     No event is ever too late, so the state has one small row per judged document and never expires. In return a

@@ -5,10 +5,11 @@ import shutil
 import pytest
 
 from flowguard.cli import main
+from flowguard.plans.corpus import feedback_examples
 from flowguard.plans.feedback_loop import latest_feedback
 from flowguard.plans.scanning import latest_scan
 from flowguard.sources.tables import Table
-from tests.rows import at, values, write_tables
+from tests.rows import at, flow, frame, values, write_tables
 
 
 @pytest.fixture
@@ -32,6 +33,23 @@ def test_from_hit_files_to_exported_verdicts(spark, run, model_dir, tmp_path):
     assert values(exported, "doc_id", "user_feedback") == [(reported[0], "incorrect")]
 
 
+def test_from_streamed_anomalies_to_exported_verdicts(spark, run, model_dir, tmp_path):
+    shutil.copytree(model_dir, tmp_path / "registry")
+    attack = {"source_ip": "10.0.2.66", "flow_duration": 5500, "tcp_flags": "SYN"}
+    rows = [flow(f"a{n}", ts=at(n), destination_port=20_500 + n, **attack) for n in range(25)]
+    frame(spark, "flow_logs", [*rows, flow("next", ts=at(100))]).write.parquet(f"{tmp_path}/feed")
+    verdict = {"feedback_id": 1, "doc_id": "a7", "user_feedback": "correct", "feedback_timestamp": at(0)}
+    events_dir = write_tables(tmp_path / "events", feedback_events=[verdict])
+    assert [run("watch"), run("apply-verdicts", data=events_dir), run("export-feedback", data=events_dir)] == [0, 0, 0]
+    exported = latest_feedback(spark, f"{tmp_path}/registry/feedback").read()
+    assert values(feedback_examples(exported), "record_id") == ["a7"]
+
+
+def test_only_saved_versions_can_be_deployed_by_hand(run, model_dir, tmp_path):
+    shutil.copytree(model_dir, tmp_path / "registry")
+    assert [run("deploy", "--version", version) for version in ("absent", "initial")] == [1, 0]
+
+
 @pytest.mark.parametrize("source", ["logs", "blocks"])
 def test_a_scan_takes_what_an_import_saved(spark, run, model_dir, tmp_path, source):
     shutil.copytree(model_dir, tmp_path / "registry")

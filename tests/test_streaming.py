@@ -3,6 +3,7 @@
 import json
 import shutil
 from dataclasses import replace
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -95,16 +96,31 @@ def test_a_continuous_run_can_be_resumed_by_a_scheduled_one(spark, folders):
     job = MinuteFeatureStream(spark, folders)
     frame(spark, "flow_logs", [flow("a"), flow("b", ts=at(HOUR))]).write.parquet(folders.source)
     with stopped_at(job, "emit"):
-        job.run(interval="1 second")
+        job.run(interval=timedelta(seconds=1))
     deliver(job, [flow("b", ts=at(HOUR)), flow("c", ts=at(2 * HOUR))])
     assert values(job.features.read(), "minute_start", "flow_count_per_minute") == [(NOON, 1), (at(HOUR), 1)]
 
 
-def test_a_file_that_comes_out_of_order_is_reported(spark, folders, caplog):
+def test_rows_behind_the_watermark_land_in_a_side_table(spark, folders, caplog):
     job = MinuteFeatureStream(spark, folders)
     deliver(job, [flow("a", ts=at(HOUR))])
-    deliver(job, [flow("b")])
-    assert "left out 1 rows" in caplog.text
+    with stopped_at(job.late, "append"):
+        deliver(job, [flow("late"), flow("still open", ts=at(HOUR - 60))])
+    job.run()
+    job.finish()
+    assert values(job.late.read(), "doc_id") == ["late"] and "1 rows came after" in caplog.text
+    assert values(job.features.read(), "minute_start") == [at(HOUR - 60), at(HOUR)]
+
+
+@pytest.mark.parametrize("step", [None, timedelta(seconds=100)])
+def test_part_files_that_overlap_in_time_give_the_same_rows_for_any_step(spark, folders, step):
+    logs = frame(spark, "flow_logs", [flow(f"d{n}", ts=at(n), ingested_at=at(n + n % 11)) for n in range(240)])
+    logs.repartition(4).sortWithinPartitions("ingested_at").write.parquet(folders.source)
+    job = MinuteFeatureStream(spark, folders)
+    job.run(step=step)
+    job.finish()
+    assert values(job.features.read(), "flow_count_per_minute") == [60] * 4
+    assert len(job.features.log.commits()) == (3 if step else 2) and not job.late.exists()
 
 
 def test_an_empty_feed_gives_an_empty_table(spark, folders):
