@@ -28,8 +28,8 @@ _LETTERS_AND_DIGITS = bytes(byte > 127 or chr(byte).isalnum() for byte in range(
 _COUNTED_BYTES = 2**22
 _PASSAGES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()}))
 _SCAN_SCHEMA = "n_tokens bigint, passages array<struct<start: bigint, end: bigint, log_odds: double>>"
-# Before any example is seen, a text without passages scores 0.05 and one with a barely significant passage 0.44.
-_PRIOR_CURVE = np.array([-3.0, 2.0])
+# Before any example is seen, a text without passages scores 0.05 and one with a barely significant passage 0.5.
+_PRIOR_CURVE = np.array([-3.0, 1.0])
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class ToxicitySettings:
     """
 
     max_examples: int = 100_000
-    prior_count: float = 5.0
-    min_log_odds: float = 2.0
+    prior_count: float = 2.0
+    min_log_odds: float = 2.4
     max_lexicon: int = 200_000
     max_p_value: float = 0.05
 
@@ -123,7 +123,7 @@ class ToxicityModel:
         shuffle. Null and empty texts have no passages and get the lowest score.
         """
         tested = self.law.keep_significant(with_computed(documents, whole_text(), self.lexicon.scan, _SCAN_SCHEMA))
-        return tested.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p("evidence"))))
+        return tested.withColumn("score", 1 / (1 + F.exp(-self.intercept - self.slope * F.col("evidence"))))
 
     def drop_toxic(self, documents: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
         """The rows that score below ``toxic_from``, with just their own columns."""
@@ -264,19 +264,20 @@ def _fit_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[Lexic
 
 
 def _fit_curve(examples: DataFrame) -> tuple[float, float]:
-    """Logistic regression of the label on the logarithm of the evidence, from a histogram of the examples."""
-    cells = examples.groupBy(F.round(F.log1p("evidence"), 2)).agg(F.count_if("label"), F.count("*")).collect()
-    strength, toxic, count = np.array(sorted(cells), float).reshape(-1, 3).T
-    design = np.column_stack([np.ones(len(cells)), strength])
+    """Logistic regression of the label on the evidence, from a histogram whose cells are 1% wide."""
+    cell = F.expm1(F.round(F.log1p("evidence"), 2))
+    cells = examples.groupBy(cell).agg(F.count_if("label"), F.count("*")).collect()
+    evidence, toxic, count = np.array(sorted(cells), float).reshape(-1, 3).T
+    design = np.column_stack([np.ones(len(cells)), evidence])
 
     def loss(curve: np.ndarray) -> float:
         logits = design @ curve
         return count @ np.logaddexp(0, logits) - toxic @ logits + ((curve - _PRIOR_CURVE) ** 2).sum() / 2
 
     curve = _PRIOR_CURVE
-    for _ in range(50):
+    for _ in range(60):
         chance = (1 + np.tanh(design @ curve / 2)) / 2
         gradient = design.T @ (count * chance - toxic) + curve - _PRIOR_CURVE
         step = np.linalg.solve(design.T * (count * chance * (1 - chance)) @ design + np.eye(2), gradient)
-        curve = min((curve - step / 2**halvings for halvings in range(12)), key=loss)
+        curve = min((curve - step / 2**halvings for halvings in range(30)), key=loss)
     return float(curve[0]), max(float(curve[1]), 0.0)
