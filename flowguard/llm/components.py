@@ -54,17 +54,20 @@ def _unite_in_tasks(links: DataFrame, links_per_task: int, seed: int | None) ->
             ends = share.ravel()
             end_ranks = ends if seed is None else mix(mix(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
             ranks, first_seen, numbers = np.unique(end_ranks, return_index=True, return_inverse=True)
-            items, roots = ends[first_seen], _smallest_connected(numbers.reshape(-1, 2), len(ranks))
+            items, roots = ends[first_seen], smallest_connected(numbers.reshape(-1, 2), len(ranks))
             yield pa.record_batch({"item": items, "component": items[roots], "rank": ranks[roots]})
 
     return map_batches(links, unite, "item bigint, component bigint, rank bigint")
 
 
-def _smallest_connected(pairs: np.ndarray, count: int) -> np.ndarray:
-    """Union-find on whole arrays: hang each larger root under a smaller one, then compress all paths."""
+def smallest_connected(pairs: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the smallest that the pairs connect it to.
+
+    This is union-find on whole arrays: hang each larger root under a smaller one, then compress all paths.
+    """
     roots = np.arange(count)
     while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
-        np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+        np.minimum.at(roots, np.maximum(*pairs.T), np.minimum(*pairs.T))
         while (roots != (above := roots[roots])).any():
             roots = above
         pairs = roots[pairs]

@@ -37,6 +37,14 @@ def dense_sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64).reshape(len(sets), -1)
 
 
+def hamming_distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A row for each sketch with its distance to each of the others."""
+    distances = np.empty((len(sketches), len(others)), np.int64)
+    for sketch, row in zip(sketches, distances):
+        np.bitwise_count(others ^ sketch).sum(axis=1, out=row)
+    return distances
+
+
 def segment_keys(sets: Ragged, threshold: Fraction) -> Ragged:
     """Keys for non-empty sets, of which any two that reach the threshold share at least one.
 

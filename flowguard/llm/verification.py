@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.llm.arrays import Ragged
-from flowguard.llm.parity import allowed_difference, dense_sketches
+from flowguard.llm.components import smallest_connected
+from flowguard.llm.parity import allowed_difference, dense_sketches, hamming_distances
 from flowguard.llm.tasks import map_batches, slabs
 from flowguard.operators.joins import Lookup
 from flowguard.sources.scratch import materialize
 
 BLOCK_SIZE = 1000
 _BLOCK_BYTES = 2**21
+# Sums of so many ones are exact in single precision.
+_COLUMNS_AT_ONCE = 4096
 _RESULT_COLUMNS = ("leader", "item", "peer", "links")
 
 
@@ -99,37 +102,51 @@ class Verifier:
 
     def _compare_tile(self, members: list[_Member]) -> list[tuple[int, int, int, int]]:
         """For each member with a link, the smallest item that the tile connects it to and the weight of its links."""
+        members.sort(key=lambda member: member.item)
+        pairs = self._similar_pairs(members)
+        if not len(pairs):
+            return []
+        items, weights = np.array([(member.item, member.weight) for member in members]).T
+        links = np.zeros(len(members), np.int64)
+        np.add.at(links, pairs.ravel(), weights[pairs[:, ::-1].ravel()])
+        linked = zip(items.tolist(), items[smallest_connected(pairs, len(members))].tolist(), links.tolist())
+        return [(members[0].leader, item, root, weight) for item, root, weight in linked if weight]
+
+    def _similar_pairs(self, members: list[_Member]) -> np.ndarray:
+        """The pairs of places, one in each of the tile's blocks, that are similar and share no earlier leader."""
         sets = [member.elements for member in members]
         sizes, sketches = np.array([len(elements) for elements in sets]), dense_sketches(sets)
-        roots, links = np.array([member.item for member in members]), [0] * len(members)
-        in_low_block = sum(member.block == member.low_block for member in members)
-        is_one_block = members[0].low_block == members[0].high_block
-
-        for one, member in enumerate(members[: in_low_block - is_one_block]):
-            first = one + 1 if is_one_block else in_low_block
-            allowed = allowed_difference(sizes + sizes[one], self.threshold)
-            possible = np.bitwise_count(sketches[first:] ^ sketches[one]).sum(axis=1) <= allowed[first:]
-            if not self.count_links:
-                possible &= roots[first:] != roots[one]
-            earlier_leaders = set(member.earlier_leaders)
-            for other in (np.flatnonzero(possible) + first).tolist():
-                is_joined = roots[one] == roots[other]
-                if is_joined and not self.count_links or not earlier_leaders.isdisjoint(members[other].earlier_leaders):
-                    continue
-                if _difference(sets[one], sets[other]) <= allowed[other]:
-                    links[one] += members[other].weight
-                    links[other] += member.weight
-                    if not is_joined:
-                        roots[roots == max(roots[one], roots[other])] = min(roots[one], roots[other])
-        linked = zip(members, roots.tolist(), links)
-        return [(member.leader, member.item, root, weight) for member, root, weight in linked if weight]
-
-
-def _difference(one: np.ndarray, other: np.ndarray) -> int:
-    """The size of the symmetric difference of two sets."""
-    both = np.concatenate([one, other])
-    both.sort()
-    return len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
+        blocks = np.array([member.block for member in members])
+        lows, highs = np.flatnonzero(blocks == members[0].low_block), np.flatnonzero(blocks == members[0].high_block)
+
+        allowed = allowed_difference(sizes[lows, None] + sizes[highs], self.threshold)
+        possible = hamming_distances(sketches[lows], sketches[highs]) <= allowed
+        rows, columns = np.nonzero(np.triu(possible, 1) if members[0].low_block == members[0].high_block else possible)
+        pairs = np.column_stack([lows[rows], highs[columns]])
+        if self.count_links:
+            pairs = pairs[_overlaps([np.array(member.earlier_leaders, np.int64) for member in members], pairs) == 0]
+        summed_sizes = sizes[pairs[:, 0]] + sizes[pairs[:, 1]]
+        return pairs[summed_sizes - 2 * _overlaps(sets, pairs) <= allowed_difference(summed_sizes, self.threshold)]
+
+
+def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    """The exact intersection size of each pair of sets. For many pairs, that is a product of incidence matrices."""
+    if len(pairs) <= 2 * len(sets):
+        return np.array([len(np.intersect1d(sets[one], sets[other], assume_unique=True)) for one, other in pairs], int)
+    is_paired = np.bincount(pairs.ravel(), minlength=len(sets)) > 0
+    paired, (ones, others) = list(compress(sets, is_paired)), (np.cumsum(is_paired) - 1)[pairs.T]
+    _, elements, holders = np.unique(np.concatenate(paired), return_inverse=True, return_counts=True)
+    is_shared = holders[elements] > 1
+    rows = np.repeat(np.arange(len(paired)), [len(one) for one in paired])[is_shared]
+    columns, width = (np.cumsum(holders > 1) - 1)[elements[is_shared]], np.count_nonzero(holders > 1)
+
+    overlaps = np.zeros(len(pairs), np.int64)
+    for start in range(0, width, _COLUMNS_AT_ONCE):
+        incidence = np.zeros((len(paired), min(width - start, _COLUMNS_AT_ONCE)), np.float32)
+        here = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
+        incidence[rows[here], columns[here] - start] = 1
+        overlaps += (incidence @ incidence.T)[ones, others].astype(np.int64)
+    return overlaps
 
 
 def _blocks_with_leader(members: DataFrame, layout: Lookup) -> DataFrame:
