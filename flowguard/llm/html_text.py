@@ -22,7 +22,8 @@ _PAGE = ("html", "body")
 
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.7
-# A further region needs this share of the dense text of the best one, and a marked article that of the whole page.
+_SLOGAN_CHARS = 200
+# A further region needs dense text of this share of the best one, and a marked article this share of the page.
 _SUBSTANTIAL_SHARE = 0.3
 
 
@@ -48,15 +49,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not prose.any():
         return ""
     ratios = smooth(prose / np.array([max(line.tags, 1) for line in lines]), sigma)
-    dense_chars = prose * (ratios >= dense_threshold(ratios[prose > 0]))
+    is_dense = ratios >= dense_threshold(ratios[prose > 0])
 
     region_of = _regions(elements, lines)
     regions = [region_of[line.element] for line in lines]
-    weights = Counter()
-    for region, chars in zip(regions, dense_chars.tolist()):
-        weights[region] += chars
-    needed = _SUBSTANTIAL_SHARE * max(weights.values())
-    chosen = {_kind(region) for region, weight in weights.items() if weight >= needed}
+    chosen = _content_regions(lines, regions, prose, is_dense)
     within = _below(elements, lambda element: element.tag not in _PAGE and _kind(element) in chosen)
     return "\n".join(
         line.text
@@ -127,6 +124,22 @@ def _regions(elements: list[Element], lines: list[Line]) -> dict[Element, Elemen
     return regions
 
 
+def _content_regions(lines: list[Line], regions: list[Element], prose: np.ndarray, is_dense: np.ndarray) -> set:
+    """The kinds of the region with the most dense text, and of the substantial ones right beside it.
+
+    Dense regions elsewhere in the page belong to something else. Readers' comments can be denser than the article,
+    so a region with the page's title and more prose than a slogan goes first.
+    """
+    sizes, weights = Counter(), Counter()
+    for region, chars, dense in zip(regions, prose.tolist(), is_dense.tolist()):
+        sizes[region] += chars
+        weights[region] += chars * dense
+    titled = {region for line, region in zip(lines, regions) if line.element.tag == "h1"}
+    best = max(weights, key=lambda region: (region in titled and sizes[region] > _SLOGAN_CHARS, weights[region]))
+    beside = (region for region in weights if best.parent in (region, region.parent) or region.parent is best)
+    return {_kind(best), *(_kind(region) for region in beside if weights[region] >= _SUBSTANTIAL_SHARE * sizes[best])}
+
+
 def _kind(region: Element) -> object:
     """Sections of one parent, and containers of one class there, are parts of one text and are chosen together."""
     is_part = region.tag == "section" or region.classes and region.tag != "article"

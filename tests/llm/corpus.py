@@ -1,4 +1,4 @@
-"""Small corpora and plain reference computations. All texts, insults and junk in these tests are made up."""
+"""Small corpora and brute-force computations. All texts, insults and junk in these tests are made up."""
 
 import html
 import random
