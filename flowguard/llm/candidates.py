@@ -11,11 +11,18 @@ from pyspark.sql import DataFrame
 from flowguard.llm.arrays import Ragged, run_starts
 from flowguard.llm.packets import pack, shard_of, unpack
 from flowguard.llm.tasks import gathered, map_batches, slabs
-from flowguard.session import shuffle_partitions
+from flowguard.session import shuffle_partitions, temporary_settings
 from flowguard.sources.scratch import materialize
 
 _KEYS_PER_TASK = 2**20
 
+# A repeated task elects the same delegates from a stored table, but maybe others from rows that come in another
+# order. With these, Spark notices that and never combines the packets of two attempts.
+_NEVER_MIX_ATTEMPTS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 _ENTRY = np.dtype([("key", "<u8"), ("item", "<i8")])
 # The upper half of a key picks its shard, so only the lower half travels. A clash merely adds a candidate.
 _DELEGATE = np.dtype([("key", "<u4"), ("item", "<i8")])
@@ -50,9 +57,10 @@ def candidate_groups(
             yield pack(followers[by_home], homes[by_home], is_delegate=False)
 
     packets = map_batches(rows, deal, "shard bigint, records binary, is_delegate boolean")
-    led = materialize(
-        packets.groupBy("shard").applyInArrow(_meet, "key bigint, item bigint, leader bigint, is_delegate boolean")
-    )
+    with temporary_settings(rows.sparkSession, _NEVER_MIX_ATTEMPTS):
+        led = materialize(
+            packets.groupBy("shard").applyInArrow(_meet, "key bigint, item bigint, leader bigint, is_delegate boolean")
+        )
     outvoted = led.where("is_delegate").selectExpr("key", "item AS leader", "leader AS elected").distinct()
     followers = led.where("NOT is_delegate").join(outvoted, ["key", "leader"], "left")
     members = followers.selectExpr("coalesce(elected, leader) AS leader", "item").unionByName(
