@@ -6,6 +6,7 @@ row per possible length. Each piece then finds its place by its rank among the p
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowguard.errors import FlowGuardError
-from flowguard.llm.arrays import Ragged, as_binary, offsets_of, rows_and_places
+from flowguard.llm.arrays import Ragged, as_binary, offsets_of, rows_and_places, run_starts
 from flowguard.llm.bin_patterns import Pattern, plan_bins
 from flowguard.llm.documents import unwrapped, whole_text
 from flowguard.llm.tasks import map_batches, slabs
@@ -25,7 +26,7 @@ from flowguard.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
-_PROBE_WORDS = ["It's", " 12", " words,\n", " or", " (less)", " of", " the", " text."]
+_PROBE_WORDS = ["It's", " 12", " words", ",\n", " (or", " less)", " at", " site", ".com", ".", "\nEnd", ".\n", "\nNew"]
 _SLOT_SCHEMA = """length bigint, first_rank bigint, end_rank bigint,
     per_sequence bigint, first_sequence bigint, first_offset bigint"""
 
@@ -35,7 +36,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     All pieces of a document but the last have the full capacity. Every row is a document, whatever its id; a null
     or empty text is one piece with just the end id. Other columns are ignored. Each distinct word of a slab is
-    encoded once, so the tokenizer must split before words, as byte-level and word-level BPE do.
+    encoded once, so the tokenizer must split around words as byte-level and word-level BPE do.
     """
     tokenizer = Tokenizer.from_buffer(read_tokenizer(documents.sparkSession, tokenizer_file))
     tokenizer.no_truncation()
@@ -108,7 +109,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    """The ids of each text. A call costs more than a word, so plain words with their spaces go in as one text."""
+    plain = [text for text in texts if text[0] == " " and text[1:].isalpha()]
+    together = tokenizer.encode("".join(plain), add_special_tokens=False)
+    ids, starts = together.ids, run_starts(np.array(together.word_ids)).tolist()
+    by_word = [ids[start:end] for start, end in pairwise([*starts, len(ids)])]
+    known = dict(zip(plain, by_word)) if len(by_word) == len(plain) else {}
+    return [known.get(text) or tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:

@@ -1,6 +1,7 @@
 """What the operators on tokens share. A text's ids are one binary value of little-endian unsigned 32-bit numbers."""
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
@@ -11,14 +12,14 @@ from pyspark.sql import SparkSession
 
 from flowguard.errors import MissingInputError
 from flowguard.llm.arrays import Ragged, as_binary, bytes_of, offsets_of
-from flowguard.llm.tasks import slab_slices
+from flowguard.llm.tasks import SLAB_BYTES, slab_slices
 from flowguard.sources import files
 
 ID_TYPE = np.dtype("<u4")
 
 # Words are deduplicated within this much text. More of it saves work and takes more memory.
 WORD_CACHE_BYTES = 2**25
-_WORDS_PER_CALL = 20_000
+_WORDS_PER_CALL = 2000
 
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
@@ -50,9 +51,9 @@ def as_ids(packed: pa.Array) -> Ragged:
 def encode_by_word(
     texts: pa.Array, encode: Callable[[list[str]], Sequence[Sequence[int]]], special_tokens: Iterable[str]
 ) -> Iterator[tuple[slice, Ragged]]:
-    """The ids of consecutive runs of the texts, for a tokenizer that always splits before a word's leading space.
+    """The ids of consecutive runs of the texts, for a tokenizer that splits words as byte-level BPE does.
 
-    ``encode`` sees each distinct word once, with that space, and gets the words in sorted order.
+    ``encode`` sees each distinct word once, with its leading space, and gets the words in sorted order.
     """
     words, word_offsets = _cut_before_words(texts, special_tokens)
     words = pc.dictionary_encode(words)
@@ -71,13 +72,27 @@ def encode_by_word(
 
 
 def _cut_before_words(texts: pa.Array, special_tokens: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
-    """Cut at each space that is not followed by more white space or by a special token, and is not inside one."""
+    """Cut before the last space or line feed ahead of a word, and between a letter and a comma or full stop.
+
+    No cut is made that could lie inside a special token, or in the white space before one.
+    """
     data, offsets = bytes_of(texts)
-    after_spaces = (part.encode()[:1] for token in special_tokens for part in token.split(" "))
-    may_follow = np.ones(256, bool)
-    may_follow[list(_WHITE_SPACE_STARTS + b"".join(after_spaces))] = False
+    cuts_before, cuts_between = np.zeros((2, 256, 256), bool)
+    cuts_before[list(b" \n")] = True
+    cuts_before[:, list(_WHITE_SPACE_STARTS)] = False
+    cuts_between[np.ix_(list(string.ascii_letters.encode()), list(b",."))] = True
+    for token in map(str.encode, special_tokens):
+        cuts_before[:, token[0]] = cuts_before[token[-1]] = False
+        cuts_before[list(token[:-1]), list(token[1:])] = cuts_between[list(token[:-1]), list(token[1:])] = False
+
     is_cut = np.zeros(len(data) + 1, bool)
-    np.logical_and(data[:-1] == ord(" "), may_follow[data[1:]], out=is_cut[:-2])
+    for start in range(0, len(data), SLAB_BYTES):
+        part = data[start : start + SLAB_BYTES + 1].astype(np.intp)
+        byte_pairs = part[:-1] << 8 | part[1:]
+        is_cut[start:][: len(byte_pairs)] |= cuts_before.take(byte_pairs)
+        is_cut[start + 1 :][: len(byte_pairs)] |= cuts_between.take(byte_pairs)
+    # What follows a text's last byte is another text, which says nothing about a cut there.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(Ragged(data, cuts)).view(pa.string()), np.searchsorted(cuts, offsets)

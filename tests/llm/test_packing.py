@@ -72,6 +72,7 @@ def test_sequences_hold_the_ids_of_the_tokenizer_without_gaps(spark, name):
     generator, tokenizer = random.Random(13), Tokenizer.from_file(tokenizer_path(name))
     texts = [*corpus.ODD_TEXTS, "a  <|endoftext|> <|startoftext|>b ́", corpus.prose(generator, 3000)]
     texts += [*(" a" * size for size in (28, 29, 30)), *(corpus.prose(generator, size % 12) for size in range(80))]
+    texts += ["".join(generator.choices([*" \n\xa0.,'saİΣ0é", "\u0301", " the"], k=6000))]
     rows = [*enumerate(texts), (None, "no id"), (3, "one"), (3, "one")]
     table = corpus.with_clashing_columns(corpus.documents(spark, rows))
     packed = pack_pieces(cut_pieces(table, tokenizer_path(name), 0, CAPACITY), CAPACITY)
