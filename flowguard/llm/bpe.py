@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from flowguard.errors import FlowGuardError
 from flowguard.llm.arrays import Ragged, as_binary, bytes_of
 from flowguard.llm.documents import whole_text
-from flowguard.llm.tasks import with_computed
+from flowguard.llm.tasks import slab_slices, with_computed
 from flowguard.llm.token_ids import WORD_CACHE_BYTES, as_ids, encode_by_word, read_tokenizer
 
 # Words rarely share more than this, so the rest of a longer word is a single edge of the trie.
@@ -34,6 +35,11 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
     chr(0x100 + number): byte for number, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE_BYTES)))
 }
+_SYMBOLS = sorted(_BYTE_OF_SYMBOL, key=_BYTE_OF_SYMBOL.get)
+
+_SPLITTER = ByteLevel(add_prefix_space=False)
+# Latin or Cyrillic letters and then ASCII punctuation. Most words are like this, and need no call to the splitter.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+)([!-/:-@[-`{-~]*)")
 
 
 class BytePairCodec:
@@ -50,26 +56,34 @@ class BytePairCodec:
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add the packed ``ids`` of each ``text``. Special tokens in it get their ids; null and empty have none."""
-        merges = self._merges
-
-        def encode_slab(texts: pa.Array) -> dict[str, pa.Array]:
-            stay_apart = lru_cache(_REMEMBERED_PAIRS)(merges.value.stay_apart)
-            runs = encode_by_word(texts, partial(merges.value.encode, stay_apart), merges.value.special_ids)
-            return {"ids": pa.concat_arrays([as_binary(ids) for _, ids in runs])}
-
-        return with_computed(documents, whole_text(), encode_slab, "ids binary", WORD_CACHE_BYTES // 4)
+        return with_computed(documents, whole_text(), self._encode_slab, "ids binary", WORD_CACHE_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``text`` of the packed ``ids``. Null is empty, unknown ids are skipped, broken UTF-8 is U+FFFD."""
-        spellings = self._spellings
+        decoded = with_computed(encoded, F.coalesce("ids", F.lit(b"")), self._decode_slab, "text binary")
+        return decoded.withColumn("text", whole_text())
 
-        def decode_slab(packed: pa.Array) -> dict[str, pa.Array]:
-            ids = as_ids(packed)
-            data, token_offsets = bytes_of(spellings.value.take(np.minimum(ids.values, len(spellings.value) - 1)))
-            return {"text": as_binary(Ragged(data, token_offsets[ids.offsets]))}
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, with one Python worker per task instead of two."""
 
-        decoded = with_computed(encoded, F.coalesce("ids", F.lit(b"")), decode_slab, "text binary")
-        return decoded.withColumn("text", whole_text())
+        def there_and_back(texts: pa.Array) -> dict[str, pa.Array]:
+            encoded = self._encode_slab(texts)
+            decoded = [self._decode_slab(encoded["ids"][rows])["text"] for rows in slab_slices(encoded["ids"])]
+            return encoded | {"text": pa.concat_arrays(decoded)}
+
+        both = with_computed(documents, whole_text(), there_and_back, "ids binary, text binary", WORD_CACHE_BYTES)
+        return both.withColumn("text", whole_text())
+
+    def _encode_slab(self, texts: pa.Array) -> dict[str, pa.Array]:
+        merges = self._merges.value
+        stay_apart = lru_cache(_REMEMBERED_PAIRS)(merges.stay_apart)
+        runs = encode_by_word(texts, partial(merges.encode, stay_apart), merges.special_ids)
+        return {"ids": pa.concat_arrays([as_binary(ids) for _, ids in runs])}
+
+    def _decode_slab(self, packed: pa.Array) -> dict[str, pa.Array]:
+        ids, spellings = as_ids(packed), self._spellings.value
+        data, token_offsets = bytes_of(spellings.take(np.minimum(ids.values, len(spellings) - 1)))
+        return {"text": as_binary(Ragged(data, token_offsets[ids.offsets]))}
 
 
 class Merges:
@@ -115,17 +129,22 @@ class Merges:
 
     def encode(self, stay_apart: Callable[[int, int], bool], texts: list[str]) -> list[list[int]]:
         """Split short texts into special tokens and words, and encode all their words over one trie."""
-        pre_tokenize = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        split_texts = []
-        for text in texts:
-            parts: list[str | int] = []
-            for place, part in enumerate(self._special_pattern.split(text)):
-                parts += [self.special_ids[part]] if place % 2 else [word for word, _ in pre_tokenize(part)]
-            split_texts.append(parts)
-        trie = _trie({part for parts in split_texts for part in parts if isinstance(part, str)})
-        ids_of = self._walk(trie, stay_apart) | {special: [special] for special in self.special_ids.values()}
+        split_texts = [self._split(text) for text in texts]
+        special = {token: [token] for token in self.special_ids.values()}
+        ids_of = self._walk(_trie(sorted(set(chain.from_iterable(split_texts)) - set(special))), stay_apart) | special
         return [[token for part in parts for token in ids_of[part]] for parts in split_texts]
 
+    def _split(self, text: str) -> list[str | int]:
+        """The text's words in the symbols of their bytes, and its special tokens as ids."""
+        parts = self._special_pattern.split(text)
+        if len(parts) == 1 and (plain := _PLAIN_WORD.fullmatch(text)):
+            word = plain[1].encode().decode("latin-1").translate(_SYMBOLS)
+            return [word, plain[2]] if plain[2] else [word]
+        split: list[str | int] = []
+        for place, part in enumerate(parts):
+            split += [self.special_ids[part]] if place % 2 else [word for word, _ in _SPLITTER.pre_tokenize_str(part)]
+        return split
+
     def _add_token(self, spelling: str, token: int, origin: tuple) -> None:
         self._origins[token] = origin
         node = self._endings

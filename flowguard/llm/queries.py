@@ -64,8 +64,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's ids and of the text that they decode to."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
-    encoded = codec.encode(read_corpus_table(spark, sf_dir, "documents")).select("doc_id", "ids")
-    return codec.decode(encoded).selectExpr(
+    return codec.round_trip(read_corpus_table(spark, sf_dir, "documents")).selectExpr(
         "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 

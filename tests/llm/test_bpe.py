@@ -18,7 +18,7 @@ from flowguard.sources.frames import local_frame
 from tests.llm import corpus
 from tests.rows import values
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'sa0<=é日🙂", " ", " ", "'ll", "the", "ing", "<|endoftext|>", "<|endof"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'sa0.,<=é日🙂", " ", " ", "'ll", "the", "ing", "<|endoftext|>", "<|endof"]
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +40,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, codec, library):
     texts = [*corpus.ODD_TEXTS, corpus.prose(generator, 20_000), "=" * 3001, "ab" * 2000, " " * 777]
     texts += ["".join(generator.choices(FRAGMENTS, k=generator.randint(1, 12))) for _ in range(4000)]
     texts += ["".join(chr(generator.randrange(0xE000, 0x32000)) + generator.choice("a1 ") for _ in range(5000))]
+    texts += [" ".join(f"a{chr(point)}a b{chr(point)}'" for point in range(0x600))]
     texts += [library.decode(generator.sample(range(50_000), 5000))]
-    encoded = codec.encode(corpus.documents(spark, enumerate(texts))).drop("text")
+    table = corpus.documents(spark, enumerate(texts))
     expected = [
         (number, packed(library.encode(text or "", add_special_tokens=False).ids), text or "")
         for number, text in enumerate(texts)
     ]
-    assert values(codec.decode(encoded), "doc_id", "ids", "text") == expected
+    for result in (codec.decode(codec.encode(table).drop("text")), codec.round_trip(table)):
+        assert values(result, "doc_id", "ids", "text") == expected
 
 
 def test_every_short_word_over_overlapping_merges():
