@@ -16,9 +16,11 @@ from flowguard.llm.components import smallest_connected
 from flowguard.llm.parity import allowed_difference, dense_sketches, hamming_distances
 from flowguard.llm.tasks import map_batches, slabs
 from flowguard.operators.joins import Lookup
+from flowguard.session import shuffle_partitions
 from flowguard.sources.scratch import materialize
 
 BLOCK_SIZE = 1000
+_SMALLEST_USEFUL_BLOCK = 128
 _BLOCK_BYTES = 2**21
 # Sums of so many ones are exact in single precision.
 _COLUMNS_AT_ONCE = 4096
@@ -40,7 +42,7 @@ class _Member(NamedTuple):
 class Verifier:
     """Finds which members of candidate groups are similar, given a function from texts to their sorted sets.
 
-    A group of more than ``block_size`` members is cut into blocks, and a task compares one block with another.
+    A large group is cut into blocks of at most ``block_size`` members, and a task compares one block with another.
     Unless links are counted, each block is first compared with the group's leader. Members that this connects to
     the leader are settled and never compared with each other, so a huge family of near copies takes linear work.
     """
@@ -64,26 +66,16 @@ class Verifier:
         members = members.withColumn("earlier_leaders", F.expr(earlier)).drop("leaders")
 
         all_open = members.withColumn("is_settled", F.lit(False))
-        layout = self._layout(all_open)
+        # A tile has two blocks, and should not be much more than a task's even share of all members.
+        even_share = groups.count() // shuffle_partitions(groups.sparkSession)
+        block_size = min(self.block_size, max(even_share // 2, _SMALLEST_USEFUL_BLOCK))
+        layout = _layout(all_open, block_size)
         if self.count_links or not layout.rows:
             return self._compare(_tiles(all_open, layout))
         settled = materialize(self._compare(_blocks_with_leader(members, layout)).where("peer = leader"))
         marked = members.join(settled.select("leader", "item", "peer"), ["leader", "item"], "left")
         marked = marked.withColumn("is_settled", F.isnotnull("peer"))
-        return settled.unionByName(self._compare(_tiles(marked, self._layout(marked))))
-
-    def _layout(self, members: DataFrame) -> Lookup:
-        """For groups that are not a single open block: the number of ``blocks``, of which the first are open."""
-
-        def blocks_for(condition: str) -> str:
-            count, size = f"count_if({condition})", f"sum(IF({condition}, size, 0))"
-            return f"least({count}, ceil(greatest({count} / {self.block_size}, {size} / {_BLOCK_BYTES})))"
-
-        layout = members.groupBy("leader").agg(
-            F.expr(f"{blocks_for('NOT is_settled')} AS open_blocks"),
-            F.expr(f"{blocks_for('NOT is_settled')} + {blocks_for('is_settled')} AS blocks"),
-        )
-        return Lookup(layout.where("blocks > 1 OR open_blocks = 0"), ["leader"])
+        return settled.unionByName(self._compare(_tiles(marked, _layout(marked, block_size))))
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         tile = _Member._fields[:3]
@@ -149,6 +141,20 @@ def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     return overlaps
 
 
+def _layout(members: DataFrame, block_size: int) -> Lookup:
+    """For groups that are not a single open block: the number of ``blocks``, of which the first are open."""
+
+    def blocks_for(condition: str) -> str:
+        count, size = f"count_if({condition})", f"sum(IF({condition}, size, 0))"
+        return f"least({count}, ceil(greatest({count} / {block_size}, {size} / {_BLOCK_BYTES})))"
+
+    layout = members.groupBy("leader").agg(
+        F.expr(f"{blocks_for('NOT is_settled')} AS open_blocks"),
+        F.expr(f"{blocks_for('NOT is_settled')} + {blocks_for('is_settled')} AS blocks"),
+    )
+    return Lookup(layout.where("blocks > 1 OR open_blocks = 0"), ["leader"])
+
+
 def _blocks_with_leader(members: DataFrame, layout: Lookup) -> DataFrame:
     """Each block of the large groups as a tile of its own, with the leader added."""
     block = F.expr("explode(IF(item = leader, sequence(0L, blocks - 1), array(pmod(item, blocks))))")
