@@ -54,7 +54,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
     _ship_library(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
 def with_computed(
@@ -68,7 +68,7 @@ def with_computed(
     _ship_library(frame.sparkSession)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing_memory(batches):
             for rows in slab_slices(values, slab_bytes):
                 yield pa.record_batch(function(values[rows])).to_struct_array()
 
@@ -76,6 +76,14 @@ def with_computed(
     return with_fields(frame, F.arrow_udf(compute, schema).asNondeterministic()(source))
 
 
+def _releasing_memory[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """After each batch, hand freed memory back. Allocators would keep it, also while the worker is idle."""
+    for batch in batches:
+        yield batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Make this library importable in Python workers that do not have it installed."""
     if spark.sparkContext in _contexts_with_library:
