@@ -20,7 +20,8 @@ from flowguard.session import shuffle_partitions
 from flowguard.sources.scratch import materialize
 
 BLOCK_SIZE = 1000
-_SMALLEST_USEFUL_BLOCK = 128
+# Smaller blocks even out the tasks better, but each member of a group is sent once for every block that it meets.
+_SMALLEST_USEFUL_BLOCK = 200
 _BLOCK_BYTES = 2**21
 # Sums of so many ones are exact in single precision.
 _COLUMNS_AT_ONCE = 4096
