@@ -3,8 +3,12 @@
 Each write goes to a new folder and counts only once its marker file exists. Data is never renamed,
 overwritten or removed, so a stopped write leaves everything before it readable, on object stores too.
 A log has one writer at a time.
+
+Markers are numbered without gaps and never change. Every second one lists the last two commits, every fourth the
+last four, and so on, so that opening even a long log reads only a few of them.
 """
 
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,6 +22,8 @@ from flowguard.sources import files
 
 FOLDER_COLUMN = "commit"
 
+_MOST_COMMITS_PER_MARKER = 1024
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -65,6 +71,10 @@ class CommitLog:
         attempt = uuid.uuid4().hex[:12]
         folder = f"{FOLDER_COLUMN}={number:010d}-{quote(name or 'write', safe='')}-{attempt}"
         entry = {"name": name or attempt, "folder": folder, "info": write(f"{self.root}/{folder}")}
+        entry["earlier"] = [
+            {"name": commit.name, "folder": commit.path.rpartition("/")[2], "info": commit.info}
+            for commit in list(self._known.values())[number - math.gcd(number, _MOST_COMMITS_PER_MARKER) :]
+        ]
         files.write_json(self.spark, self._marker(number), entry)
         return self._catch_up()[entry["name"]]
 
@@ -76,8 +86,21 @@ class CommitLog:
         return f"{self.root}/_commits/{number:010d}.json"
 
     def _catch_up(self) -> dict[str, Commit]:
-        """Markers are numbered without gaps and never change, so only those not seen before are opened."""
-        while files.exists(self.spark, marker := self._marker(len(self._known) + 1)):
-            entry = files.read_json(self.spark, marker)
+        """Read back from the newest marker to the commits that were seen before."""
+        newest, entries = self._newest_number(), []
+        while (number := newest - len(entries)) > len(self._known):
+            entry = files.read_json(self.spark, self._marker(number))
+            entries += [entry, *reversed(entry.get("earlier", []))]
+        for entry in reversed(entries):
             self._known[entry["name"]] = Commit(entry["name"], f"{self.root}/{entry['folder']}", entry["info"])
         return self._known
+
+    def _newest_number(self) -> int:
+        """Double the step until it leads past the last marker, then halve it again."""
+        number, step = len(self._known), 1
+        while files.exists(self.spark, self._marker(number + step)):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            if files.exists(self.spark, self._marker(number + step)):
+                number += step
+        return number

@@ -9,6 +9,7 @@ import pytest
 from flowguard.clock import to_micros
 from flowguard.errors import FlowGuardError, MissingInputError
 from flowguard.sources import files
+from flowguard.sources.commits import CommitLog
 from flowguard.sources.frames import local_frame
 from flowguard.sources.scratch import materialize, scratch_scope, shared_folder
 from flowguard.sources.tables import KeyedTable, Table
@@ -42,6 +43,27 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert (values(before, "amount"), values(table.read(), "amount")) == ([1], [3])
 
 
+def test_a_long_log_is_opened_from_a_few_markers_and_readers_catch_up_from_anywhere(spark, tmp_path):
+    writer, reader = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+    written = []
+    for number in range(70):
+        written.append(writer.note(f"note/{number}", number=number))
+        if number % 11 == 0:
+            assert reader.commits() == written
+    with mock.patch.object(files, "read_json", wraps=files.read_json) as reads:
+        assert CommitLog(spark, str(tmp_path)).commits() == written
+    assert reads.call_count == 3
+    assert [commit.info["number"] for commit in written] == list(range(70))
+
+
+def test_a_log_whose_markers_list_one_commit_each_is_continued(spark, tmp_path):
+    for number in range(1, 6):
+        entry = {"name": str(number), "folder": f"commit={number}", "info": {}}
+        files.write_json(spark, f"{tmp_path}/_commits/{number:010d}.json", entry)
+    CommitLog(spark, str(tmp_path)).note("6")
+    assert [commit.name for commit in CommitLog(spark, str(tmp_path)).commits()] == list("123456")
+
+
 def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["key"])
     table.append(pairs(spark, ("007", 1), ("a/b", 2), (None, 3)))
