@@ -57,6 +57,12 @@ def map_batches(
     return frame.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
+def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function that uses this library. The caller bounds the size of the groups."""
+    _ship_library(frame.sparkSession)
+    return frame.groupBy(*keys).applyInArrow(function, schema)
+
+
 def with_computed(
     frame: DataFrame,
     source: Column,

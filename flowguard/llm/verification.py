@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.llm.arrays import Ragged
+from flowguard.llm.cliques import clique_links, find_cliques, main_cliques
 from flowguard.llm.components import smallest_connected
 from flowguard.llm.parity import allowed_difference, dense_sketches, hamming_distances
 from flowguard.llm.tasks import map_batches, slabs
@@ -35,7 +36,7 @@ class _Member(NamedTuple):
     block: int
     item: int
     weight: int
-    earlier_leaders: list[int]
+    counted_in: list[int]
     elements: np.ndarray
 
 
@@ -44,8 +45,9 @@ class Verifier:
     """Finds which members of candidate groups are similar, given a function from texts to their sorted sets.
 
     A large group is cut into blocks of at most ``block_size`` members, and a task compares one block with another.
-    Unless links are counted, each block is first compared with the group's leader. Members that this connects to
-    the leader are settled and never compared with each other, so a huge family of near copies takes linear work.
+    A first pass settles members, which are then never compared with each other, so a huge family of near copies
+    takes linear work. When links are counted, it settles those that provably form a clique; otherwise all that it
+    can connect to the group's leader.
     """
 
     sets_of: Callable[[pa.Array], Ragged]
@@ -64,19 +66,24 @@ class Verifier:
         # A pair that shares several groups is counted in the one with the smallest leader.
         earlier = "filter(leaders, other -> other < leader)" if self.count_links else "slice(leaders, 1, 0)"
         members = texts.join(leaders, "item").withColumn("leader", F.explode("leaders"))
-        members = members.withColumn("earlier_leaders", F.expr(earlier)).drop("leaders")
+        members = members.withColumn("counted_in", F.expr(earlier)).drop("leaders")
 
         all_open = members.withColumn("is_settled", F.lit(False))
         # A tile has two blocks, and should not be much more than a task's even share of all members.
         even_share = groups.count() // shuffle_partitions(groups.sparkSession)
         block_size = min(self.block_size, max(even_share // 2, _SMALLEST_USEFUL_BLOCK))
         layout = _layout(all_open, block_size)
-        if self.count_links or not layout.rows:
-            return self._compare(_tiles(all_open, layout))
-        settled = materialize(self._compare(_blocks_with_leader(members, layout)).where("peer = leader"))
-        marked = members.join(settled.select("leader", "item", "peer"), ["leader", "item"], "left")
-        marked = marked.withColumn("is_settled", F.isnotnull("peer"))
-        return settled.unionByName(self._compare(_tiles(marked, _layout(marked, block_size))))
+        if not layout.rows:
+            return self._compare(_tiles(all_open, layout)).drop("leader")
+        if self.count_links:
+            cliques = find_cliques(layout.attach(groups, "inner"), texts, self.sets_of, self.threshold)
+            settled, marked = clique_links(cliques), _marked_by_clique(members, cliques, main_cliques(groups, cliques))
+        else:
+            settled = materialize(self._compare(_blocks_with_leader(members, layout)).where("peer = leader"))
+            marked = members.join(settled.select("leader", "item", "peer"), ["leader", "item"], "left")
+            marked = marked.withColumn("is_settled", F.isnotnull("peer"))
+        compared = self._compare(_tiles(marked, _layout(marked, block_size)))
+        return settled.drop("leader").unionByName(compared.drop("leader"))
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         tile = _Member._fields[:3]
@@ -106,7 +113,7 @@ class Verifier:
         return [(members[0].leader, item, root, weight) for item, root, weight in linked if weight]
 
     def _similar_pairs(self, members: list[_Member]) -> np.ndarray:
-        """The pairs of places, one in each of the tile's blocks, that are similar and share no earlier leader."""
+        """The pairs of places, one in each of the tile's blocks, that are similar and not counted elsewhere."""
         sets = [member.elements for member in members]
         sizes, sketches = np.array([len(elements) for elements in sets]), dense_sketches(sets)
         blocks = np.array([member.block for member in members])
@@ -117,7 +124,7 @@ class Verifier:
         rows, columns = np.nonzero(np.triu(possible, 1) if members[0].low_block == members[0].high_block else possible)
         pairs = np.column_stack([lows[rows], highs[columns]])
         if self.count_links:
-            pairs = pairs[_overlaps([np.array(member.earlier_leaders, np.int64) for member in members], pairs) == 0]
+            pairs = pairs[_overlaps([np.array(member.counted_in, np.int64) for member in members], pairs) == 0]
         summed_sizes = sizes[pairs[:, 0]] + sizes[pairs[:, 1]]
         return pairs[summed_sizes - 2 * _overlaps(sets, pairs) <= allowed_difference(summed_sizes, self.threshold)]
 
@@ -142,6 +149,17 @@ def _overlaps(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
     return overlaps
 
 
+def _marked_by_clique(members: DataFrame, cliques: DataFrame, main: Lookup) -> DataFrame:
+    """Settle each group's main clique. Members of the other cliques may still meet, but are not counted again."""
+    marked = main.attach(members.join(cliques.drop("weight"), "item", "left"), key_source=members)
+    return marked.withColumns(
+        {
+            "is_settled": F.expr("coalesce(clique = main_clique, false)"),
+            "counted_in": F.array_compact(F.array_append("counted_in", F.col("clique"))),
+        }
+    )
+
+
 def _layout(members: DataFrame, block_size: int) -> Lookup:
     """For groups that are not a single open block: the number of ``blocks``, of which the first are open."""
 

@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from flowguard.llm import verification
 from flowguard.llm.jaccard_join import drop_near_copies, similar_documents
 from tests.llm import corpus
 from tests.rows import values
@@ -43,6 +45,34 @@ def test_tiling_large_groups_counts_every_link_once(spark, texts, as_if_large):
     assert values(joined, *joined.columns) == by_brute_force(texts, 5, 80)
 
 
+def family_of(original, size, replaced=1):
+    """Copies in each of which a run of words, away from the ends, is replaced by words of its own."""
+    words = original.split()
+    starts = (3 + number * 7 % (len(words) - replaced - 6) for number in range(size))
+    return [
+        " ".join([*words[:start], *(f"own{number}-{n}" for n in range(replaced)), *words[start + replaced :]])
+        for number, start in enumerate(starts)
+    ]
+
+
+def test_links_within_between_and_around_cliques_are_counted_once(spark):
+    original = " ".join(corpus.VOCABULARY[:160])
+    relative = f"{original} {' '.join(corpus.VOCABULARY[200:204])}"
+    texts = [original, *family_of(original, 60), *family_of(relative, 40), *family_of(original, 5)]
+    texts += [text for replaced in (2, 3, 4, 6, 9) for text in family_of(original, 4, replaced)]
+    joined = similar_documents(corpus.documents(spark, enumerate(texts)), 3, 0.9, block_size=9)
+    assert values(joined, *joined.columns) == by_brute_force(texts, 3, 90)
+
+
+def test_a_tight_family_is_counted_without_comparing_its_members(spark):
+    texts = family_of(" ".join(corpus.VOCABULARY[:120]), 600)
+    compare = verification.Verifier._compare
+    with mock.patch.object(verification.Verifier, "_compare", autospec=True, side_effect=compare) as watched:
+        joined = similar_documents(corpus.documents(spark, enumerate(texts)), 3, 0.9)
+    assert values(joined, "component_id", "n_links") == [(0, 599)] * 600
+    assert [call.args[1].count() for call in watched.call_args_list] == [0]
+
+
 def test_settling_large_groups_loses_no_connection(spark, texts):
     kept = drop_near_copies(corpus.documents(spark, enumerate(texts)), block_size=7)
     firsts = sorted({component for _, _, component, _ in by_brute_force(texts, 5, 80)})
