@@ -5,6 +5,8 @@ verification links them, and of each connected component only the first line sta
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,17 @@ from pyspark.sql import functions as F
 from flowguard.llm.arrays import Ragged, code_points, distinct_per_row, mix, shingles
 from flowguard.llm.candidates import candidate_groups
 from flowguard.llm.components import connected_components
-from flowguard.llm.documents import IDENTITY, has_words, identity, unwrapped, whole_text, wrapped
+from flowguard.llm.documents import IDENTITY, identity, unwrapped, whole_text, wrapped
 from flowguard.llm.parity import as_threshold
+from flowguard.llm.tasks import slab_slices
 from flowguard.llm.verification import BLOCK_SIZE, Verifier
 from flowguard.operators.joins import Lookup
+from flowguard.sources.scratch import materialize_measured
+
+# The white space that can surround a line.
+_PADDING = " \t\v\f\r"
+# Every permutation reads all shingles again, so those of this much text should stay in the processor's cache.
+_SIGNED_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -42,17 +51,23 @@ class MinHash:
     def band_keys(self, lines: pa.RecordBatch) -> tuple[np.ndarray, Ragged]:
         """The distinct items of a batch of non-empty lines, and a key for each band of their signatures."""
         items, rows = np.unique(lines["item"].to_numpy(), return_index=True)
-        hashes, offsets = shingles(code_points(lines["text"].take(rows)), self.shingle_chars)
-        hashes = hashes.astype(np.uint32)
-        permuted = np.empty_like(hashes)
-        seeds = mix(np.arange(1, self.bands * self.rows_per_band + 1, dtype=np.uint64)).reshape(self.bands, -1)
-        keys = np.repeat(seeds[:, :1], len(items), axis=1)
-        for band, multipliers in enumerate(seeds.astype(np.uint32) | 1):
-            for multiplier in multipliers:
-                np.multiply(hashes, multiplier, out=permuted)
-                keys[band] = mix(keys[band] + np.minimum.reduceat(permuted, offsets[:-1]))
+        texts = lines["text"].take(rows)
+        seeds = mix(np.arange(1, self.bands * self.rows_per_band + 1, dtype=np.uint64))
+        minima = np.hstack([self._signatures(texts[part], seeds) for part in slab_slices(texts, _SIGNED_BYTES)])
+        keys = seeds[:: self.rows_per_band, None]
+        for row in range(self.rows_per_band):
+            keys = mix(keys + minima[row :: self.rows_per_band])
         return items, Ragged(keys.T.ravel(), np.arange(len(items) + 1) * self.bands)
 
+    def _signatures(self, lines: pa.Array, seeds: np.ndarray) -> np.ndarray:
+        """For each seed's permutation, a row with every line's smallest shingle."""
+        hashes, offsets = shingles(code_points(lines), self.shingle_chars)
+        hashes, starts = hashes.astype(np.uint32), offsets[:-1]
+        permuted, minima = np.empty_like(hashes), np.empty((len(seeds), len(lines)), np.uint32)
+        for multiplier, row in zip(seeds.astype(np.uint32) | 1, minima):
+            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=row)
+        return minima
+
 
 def remove_repeated_lines(
     documents: DataFrame, similarity: float = 0.8, minhash: MinHash = MinHash(), block_size: int = BLOCK_SIZE
@@ -87,16 +102,17 @@ def drop_repeated_lines(
 
 def _rewritten(documents: DataFrame, similarity: float, minhash: MinHash, block_size: int) -> DataFrame:
     lines = documents.select(*identity(), F.posexplode(_lines_of(whole_text())).alias("line_number", "text"))
-    lines = lines.where(has_words(F.col("text"))).withColumn("text", F.btrim("text", F.lit(" \t\v\f\r")))
-    lines = lines.withColumn("item", F.xxhash64("text"))
+    lines = lines.withColumn("text", _trimmed(F.col("text"))).where("text <> ''").withColumn("item", F.xxhash64("text"))
+    places, measured = materialize_measured(lines.drop("text"))
+    texts = lines.select("item", "text")
 
-    groups = candidate_groups(lines.select("item", "text"), minhash.band_keys, lines.count() * minhash.bands)
-    candidates = Lookup(groups.select("item").distinct(), ["item"]).attach(lines.select("item", "text"), "left_semi")
+    groups = candidate_groups(texts, minhash.band_keys, measured["rows"] * minhash.bands)
+    candidates = Lookup(groups.select("item").distinct(), ["item"]).attach(texts, "left_semi", key_source=places)
     verifier = Verifier(minhash.sets_of, as_threshold(similarity), block_size=block_size)
     links = verifier.spanning_links(groups, candidates.dropDuplicates(["item"]).withColumn("weight", F.lit(1)))
     components = Lookup(connected_components(links.where("item <> peer")), ["item"], is_stored=True)
 
-    by_component = components.attach(lines.drop("text")).groupBy(F.coalesce("component", "item"))
+    by_component = components.attach(places).groupBy(F.coalesce("component", "item"))
     firsts = by_component.agg(F.min(F.struct(*IDENTITY, "line_number")).alias("first")).select("first.*")
     staying = Lookup(firsts.groupBy(*IDENTITY).agg(F.collect_list("line_number").alias("staying")), IDENTITY)
     return _keep_lines(staying.attach(wrapped(documents)))
@@ -106,6 +122,12 @@ def _lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without its padding. Trimming reads all of a line, so it is done only where an end calls for it."""
+    ends = (test(space) for test in (line.startswith, line.endswith) for space in _PADDING)
+    return F.when(reduce(or_, ends), F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+
 def _keep_lines(documents: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and the lines whose numbers are in ``staying``."""
     # As the output of a generator, the lines are split once and not again for each line that is looked up.
@@ -114,7 +136,7 @@ def _keep_lines(documents: DataFrame) -> DataFrame:
         F.coalesce("staying", F.array()).alias("staying"),
         F.explode(F.array(_lines_of(whole_text("row.text")))).alias("lines"),
     )
-    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~has_words(line), number)))
+    blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number)))
     split = split.withColumn("blank", blank)
     n_lines = (F.size("lines") - F.size("blank")).cast("bigint")
     n_removed = n_lines - F.size("staying")

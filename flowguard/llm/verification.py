@@ -103,6 +103,8 @@ class Verifier:
     def _compare_tile(self, members: list[_Member]) -> list[tuple[int, int, int, int]]:
         """For each member with a link, the smallest item that the tile connects it to and the weight of its links."""
         members.sort(key=lambda member: member.item)
+        if len(members) == 2:
+            return self._compare_two(*members)
         pairs = self._similar_pairs(members)
         if not len(pairs):
             return []
@@ -112,6 +114,16 @@ class Verifier:
         linked = zip(items.tolist(), items[smallest_connected(pairs, len(members))].tolist(), links.tolist())
         return [(members[0].leader, item, root, weight) for item, root, weight in linked if weight]
 
+    def _compare_two(self, one: _Member, other: _Member) -> list[tuple[int, int, int, int]]:
+        """Most tiles are a single pair, which costs less to intersect than to sketch."""
+        do_meet = {one.block, other.block} == {one.low_block, one.high_block}
+        if not do_meet or not set(one.counted_in).isdisjoint(other.counted_in):
+            return []
+        difference = len(np.setxor1d(one.elements, other.elements, assume_unique=True))
+        if difference > allowed_difference(len(one.elements) + len(other.elements), self.threshold):
+            return []
+        return [(one.leader, one.item, one.item, other.weight), (one.leader, other.item, one.item, one.weight)]
+
     def _similar_pairs(self, members: list[_Member]) -> np.ndarray:
         """The pairs of places, one in each of the tile's blocks, that are similar and not counted elsewhere."""
         sets = [member.elements for member in members]
