@@ -6,7 +6,6 @@ row per possible length. Each piece then finds its place by its rank among the p
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +14,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowguard.errors import FlowGuardError
-from flowguard.llm.arrays import Ragged, as_binary, offsets_of, rows_and_places, run_starts
+from flowguard.llm.arrays import Ragged, as_binary, offsets_of, rows_and_places
 from flowguard.llm.bin_patterns import Pattern, plan_bins
 from flowguard.llm.documents import unwrapped, whole_text
 from flowguard.llm.tasks import map_batches, slabs
 from flowguard.llm.token_ids import WORD_CACHE_BYTES, encode_by_word, read_tokenizer
+from flowguard.llm.word_encoder import WordEncoder
 from flowguard.session import shuffle_partitions
 from flowguard.sources.frames import local_frame
 from flowguard.sources.scratch import materialize
@@ -41,15 +41,15 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
     tokenizer = Tokenizer.from_buffer(read_tokenizer(documents.sparkSession, tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, *by_word = _encode(tokenizer, ["".join(_PROBE_WORDS), *_PROBE_WORDS])
+    encoder = WordEncoder(tokenizer)
+    whole, *by_word = encoder.encode(["".join(_PROBE_WORDS), *_PROBE_WORDS])
     if whole != sum(by_word, []):
         raise FlowGuardError(f"{tokenizer_file} does not encode each word on its own")
-    special_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, WORD_CACHE_BYTES):
-            for rows, ids in encode_by_word(slab["text"], lambda words: _encode(shared.value, words), special_tokens):
+            for rows, ids in encode_by_word(slab["text"], shared.value.encode, shared.value.special_tokens):
                 owners, pieces = rows_and_places(ids.lengths // capacity + 1)
                 lengths = np.minimum(ids.lengths[owners] + 1 - pieces * capacity, capacity)
                 yield pa.record_batch(
@@ -108,16 +108,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    """The ids of each text. A call costs more than a word, so plain words with their spaces go in as one text."""
-    plain = [text for text in texts if text[0] == " " and text[1:].isalpha()]
-    together = tokenizer.encode("".join(plain), add_special_tokens=False)
-    ids, starts = together.ids, run_starts(np.array(together.word_ids)).tolist()
-    by_word = [ids[start:end] for start, end in pairwise([*starts, len(ids)])]
-    known = dict(zip(plain, by_word)) if len(by_word) == len(plain) else {}
-    return [known.get(text) or tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each run of each pattern: which ranks of its length fill it, in which sequences and from which offset."""
     placed, first_sequence = Counter(), 0

@@ -60,7 +60,8 @@ def encode_by_word(
     order = pc.sort_indices(words.dictionary)
     encoded = [pa.array([], pa.binary())]
     for start in range(0, len(order), _WORDS_PER_CALL):
-        ids = encode(words.dictionary.take(order[start : start + _WORDS_PER_CALL]).to_pylist())
+        some_words = words.dictionary.take(order[start : start + _WORDS_PER_CALL])
+        ids = encode(some_words.to_numpy(zero_copy_only=False).tolist())
         flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
         encoded.append(as_binary(Ragged(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))))
     ids_of_word = pa.concat_arrays(encoded).take(pc.sort_indices(order))
