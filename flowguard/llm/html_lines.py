@@ -36,6 +36,10 @@ _FURNITURE_WORDS = frozenset(
     "cookies copyright footer header masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "aria-label")
+# The names of these elements tell the topic or the layout of the page, and so do "tag-cookies" and "with-sidebar".
+_DESCRIBED_TAGS = frozenset("body h1 h2 h3 h4 h5 h6 html main".split())
+_DESCRIPTION = re.compile(r"((?<!\S)(category|tag|topic)|(?<![^\s_-])(has|no|with|without))[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -145,8 +149,12 @@ def _is_invisible(attributes: dict[str, str]) -> bool:
 
 
 def _is_marked(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether the markup itself says that this is furniture. A heading's names describe its topic instead."""
+    """Whether the markup itself says that this is furniture."""
     if tag in _FURNITURE_TAGS or attributes.get("role", "").lower() in _FURNITURE_ROLES:
         return True
-    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not tag[1:].isdigit() and not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    if tag in _DESCRIBED_TAGS or not attributes:
+        return False
+    # The label of a link inside a sentence tells where it leads, not what it is.
+    naming = _NAMING_ATTRIBUTES if tag in _BLOCKS else ("class", "id")
+    names = _DESCRIPTION.sub("", " ".join(attributes.get(name, "") for name in naming))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))

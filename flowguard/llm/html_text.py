@@ -92,15 +92,19 @@ def _eligible_lines(elements: list[Element], lines: list[Line]) -> np.ndarray:
     in_article = _below(elements, lambda element: element.tag == "article")
     in_main = _below(elements, lambda element: element.tag == "main")
     main_chars = _totals(elements, lines, lambda line: len(line.text) * (line.element in in_main))
+    replies = _replies(elements, lines, in_article)
+    page_forms = {element for element in _above(elements, ("article", "nav")) if element.tag == "form"} - in_article
 
     def is_furniture(element: Element) -> bool:
+        if element in replies and not titles[element]:
+            return True
         if element.tag in _LINK_LISTS and links[element] >= _MENU_LINKS and not titles[element]:
             if link_chars[element] >= _MENU_LINK_SHARE * chars[element]:
                 return True
-        # A form or a "with-sidebar" class may wrap the whole page, and an article's own header has its title.
+        # A form or a "sidebar-left" class may wrap the whole page, and an article's own header has its title.
         wraps_main = main_chars[element] and element.parent not in in_main
         wraps_article = titles[element] and (element in in_article or 2 * paragraphs[element] > chars[elements[0]])
-        return element.is_furniture and not (wraps_main or wraps_article)
+        return element.is_furniture and not (wraps_main or wraps_article or element in page_forms)
 
     furniture = _below(elements, is_furniture)
     sizes = np.array([len(line.text) * (line.element not in furniture) for line in lines], int)
@@ -112,6 +116,15 @@ def _eligible_lines(elements: list[Element], lines: list[Line]) -> np.ndarray:
     return sizes > 0
 
 
+def _replies(elements: list[Element], lines: list[Line], in_article: set[Element]) -> set[Element]:
+    """The articles inside one that has prose of its own, which is how HTML marks readers' comments."""
+    inner = {element for element in in_article if element.tag == "article" and element.parent in in_article}
+    if not inner:
+        return inner
+    outer = in_article - _below(elements, inner.__contains__)
+    return inner if sum(len(line.text) for line in lines if line.element in outer) > _SLOGAN_CHARS else set()
+
+
 def _regions(elements: list[Element], lines: list[Line]) -> dict[Element, Element]:
     """Each element's outermost article, or else its nearest container that is more than one paragraph's wrapper."""
     line_counts = _totals(elements, lines, lambda line: 1)
@@ -156,6 +169,15 @@ def _totals(elements: list[Element], lines: list[Line], measure: Callable[[Line]
     return totals
 
 
+def _above(elements: list[Element], tags: tuple[str, ...]) -> set[Element]:
+    """The elements that have one of these tags inside them."""
+    found = set()
+    for element in reversed(elements[1:]):
+        if element in found or element.tag in tags:
+            found.add(element.parent)
+    return found
+
+
 def _below(elements: list[Element], matches: Callable[[Element], bool]) -> set[Element]:
     """The elements that match, and all inside them."""
     found = set()
