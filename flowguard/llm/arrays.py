@@ -42,9 +42,13 @@ class Words(NamedTuple):
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
+    mixed = values.astype(np.uint64)
+    shifted = np.empty_like(mixed)
+    for shift, multiplier in zip((30, 27), _MIXERS):
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
+        mixed *= multiplier
+    mixed ^= np.right_shift(mixed, 31, out=shifted)
+    return mixed
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -60,13 +60,19 @@ class MinHash:
         return items, Ragged(keys.T.ravel(), np.arange(len(items) + 1) * self.bands)
 
     def _signatures(self, lines: pa.Array, seeds: np.ndarray) -> np.ndarray:
-        """For each seed's permutation, a row with every line's smallest shingle."""
+        """For each seed, a row with every line's first shingle in one order.
+
+        The second half of the orders are the first half reversed, which halves the hashing (Ji et al., 2013).
+        """
         hashes, offsets = shingles(code_points(lines), self.shingle_chars)
         hashes, starts = hashes.astype(np.uint32), offsets[:-1]
-        permuted, minima = np.empty_like(hashes), np.empty((len(seeds), len(lines)), np.uint32)
-        for multiplier, row in zip(seeds.astype(np.uint32) | 1, minima):
-            np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=row)
-        return minima
+        multipliers = seeds[::2].astype(np.uint32) | 1
+        permuted, firsts = np.empty_like(hashes), np.empty((2, len(multipliers), len(lines)), np.uint32)
+        for multiplier, smallest, largest in zip(multipliers, *firsts):
+            np.multiply(hashes, multiplier, out=permuted)
+            np.minimum.reduceat(permuted, starts, out=smallest)
+            np.maximum.reduceat(permuted, starts, out=largest)
+        return np.concatenate(firsts)[: len(seeds)]
 
 
 def remove_repeated_lines(
