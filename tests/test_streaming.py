@@ -74,6 +74,14 @@ def test_a_held_flow_sees_the_flows_that_come_after_it(spark, folders):
     assert values(job.flows.read(), "doc_id", "flow_count_per_minute", "port_entropy") == [("a", 2, 0.0), ("b", 2, 0.0)]
 
 
+def test_the_state_of_a_busy_minute_is_one_row(spark, folders):
+    job = EnrichedFlowStream(spark, folders)
+    deliver(job, [flow(f"d{n}", ts=at(n)) for n in range(40)] * 2)
+    assert state_rows(job) == 1
+    deliver(job, [flow("d39", ts=at(39)), flow("d40", ts=at(40)), flow("next", ts=at(HOUR))])
+    assert values(job.flows.read(), "flow_count_per_minute") == [41] * 41
+
+
 def test_a_flood_is_reported_once_for_each_window_that_holds_it(spark, folders):
     job = FloodStream(spark, folders, min_sources=2)
     deliver(job, [flow("a"), flow("b", ts=at(120), source_ip="other"), flow("c", ts=at(200), source_ip=None)] * 2)
