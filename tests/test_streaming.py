@@ -171,6 +171,20 @@ def test_the_first_file_wins_even_if_it_lands_last(spark, folders, tmp_path):
     assert values(job.unreadable.read(), "file_id", "file_status") == [(1, "corrupt")]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_replayed_hit_files_need_no_folder_each_on_a_mounted_disk(spark, folders, tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(replay.files, "mounted_path", lambda *_: None)
+    numbers = list(range(-5, 35))
+    bodies = [{"file_id": n, "body": json.dumps([{"_id": f"d{n}", "_source": {}}])} for n in numbers]
+    job = HitFileStream(spark, folders)
+    replay.replay_hit_files(job, frame(spark, "hit_files", [*bodies, {"file_id": 50, "body": ""}, {"file_id": 51}]))
+    assert values(job.flows.read(), "file_id", "doc_id") == [(n, f"d{n}") for n in numbers]
+    assert values(job.unreadable.read(), "file_id") == [50]
+    landed = [path for path in (tmp_path / "source").rglob("[!._]*") if path.is_file()]
+    assert len(landed) == 41 and len({path.parent for path in landed}) == (3 if is_mounted else 41)
+
+
 def test_an_older_verdict_disputes_but_does_not_overwrite(spark, folders):
     def event(number, verdict, second):
         return {"feedback_id": number, "doc_id": "a", "user_feedback": verdict, "feedback_timestamp": at(second)}
