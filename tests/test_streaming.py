@@ -91,6 +91,16 @@ def test_a_flood_is_reported_once_for_each_window_that_holds_it(spark, folders):
     assert values(job.floods.read(), "window_start", "sources", "flows") == windows
 
 
+def test_the_state_of_a_flood_is_one_row_per_open_window(spark, folders):
+    job = FloodStream(spark, folders)
+    deliver(job, [flow(f"d{n}", source_ip=f"10.0.0.{n % 20}") for n in range(40)] * 2)
+    assert state_rows(job) == 5
+    deliver(job, [flow("again", ts=at(250))])
+    deliver(job, [flow("next", ts=at(HOUR))])
+    windows = [*((at(-60 * age), 20, 40, 40 * 900) for age in (4, 3, 2, 1)), (NOON, 20, 41, 41 * 900)]
+    assert values(job.floods.read(), "window_start", "sources", "flows", "total_bytes") == windows
+
+
 def test_a_large_table_is_replayed_in_order_in_bounded_deliveries(spark, folders, monkeypatch):
     monkeypatch.setattr(replay, "_ROWS_PER_CORE", 10 / spark.sparkContext.defaultParallelism)
     job = LogIngestStream(spark, folders)
