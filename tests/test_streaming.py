@@ -157,6 +157,21 @@ def test_a_backlog_is_worked_off_in_steps_and_leaves_the_settings_alone(spark, f
     assert spark.conf.getAll == settings
 
 
+def test_deliveries_are_written_without_sorting_a_task_s_rows(spark, folders, monkeypatch):
+    logs = frame(spark, "flow_logs", [flow(f"d{n}", ts=at(-n * HOUR)) for n in range(30)] * 2)
+    write, open_files = type(logs.write).parquet, []
+
+    def watched(writer, *arguments, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(type(logs.write), "parquet", watched)
+    job, settings = LogIngestStream(spark, folders), spark.conf.getAll
+    replay.replay(job, logs, "ingested_at")
+    assert min(open_files) > len(job.store.log.commits()) == 3
+    assert job.routed_documents().count() == 30 and spark.conf.getAll == settings
+
+
 def test_ingestion_drops_copies_however_late_they_come(spark, folders):
     job = LogIngestStream(spark, folders)
     first = [flow("a"), flow("b", ts=None)]
