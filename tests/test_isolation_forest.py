@@ -5,6 +5,7 @@ from statistics import mean, stdev
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowguard.models.isolation_forest import ForestSettings, IsolationForest, fit_and_score, fit_forest
 from flowguard.queries import learning
@@ -101,3 +102,16 @@ def test_equal_rows_are_never_outliers(spark, rows):
     assert len(forest.nodes) == (PLANE.trees if rows else 0)
     assert values(scored, "raw_score") == pytest.approx([-0.5] * rows)
     assert values(scored, "isoforest_score") == [0.0] * rows
+
+
+def test_only_the_drawn_rows_are_encoded(spark):
+    encoded = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def encode(number):
+        encoded.add(1)
+        return [float(number), 0.0]
+
+    settings = ForestSettings(trees=2, sample_size=16, feature_names=("x", "y"))
+    forest = fit_forest(spark.range(0, 5000, 1, 2).withColumn("features", encode("id")), "id", settings, rows=5000)
+    assert forest.sample_size == 16 and 32 <= encoded.value < 500
