@@ -9,6 +9,7 @@ from flowguard.functions.times import utc_day, utc_minute
 from flowguard.operators.allow_list import ENTRY_COLUMNS, field_values
 from flowguard.operators.cleaning import documents, has_all
 from flowguard.operators.ordered import top_per_group
+from flowguard.sources.frames import spread_by
 
 
 def connection_sessions(flows: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def host_profiles(logs: DataFrame) -> DataFrame:
     counts into plain ones, in one pass and without gathering a busy host's flows in one task.
     """
     columns = ["ts", "source_ip", "destination_ip", "destination_port", "session_iflow_bytes"]
-    flows = documents(logs.where("ts IS NOT NULL"), *columns)
+    flows = documents(spread_by(logs.where("ts IS NOT NULL"), "doc_id", logs.count()), *columns)
     timed = flows.withColumns({"log_day": utc_day("ts"), "minute": F.unix_seconds(utc_minute("ts"))})
     facts = timed.selectExpr(
         "log_day",

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from flowguard.operators.encoding import feature_matrix
+from flowguard.operators.traffic import host_profiles
 from flowguard.queries import detections, features, imports, results
+from flowguard.sources import frames
 from flowguard.sources.frames import use_all_cores
 from flowguard.sources.inputs import read_table
+from tests.rows import flow, frame, values
 
 
 @pytest.fixture
@@ -51,3 +54,12 @@ def test_an_input_with_a_file_for_every_core_is_not_spread(spark, tmp_path):
     spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/table")
     scan = spark.read.parquet(f"{tmp_path}/table")
     assert use_all_cores(scan) is scan
+
+
+def test_host_profiles_give_more_documents_more_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(frames, "_ROWS_PER_TASK", 5)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    profiles = host_profiles(frame(spark, "flow_logs", [flow(f"d{n // 5}") for n in range(5 * tasks)]))
+    first_shuffle = re.search(r"hashpartitioning\((.*?)\)", plan_of(profiles))[1]
+    assert re.fullmatch(rf"doc_id#\d+, {tasks}", first_shuffle)
+    assert values(profiles, "flows_out", "flows_in") == [(0, tasks), (tasks, 0)]
