@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from flowguard.operators.encoding import feature_matrix
+from flowguard.operators.encoding import add_feature_vector, feature_matrix
 from flowguard.operators.traffic import host_profiles
 from flowguard.queries import detections, features, imports, results
 from flowguard.sources import frames
 from flowguard.sources.frames import use_all_cores
 from flowguard.sources.inputs import read_table
+from flowguard.sources.scratch import materialize
 from tests.rows import flow, frame, values
 
 
@@ -50,6 +52,17 @@ def test_a_large_feature_matrix_scans_once_and_shuffles_no_message(spark, sample
     assert any("_salt#" in columns for columns in shuffled) and not any("message#" in columns for columns in shuffled)
 
 
+def test_model_inputs_equal_the_feature_matrix_without_hashing_every_row(spark, plan_of):
+    # The messages are made up for the test, and so is the version that is not valid UTF-8.
+    messages = [None, "", "nan", "geöffnet ✓", "x" * 30_000] * 3
+    rows = [flow(f"d{n}", message=message, destination_port=n) for n, message in enumerate(messages)]
+    flows = frame(spark, "flow_logs", [*rows, flow("gaps", ts=None, tcp_flags=None, session_iflow_pkts=-1)])
+    matrix = materialize(feature_matrix(flows.withColumn("agent_version", F.expr("string(X'FF')"))).coalesce(1))
+    encoded = add_feature_vector(matrix)
+    assert values(encoded, "doc_id", "features") == values(matrix, "doc_id", "features")
+    assert encoded.count() == len(rows) + 1 and "md5" not in plan_of(encoded)
+
+
 def test_an_input_with_a_file_for_every_core_is_not_spread(spark, tmp_path):
     spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/table")
     scan = spark.read.parquet(f"{tmp_path}/table")
